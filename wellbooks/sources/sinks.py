@@ -9,6 +9,7 @@ storage, so callers continue from the stored rows and not from a recomputed plan
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,8 @@ def replace_period(new_rows: DataFrame, table_path: str, period_col: str, period
     Only the folder of that period is rewritten. Rows of ``new_rows`` outside the
     period are refused with an error before anything is written. An empty
     ``new_rows`` leaves the period empty (dynamic partition overwrite would keep the
-    old rows instead, so it is not used).
+    old rows instead, so it is not used). The new rows are first staged in a folder
+    of their own, so they may be derived from the very partition they replace.
     """
     outside = new_rows.filter(~F.coalesce(F.col(period_col) == F.lit(period), F.lit(False)))
     if not outside.isEmpty():
@@ -53,8 +55,10 @@ def replace_period(new_rows: DataFrame, table_path: str, period_col: str, period
     spark = new_rows.sparkSession
     stored_schema = spark.read.parquet(table_path).schema
     data_cols = [f.name for f in stored_schema.fields if f.name != period_col]
+    staging = f"{table_path.rstrip('/')}__staging-{uuid.uuid4().hex}"
+    new_rows.select(*data_cols).write.mode("overwrite").parquet(staging)
     target = f"{table_path.rstrip('/')}/{period_col}={partition_value(period)}"
-    new_rows.select(*data_cols).write.mode("overwrite").parquet(target)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
     return spark.read.schema(stored_schema).parquet(table_path)
 
 
@@ -63,16 +67,21 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("event", T.StringType()),
     T.StructField("branch", T.StringType()),
     T.StructField("row_count", T.LongType()),
+    T.StructField("detail", T.StringType()),
     T.StructField("logged_at", T.TimestampNTZType()),
 ])
 
 
 def append_audit_events(spark: SparkSession, audit_path: str,
-                        events: Iterable[tuple[int, str, str | None, int | None]],
+                        events: Iterable[tuple],
                         clock: dt.datetime | None = None) -> None:
-    """Append load events ``(audit_id, event, branch, row_count)`` to an audit table."""
+    """Append load events ``(audit_id, event, branch, row_count[, detail])`` to an audit table."""
     at = clock or dt.datetime.now().replace(microsecond=0)
-    rows = [(int(a), e, b, None if n is None else int(n), at) for a, e, b, n in events]
+    rows = []
+    for ev in events:
+        a, e, b, n = ev[:4]
+        detail = ev[4] if len(ev) > 4 else None
+        rows.append((int(a), e, b, None if n is None else int(n), detail, at))
     append_rows(spark.createDataFrame(rows, AUDIT_SCHEMA), audit_path)
 
 
