@@ -40,7 +40,8 @@ def partition_value(value) -> str:
     return str(value)
 
 
-def replace_period(new_rows: DataFrame, table_path: str, period_col: str, period) -> DataFrame:
+def replace_period(new_rows: DataFrame, table_path: str, period_col: str, period,
+                   schema: T.StructType | None = None) -> DataFrame:
     """Replace one period of a table partitioned by ``period_col`` and keep the others.
 
     Only the folder of that period is rewritten. Rows of ``new_rows`` outside the
@@ -48,12 +49,13 @@ def replace_period(new_rows: DataFrame, table_path: str, period_col: str, period
     ``new_rows`` leaves the period empty (dynamic partition overwrite would keep the
     old rows instead, so it is not used). The new rows are first staged in a folder
     of their own, so they may be derived from the very partition they replace.
+    ``schema`` names the table's columns when it holds no period yet.
     """
     outside = new_rows.filter(~F.coalesce(F.col(period_col) == F.lit(period), F.lit(False)))
     if not outside.isEmpty():
         raise ValueError(f"replacement rows outside {period_col} = {period} refused")
     spark = new_rows.sparkSession
-    stored_schema = spark.read.parquet(table_path).schema
+    stored_schema = schema or spark.read.parquet(table_path).schema
     data_cols = [f.name for f in stored_schema.fields if f.name != period_col]
     staging = f"{table_path.rstrip('/')}__staging-{uuid.uuid4().hex}"
     new_rows.select(*data_cols).write.mode("overwrite").parquet(staging)
