@@ -1,5 +1,5 @@
 """Table readers and result writers."""
 
-from wellbooks.sources.tables import TABLES, inline_table, load_tables, table_path, table_scan
+from wellbooks.sources.tables import TABLES, inline_table, load_tables, stream_path, table_path, table_scan
 
-__all__ = ["TABLES", "inline_table", "load_tables", "table_path", "table_scan"]
+__all__ = ["TABLES", "inline_table", "load_tables", "stream_path", "table_path", "table_scan"]

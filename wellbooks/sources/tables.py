@@ -23,6 +23,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A path the streaming file source accepts for a table stored as one file or as
+    a folder: the last character becomes a one-letter glob, which matches the table
+    itself and lets the source list it from its parent folder."""
+    p = path.rstrip("/")
+    return f"{p[:-1]}[{p[-1]}]"
+
+
 def table_scan(spark: SparkSession, data_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read one table, optionally keeping only ``columns``."""
