@@ -28,3 +28,5 @@ OWNERSHIP_INSTANT = dt.datetime(2022, 6, 15)
 CLOSE_AT = dt.datetime(2024, 12, 31)
 # Clock of runs started without an explicit one.
 RUN_CLOCK = dt.datetime(2025, 1, 15, 8, 0, 0)
+# Month whose cost-allocation groups are closed and opened.
+ALLOCATION_MONTH = dt.date(2024, 12, 1)
