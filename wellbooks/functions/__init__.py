@@ -2,13 +2,13 @@
 
 from wellbooks.functions.columns import (
     OPEN_END, UNKNOWN_DATE, account_category, blank_to_null, boe_volume, days_in_month,
-    first_of_month, format_well_number, is_digits, is_open, month_boundaries, norm,
+    first_of_month, format_well_number, instant, is_digits, is_open, month_boundaries, norm,
     numeric_prefix, pad_identifier, safe_ratio, split_key, zero_if_null,
 )
 
 __all__ = [
     "OPEN_END", "UNKNOWN_DATE", "account_category", "blank_to_null", "boe_volume",
-    "days_in_month", "first_of_month", "format_well_number", "is_digits", "is_open",
+    "days_in_month", "first_of_month", "format_well_number", "instant", "is_digits", "is_open",
     "month_boundaries", "norm", "numeric_prefix", "pad_identifier", "safe_ratio",
     "split_key", "zero_if_null",
 ]

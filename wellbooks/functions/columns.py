@@ -17,6 +17,12 @@ OPEN_END = dt.datetime(9999, 12, 31)
 UNKNOWN_DATE = dt.date(1900, 1, 1)
 
 
+def instant(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal. Built from text, so no time zone of the driver or
+    the session can shift it; a plain ``F.lit`` of a datetime is zone-aware."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,7 +39,7 @@ def blank_to_null(c: str | Column) -> Column:
 
 def is_open(eff_dt_to: str | Column = "eff_dt_to") -> Column:
     """True for versions ending on the open sentinel 9999-12-31."""
-    return F.coalesce(col(eff_dt_to) == F.lit(OPEN_END), F.lit(False))
+    return F.coalesce(col(eff_dt_to) == instant(OPEN_END), F.lit(False))
 
 
 def month_boundaries(start: str | Column, end: str | Column) -> Column:

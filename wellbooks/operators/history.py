@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellbooks.functions import OPEN_END, is_open
+from wellbooks.functions import OPEN_END, instant, is_open
 
 
 def current_version(hist: DataFrame, end_col: str = "eff_dt_to") -> DataFrame:
@@ -23,10 +23,10 @@ def current_version(hist: DataFrame, end_col: str = "eff_dt_to") -> DataFrame:
     return hist.filter(is_open(end_col))
 
 
-def valid_at(hist: DataFrame, instant: dt.datetime | Column,
+def valid_at(hist: DataFrame, at: dt.datetime | Column,
              start_col: str = "eff_dt_from", end_col: str = "eff_dt_to") -> DataFrame:
-    """Rows valid at ``instant``, both ends inclusive; a NULL end never matches."""
-    t = instant if isinstance(instant, Column) else F.lit(instant)
+    """Rows valid at ``at``, both ends inclusive; a NULL end never matches."""
+    t = at if isinstance(at, Column) else instant(at)
     return hist.filter((F.col(start_col) <= t) & (t <= F.col(end_col)))
 
 
@@ -39,7 +39,7 @@ def close_open_versions(hist: DataFrame, chosen: Column, end: dt.datetime,
     Running it again changes nothing, because closed rows are no longer open.
     """
     hit = F.coalesce(chosen, F.lit(False)) & is_open(end_col)
-    sets = {end_col: F.when(hit, F.lit(end)).otherwise(F.col(end_col))}
+    sets = {end_col: F.when(hit, instant(end)).otherwise(F.col(end_col))}
     for name, value in (stamp or {}).items():
         sets[name] = F.when(hit, value).otherwise(F.col(name))
     return hist.withColumns(sets)
@@ -54,13 +54,13 @@ def rollover(hist: DataFrame, chosen: Column, start: dt.datetime,
     Open chosen versions that begin on or after ``start`` are left alone, so a rerun
     adds nothing and each key keeps at most the open versions it had.
     """
-    s = F.lit(start)
+    s = instant(start)
     hit = F.coalesce(chosen, F.lit(False)) & is_open(end_col) & (F.col(start_col) < s)
     marked = hist.withColumn("_hit", hit)
-    kept = marked.withColumn(end_col, F.when(F.col("_hit"), F.lit(start - dt.timedelta(days=1)))
+    kept = marked.withColumn(end_col, F.when(F.col("_hit"), instant(start - dt.timedelta(days=1)))
                              .otherwise(F.col(end_col)))
     successors = (marked.filter(F.col("_hit"))
-                  .withColumns({start_col: s, end_col: F.lit(OPEN_END), **successor_sets}))
+                  .withColumns({start_col: s, end_col: instant(OPEN_END), **successor_sets}))
     return kept.unionByName(successors).drop("_hit")
 
 
@@ -81,7 +81,7 @@ def reopen_last_version(hist: DataFrame, keys: Sequence[str],
     reopen = (~F.col("_has_open")) & F.coalesce(F.col("_latest"), F.lit(False)) \
         & F.coalesce(F.col(start_col) == latest_start, F.lit(False))
     return (marked.withColumn("reopened", reopen)
-            .withColumn(end_col, F.when(F.col("reopened"), F.lit(OPEN_END)).otherwise(F.col(end_col)))
+            .withColumn(end_col, F.when(F.col("reopened"), instant(OPEN_END)).otherwise(F.col(end_col)))
             .drop("_latest", "_has_open"))
 
 

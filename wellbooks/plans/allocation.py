@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import OPEN_END, norm
+from wellbooks.functions import OPEN_END, instant, norm
 from wellbooks.operators.joins import contains_names_join
 from wellbooks.plans import defaults
 from wellbooks.plans.wells import acting_messages
@@ -62,13 +62,13 @@ def allocation_headers(property_master: DataFrame, headers: DataFrame, lines: Da
     sources = source_properties(property_master).select("source_prop_no")
     with_lines = lines.select("source_prop_no").distinct().withColumn("_lined", F.lit(True))
     marked = headers.join(with_lines, "source_prop_no", "left")
-    closing = (F.col("_lined").isNotNull() & (F.col("eff_dt_to") == F.lit(OPEN_END))
-               & (F.col("eff_dt_from") < F.lit(start)))
-    kept = marked.withColumn("eff_dt_to", F.when(closing, F.lit(prev_end)).otherwise(F.col("eff_dt_to"))) \
+    closing = (F.col("_lined").isNotNull() & (F.col("eff_dt_to") == instant(OPEN_END))
+               & (F.col("eff_dt_from") < instant(start)))
+    kept = marked.withColumn("eff_dt_to", F.when(closing, instant(prev_end)).otherwise(F.col("eff_dt_to"))) \
         .drop("_lined")
-    covering = kept.filter((F.col("eff_dt_from") <= F.lit(start)) & (F.lit(start) <= F.col("eff_dt_to")))
+    covering = kept.filter((F.col("eff_dt_from") <= instant(start)) & (instant(start) <= F.col("eff_dt_to")))
     opened = (sources.join(covering.select("source_prop_no"), "source_prop_no", "left_anti")
-              .select("source_prop_no", F.lit(start).alias("eff_dt_from"), F.lit(end).alias("eff_dt_to")))
+              .select("source_prop_no", instant(start).alias("eff_dt_from"), instant(end).alias("eff_dt_to")))
     return kept.unionByName(opened)
 
 

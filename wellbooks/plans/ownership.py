@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import norm, zero_if_null
+from wellbooks.functions import instant, norm, zero_if_null
 from wellbooks.operators.history import (
     close_open_versions, current_version, reopen_last_version, valid_at, version_successions,
 )
@@ -233,7 +233,7 @@ def close_ownership_versions(ownership: DataFrame, properties: Sequence[str], en
                              clock: dt.datetime) -> DataFrame:
     """End-date the open versions of the chosen properties at ``end``."""
     chosen = norm("prop_no").isin([p.strip().upper() for p in properties])
-    return close_open_versions(ownership, chosen, end, stamp={"updt_dt": F.lit(clock)})
+    return close_open_versions(ownership, chosen, end, stamp={"updt_dt": instant(clock)})
 
 
 def run_close_ownership_versions(spark: SparkSession, data_dir: str,

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import norm
+from wellbooks.functions import instant, norm
 from wellbooks.plans import defaults
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
@@ -178,7 +178,7 @@ def run_exclude_finalized_months(spark: SparkSession, data_dir: str, out_dir: st
                              f"{out}/month_status")
     append_rows(result.filter(F.col("status") == "REFUSED")
                 .select("acctg_mth", "lines", F.lit("RUN ALREADY POSTED").alias("reason"),
-                        F.lit(clock).alias("logged_at")),
+                        instant(clock).alias("logged_at")),
                 f"{out}/refusal_log")
     return result
 

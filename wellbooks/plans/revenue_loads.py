@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import UNKNOWN_DATE, boe_volume, month_boundaries, norm
+from wellbooks.functions import UNKNOWN_DATE, boe_volume, instant, month_boundaries, norm
 from wellbooks.plans import defaults
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
@@ -248,7 +248,7 @@ def load_posted_runs(spark: SparkSession, revenue_line: DataFrame, revenue_run:
                  .withColumn("load_batch", F.lit(batch_id)))
         append_rows(lines, table_path, partition_by=["acctg_mth"])
         register = (posted.filter(F.col("rvnu_run_id").isin(chunk))
-                    .select("rvnu_run_id", F.lit(batch_id).alias("load_batch"), F.lit(at).alias("loaded_at")))
+                    .select("rvnu_run_id", F.lit(batch_id).alias("load_batch"), instant(at).alias("loaded_at")))
         append_rows(register, register_path)
     return read_loaded_lines(spark, table_path, register_path)
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import blank_to_null, norm, zero_if_null
+from wellbooks.functions import blank_to_null, instant, norm, zero_if_null
 from wellbooks.operators.history import current_version
 from wellbooks.operators.numbering import global_row_number
 from wellbooks.plans import defaults
@@ -107,7 +107,7 @@ def month_production(oil_production: DataFrame, month: dt.date) -> DataFrame:
     return (oil_production
             .withColumn("well_no", norm("well_no"))
             .withColumn("month", F.date_trunc("month", F.col("month")).cast("timestamp_ntz"))
-            .filter(F.col("month") == F.lit(dt.datetime(month.year, month.month, 1)))
+            .filter(F.col("month") == instant(dt.datetime(month.year, month.month, 1)))
             .distinct())
 
 
@@ -280,7 +280,7 @@ def royalty_payment(recon: DataFrame, headers: DataFrame, details: DataFrame, ne
     new_header = (new_detail.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(23,2)").alias("total"))
                   .select(F.lit(cheque).alias("cheque_no"), F.lit(period_label(month)).alias("period"),
                           F.lit(next_seq).cast("long").alias("seq_no"), "total", F.lit("OPN").alias("status"),
-                          F.lit(as_of).alias("created_at")))
+                          instant(as_of).alias("created_at")))
     kept_h = headers.filter(F.col("cheque_no") != cheque)
     kept_d = details.filter(F.col("cheque_no") != cheque)
     return kept_h.unionByName(new_header), kept_d.unionByName(new_detail), next_seq + 1, False

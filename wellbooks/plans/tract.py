@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import OPEN_END, blank_to_null, norm, zero_if_null
+from wellbooks.functions import OPEN_END, blank_to_null, instant, norm, zero_if_null
 from wellbooks.operators.history import current_version, rollover
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
@@ -30,7 +30,7 @@ def clean_tracts(tract: DataFrame) -> DataFrame:
     """Trimmed keys, blank units as NULL, every row open-ended; equal rows collapse."""
     return (tract.select(F.trim("prop_no").alias("prop_no"), blank_to_null("unit_no").alias("unit_no"),
                          F.trim("univ_lse_no").alias("univ_lse_no"), "maj_prod_cd", "tract_dec", "ryl_dec",
-                         "prop_alias", "grs_rpt_fl", "eff_dt_from", F.lit(OPEN_END).alias("eff_dt_to"))
+                         "prop_alias", "grs_rpt_fl", "eff_dt_from", instant(OPEN_END).alias("eff_dt_to"))
             .distinct())
 
 

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellbooks.functions import format_well_number, is_digits, norm, numeric_prefix, pad_identifier
+from wellbooks.functions import format_well_number, instant, is_digits, norm, numeric_prefix, pad_identifier
 from wellbooks.operators.numbering import dense_rank_ids, global_row_number
 from wellbooks.plans import defaults
 from wellbooks.session import fresh_run_dir
@@ -409,7 +409,7 @@ def apply_state(property_master: DataFrame, state: DataFrame, clock: dt.datetime
         "well_orientation": F.when(msg, F.coalesce("m_orient", "well_orientation", F.lit(DEFAULT_ORIENTATION)))
         .otherwise(F.col("well_orientation")),
         "updt_user": F.when(msg, F.lit(SYNC_USER)).otherwise(F.col("updt_user")),
-        "updt_dt": F.when(msg, F.lit(clock)).otherwise(F.col("updt_dt")),
+        "updt_dt": F.when(msg, instant(clock)).otherwise(F.col("updt_dt")),
     }
     return j.withColumns(updates).select(*property_master.columns)
 
@@ -536,7 +536,7 @@ def status_versions(resolved: DataFrame, events: DataFrame) -> DataFrame:
                      F.max(_last(F.col("well_class_name"))).alias("_c")))
     vw = Window.partitionBy("prop_no").orderBy("_grp")
     nxt_start, nxt_status = F.lead("_f.status_date").over(vw), F.lead("_f._status_change").over(vw)
-    end = (F.when(nxt_start.isNull(), F.lit(dt.datetime(9999, 12, 31)))
+    end = (F.when(nxt_start.isNull(), instant(dt.datetime(9999, 12, 31)))
            .when(nxt_status, nxt_start - F.expr("INTERVAL 1 HOUR"))
            .otherwise(F.date_trunc("day", nxt_start) - F.expr("INTERVAL 1 DAY")))
     return versions.select(F.lit(STATUS_RECORD).alias("record_type"), "prop_no",
@@ -568,7 +568,7 @@ def lease_versions(resolved: DataFrame, identifiers: DataFrame) -> DataFrame:
     vw = Window.partitionBy("prop_no").orderBy("_grp")
     start = F.date_trunc("month", "_f.status_date")
     nxt = F.lead(start).over(vw)
-    end = F.when(nxt.isNull(), F.lit(dt.datetime(9999, 12, 31))).otherwise(nxt - F.expr("INTERVAL 1 SECOND"))
+    end = F.when(nxt.isNull(), instant(dt.datetime(9999, 12, 31))).otherwise(nxt - F.expr("INTERVAL 1 SECOND"))
     return versions.select(F.lit(LEASE_RECORD).alias("record_type"), "prop_no",
                            F.col("_f.msg_seq").alias("msg_seq"), F.lit(None).cast("string").alias("well_status"),
                            F.col("_l.well_class").alias("well_class_name"), F.col("_l.lease_no").alias("lease_no"),
