@@ -208,9 +208,19 @@ def run_revenue_line_merge(spark: SparkSession, data_dir: str, target_path: str
     return overwrite_table(merged, f"{out}/revenue_line_merged").select(*MERGED_COLUMNS)
 
 
-REVENUE_LINE_MERGE_SQL = """
+# Columns of a revenue line in stored order: after the update time and the run, the
+# merge breaks remaining ties by these, each descending with NULL lowest.
+REVENUE_LINE_COLUMNS = [
+    "trans_no", "rvnu_run_id", "prop_no", "ownr_ba_no", "ownr_int_type_cd", "oper_bus_seg_cd", "bus_unit_cd",
+    "do_type_cd", "do_maj_prod_cd", "tier", "maj_prod_cd", "prod_cd", "uom_cd", "rmitr_no", "ppn_rsn_cd",
+    "prdn_dt", "acctg_mth", "act_ownr_grs_vol", "act_ownr_grs_amt", "act_ownr_trans_amt", "sod_ownr_redstrb_amt",
+    "act_ownr_adj_amt", "updt_user", "updt_dt",
+]
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["updt_dt", "rvnu_run_id"] + [
+    c for c in REVENUE_LINE_COLUMNS if c not in ("trans_no", "updt_dt", "rvnu_run_id")])
+REVENUE_LINE_MERGE_SQL = f"""
 SELECT trans_no, rvnu_run_id, prop_no, ownr_ba_no, acctg_mth, prdn_dt, act_ownr_grs_vol, act_ownr_grs_amt, updt_dt
-FROM (SELECT *, row_number() OVER (PARTITION BY trans_no ORDER BY updt_dt DESC, rvnu_run_id DESC) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY trans_no ORDER BY {_TIE_ORDER}) AS rn
       FROM revenue_line)
 WHERE rn = 1
 """

@@ -438,7 +438,7 @@ def run_well_master_upsert(spark: SparkSession, data_dir: str, clock: dt.datetim
 WELL_MASTER_UPSERT_SQL = f"""
 WITH m AS (SELECT *, upper(trim(property_number)) AS pno FROM {_ACTING_SQL} WHERE property_number IS NOT NULL),
 h AS (SELECT pno, arg_min(uwi, msg_seq) AS uwi FROM m GROUP BY 1),
-a AS (SELECT m.pno, arg_max(m.well_name, m.msg_seq) AS nm,
+a AS (SELECT m.pno, first(m.well_name ORDER BY m.msg_seq DESC) AS nm,
              arg_max(m.basin, m.msg_seq) FILTER (WHERE m.basin IS NOT NULL) AS basin,
              arg_max(m.well_orientation, m.msg_seq) FILTER (WHERE m.well_orientation IS NOT NULL) AS orient
       FROM m JOIN h ON m.pno = h.pno AND m.uwi = h.uwi GROUP BY 1),
