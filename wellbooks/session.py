@@ -24,10 +24,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "wellbooks") -> SparkSession:
-    """Create or fetch a session with the settings the jobs expect."""
+                  checkpoint_dir: str | None = None, app_name: str = "wellbooks",
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """Create or fetch a session with the settings the jobs expect, plus ``conf``."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
