@@ -12,14 +12,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning (partition
-# coalescing and skew-join splitting of the hot property and owner keys) and a UTC
-# session zone so timestamp literals never shift.
+# coalescing and skew-join splitting of the hot property and owner keys), a UTC
+# session zone, and a disk-backed state store for the streams.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming state (deduplication keys, running totals) in RocksDB rather than the
+    # heap; each micro-batch checkpoints it to the stream's checkpoint folder.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
