@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellbooks.functions import account_category, zero_if_null
+from wellbooks.functions import account_category, instant, zero_if_null
 from wellbooks.operators.numbering import global_row_number
 from wellbooks.sources import table_scan
 
@@ -54,9 +54,9 @@ def journal_population(journal_line: DataFrame, workflow_log: DataFrame,
         F.left("keyfull", F.lit(4)).alias("general"),
         F.right(F.left("keyfull", F.lit(9)), F.lit(4)).alias("sub"),
         account_category("keyfull").alias("category"),
-        F.coalesce("approve_at", F.lit(NO_DATE)).alias("approved_at"),
+        F.coalesce("approve_at", instant(NO_DATE)).alias("approved_at"),
         F.coalesce("approve_user", F.lit("NO APPROVE USER")).alias("approve_user"),
-        F.coalesce("post_at", F.lit(NO_DATE)).alias("posted_at"),
+        F.coalesce("post_at", instant(NO_DATE)).alias("posted_at"),
         F.coalesce("post_user", F.lit("NO POST USER")).alias("post_user"),
         F.coalesce("vendor_ba_no", "src_vendor_no", "vendor_ctr_no").alias("vendor"),
         F.coalesce("invoice_no", "src_invoice_no", "refnum").alias("invoice"),

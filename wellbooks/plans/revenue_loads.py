@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,6 +229,9 @@ WHERE rn = 1
 
 # ---------------------------------------------------------------- run-by-run append
 
+REGISTER_SCHEMA = "rvnu_run_id long, load_batch string, loaded_at timestamp_ntz"
+
+
 def load_posted_runs(spark: SparkSession, revenue_line: DataFrame, revenue_run: DataFrame,
                      table_path: str, register_path: str, runs_per_batch: int | None = None,
                      clock: dt.datetime | None = None) -> DataFrame:
@@ -243,11 +247,11 @@ def load_posted_runs(spark: SparkSession, revenue_line: DataFrame, revenue_run:
     posted = revenue_run.filter(norm("rvnu_stat_cd") == "PST").select("rvnu_run_id", "acctg_mth")
     try:
         done = spark.read.parquet(register_path).select("rvnu_run_id")
-        pending = posted.join(done, "rvnu_run_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        pending = posted
+    except AnalysisException:
+        # First load: start an empty register so readers always find one.
+        append_rows(spark.createDataFrame([], REGISTER_SCHEMA), register_path)
+        done = spark.read.parquet(register_path).select("rvnu_run_id")
+    pending = posted.join(done, "rvnu_run_id", "left_anti")
     # The run table is fixed by the calendar (four runs a month), so its ids are few.
     run_ids = [r.rvnu_run_id for r in pending.select("rvnu_run_id").orderBy("rvnu_run_id").collect()]
     size = runs_per_batch or max(1, len(run_ids))
