@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.functions import account_category, instant, zero_if_null
@@ -25,10 +25,14 @@ def latest_event(workflow_log: DataFrame, condition, prefix: str) -> DataFrame:
     """Per batch, the latest event matching ``condition`` by a person (the scheduler
     account and events without a user are ignored); ties on time go to the smaller user."""
     events = workflow_log.filter(condition & (F.col("ad_user") != SCHEDULER_USER))
-    w = Window.partitionBy("idbeowner").orderBy(F.col("created").desc(), F.col("ad_user").asc())
-    return (events.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    # Two grouped aggregations, both combined map-side, so a batch with very many
+    # events never lands whole in one task: the latest time, then the smallest user at it.
+    latest = events.groupBy("idbeowner").agg(F.max("created").alias("_at"))
+    at_latest = events.join(latest, (events["idbeowner"] == latest["idbeowner"])
+                            & (events["created"] == latest["_at"]), "left_semi")
+    return (at_latest.groupBy("idbeowner").agg(F.min(F.struct("ad_user", "created")).alias("_e"))
             .select(F.col("idbeowner").alias(f"{prefix}_batch"),
-                    F.col("created").alias(f"{prefix}_at"), F.col("ad_user").alias(f"{prefix}_user")))
+                    F.col("_e.created").alias(f"{prefix}_at"), F.col("_e.ad_user").alias(f"{prefix}_user")))
 
 
 def journal_population(journal_line: DataFrame, workflow_log: DataFrame,
