@@ -47,7 +47,7 @@ BARREL_PRODUCTS = ("100", "300", "400")
 FEDERAL_TAX_PRODUCTS = ("200", "400")
 # Conversion accounting month, converting user and the dummy owner taking the offsets.
 CONVERSION_MONTH = dt.date(2020, 3, 1)
-CONVERSION_USER = "JAG_CONV"
+CONVERSION_USER = "MERGER_CONV"
 OFFSET_USER = "CONV"
 OFFSET_OWNER = "CONV"
 
