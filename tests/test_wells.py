@@ -92,3 +92,21 @@ def test_writeback_writes_every_table(spark, sf_small):
     stored = spark.read.parquet(f"{out}/property_master")
     assert stored.filter(F.col("id_cost_cntr").isNull()).count() == 0
     assert stored.select("id_cost_cntr").distinct().count() == stored.count()
+
+
+def test_history_keeps_wells_apart_when_sequence_numbers_repeat(spark):
+    # Made-up messages: two different wells arrive under one sequence number.
+    schema = ("msg_seq long, received_ts timestamp_ntz, uwi string, property_number string, well_name string, "
+              "basin string, well_class_name string, well_status string, well_status_effective_date timestamp_ntz, "
+              "state_shl string, county_shl string, well_orientation string, well_government_id string, "
+              "rrc_lease_id string, drilling_permit_number string, acq_flag string")
+    t = dt.datetime(2024, 3, 5)
+    changes = spark.createDataFrame([
+        (7, t, "U1", "P1", "ONE", "B", "OIL", "PRODUCING", t, "TX", "1", "HORIZONTAL", "4200000001", "11", None, "Y"),
+        (7, t, "U2", "P2", "TWO", "B", "GAS", "SHUT IN", t, "TX", "1", "HORIZONTAL", "4200000002", "22", None, "Y")],
+        schema)
+    master = spark.createDataFrame([("P1", "B")], "prop_no string, basin string")
+    hist = {(r.record_type, r.prop_no): r for r in wells.well_history_sync(changes, master).collect()}
+    assert len(hist) == 4
+    assert hist[("LEASE", "P1")].lease_no == "000011" and hist[("LEASE", "P2")].lease_no == "000022"
+    assert hist[("STATUS", "P1")].well_status == "PRODUCING" and hist[("STATUS", "P2")].well_status == "SHUT IN"

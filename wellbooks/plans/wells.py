@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.functions import format_well_number, instant, is_digits, norm, numeric_prefix, pad_identifier
 from wellbooks.operators.numbering import dense_rank_ids, global_row_number
+from wellbooks.operators.sequence import sequence_context
 from wellbooks.plans import defaults
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
@@ -124,16 +125,21 @@ FROM m LEFT JOIN k ON m.pno = k.pno, b
 """
 
 
-def well_identifier_normalize(well_change: DataFrame) -> DataFrame:
-    """Formatted regulator well number and six-digit lease number per message; the
+def identifier_columns() -> list[Column]:
+    """Formatted regulator well number and six-digit lease number of a message; the
     drilling permit stands in (flagged) when the regulator gives no lease."""
     lease = pad_identifier("rrc_lease_id")
     use_permit = (lease == "") & is_digits("drilling_permit_number")
+    return [format_well_number("well_government_id").alias("api_no"),
+            F.when(use_permit, pad_identifier("drilling_permit_number")).otherwise(lease).alias("lease_no"),
+            use_permit.alias("permit_flag")]
+
+
+def well_identifier_normalize(well_change: DataFrame) -> DataFrame:
+    """Normalised identifiers per distinct message number and identifier values."""
     return (well_change.select("msg_seq", "well_government_id", "rrc_lease_id", "drilling_permit_number")
             .distinct()
-            .select("msg_seq", format_well_number("well_government_id").alias("api_no"),
-                    F.when(use_permit, pad_identifier("drilling_permit_number")).otherwise(lease).alias("lease_no"),
-                    use_permit.alias("permit_flag")))
+            .select("msg_seq", *identifier_columns()))
 
 
 def run_well_identifier_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,19 +276,16 @@ def well_status_changes(well_change: DataFrame) -> DataFrame:
     msgs = acting_messages(well_change)
     status, cls = norm("well_status"), norm("well_class_name")
     known = F.when(status.isin(*KNOWN_STATUSES), status)
-    w = Window.partitionBy("uwi").orderBy("msg_seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    marked = (msgs.select("uwi", "msg_seq", status.alias("well_status"), cls.alias("well_class_name"),
-                          known.alias("_known"))
-              .withColumn("prev_status", F.last("_known", ignorenulls=True).over(before))
-              .withColumn("prev_class", F.lag("well_class_name").over(w))
-              .withColumn("_first", F.row_number().over(w) == 1))
-    changed = ((F.col("_known").isNotNull() & ~F.col("_known").eqNullSafe(F.col("prev_status")))
-               | ~F.col("well_class_name").eqNullSafe(F.col("prev_class")))
-    return (marked.filter(F.col("_first") | changed)
+    rows = msgs.select("uwi", "msg_seq", status.alias("well_status"), cls.alias("well_class_name"),
+                       known.alias("_known"))
+    marked = sequence_context(rows, "uwi", ["msg_seq"], lag_cols=["well_class_name"], last_known=["_known"])
+    prev_status, prev_class = F.col("known__known"), F.col("prev_well_class_name")
+    changed = ((F.col("_known").isNotNull() & ~F.col("_known").eqNullSafe(prev_status))
+               | ~F.col("well_class_name").eqNullSafe(prev_class))
+    return (marked.filter(~F.col("_has_prev") | changed)
             .select("uwi", "msg_seq",
-                    F.when(~F.col("_first"), F.col("prev_status")).alias("prev_status"), "well_status",
-                    F.when(~F.col("_first"), F.col("prev_class")).alias("prev_class"), "well_class_name"))
+                    F.when(F.col("_has_prev"), prev_status).alias("prev_status"), "well_status",
+                    F.when(F.col("_has_prev"), prev_class).alias("prev_class"), "well_class_name"))
 
 
 def run_well_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,23 +525,26 @@ def status_versions(resolved: DataFrame, events: DataFrame) -> DataFrame:
     before it ends an hour earlier after a status change, or at 00:00 of the previous
     day after a class-only change. The last version stays open.
     """
-    ev = (events.join(resolved.select("msg_seq", "prop_no", "status_date"), "msg_seq")
+    ev = (events.join(resolved.select("msg_seq", "uwi", "prop_no", "status_date"), ["msg_seq", "uwi"])
           .filter(F.col("prop_no").isNotNull()))
-    w = Window.partitionBy("prop_no").orderBy("msg_seq")
-    status_change = ~F.col("well_status").eqNullSafe(F.lag("well_status").over(w))
-    marked = (ev.withColumn("_status_change", status_change)
-              .withColumn("_prev_date", F.lag("status_date").over(w)))
-    absorbed = (~F.col("_status_change") & F.col("_prev_date").isNotNull()
-                & (F.to_date("status_date") == F.to_date("_prev_date")))
-    grouped = marked.withColumn("_grp", F.sum(F.when(absorbed, 0).otherwise(1)).over(w))
-    versions = (grouped.groupBy("prop_no", "_grp")
+    marked = sequence_context(ev, "prop_no", ["msg_seq"], lag_cols=["well_status", "status_date"])
+    status_change = ~F.col("well_status").eqNullSafe(F.col("prev_well_status"))
+    absorbed = (~status_change & F.col("prev_status_date").isNotNull()
+                & (F.to_date("status_date") == F.to_date("prev_status_date")))
+    opened = (marked.withColumn("_status_change", status_change)
+              .withColumn("_opens", F.when(absorbed, 0).otherwise(1))
+              .drop("_has_prev", "prev_well_status", "prev_status_date"))
+    grouped = sequence_context(opened, "prop_no", ["msg_seq"], running_sums=["_opens"])
+    versions = (grouped.groupBy("prop_no", F.col("cum__opens").alias("_grp"))
                 .agg(F.min(F.struct("msg_seq", "status_date", "well_status", "_status_change")).alias("_f"),
-                     F.max(_last(F.col("well_class_name"))).alias("_c")))
-    vw = Window.partitionBy("prop_no").orderBy("_grp")
-    nxt_start, nxt_status = F.lead("_f.status_date").over(vw), F.lead("_f._status_change").over(vw)
+                     F.max(_last(F.col("well_class_name"))).alias("_c"))
+                .withColumns({"_start": F.col("_f.status_date"), "_sc": F.col("_f._status_change")}))
+    following = sequence_context(versions, "prop_no", ["_grp"], lag_cols=["_start", "_sc"], descending=True)
+    nxt_start, nxt_status = F.col("prev__start"), F.col("prev__sc")
     end = (F.when(nxt_start.isNull(), instant(dt.datetime(9999, 12, 31)))
            .when(nxt_status, nxt_start - F.expr("INTERVAL 1 HOUR"))
            .otherwise(F.date_trunc("day", nxt_start) - F.expr("INTERVAL 1 DAY")))
+    versions = following
     return versions.select(F.lit(STATUS_RECORD).alias("record_type"), "prop_no",
                            F.col("_f.msg_seq").alias("msg_seq"), F.col("_f.well_status").alias("well_status"),
                            F.col("_c.v").alias("well_class_name"), F.lit(None).cast("string").alias("lease_no"),
@@ -553,21 +559,24 @@ def lease_versions(resolved: DataFrame, identifiers: DataFrame) -> DataFrame:
     before that month; the old one ends a second before that month start. Other
     changes edit the current version in place."""
     rows = (resolved.filter(F.col("prop_no").isNotNull())
-            .select("prop_no", "msg_seq", "well_class", "status_date")
-            .join(identifiers.select("msg_seq", "lease_no", "permit_flag"), "msg_seq"))
-    w = Window.partitionBy("prop_no").orderBy("msg_seq")
+            .select("prop_no", "msg_seq", "uwi", "well_class", "status_date")
+            .join(identifiers.select("msg_seq", "uwi", "lease_no", "permit_flag").distinct(), ["msg_seq", "uwi"]))
+    marked = sequence_context(rows, "prop_no", ["msg_seq"], lag_cols=["lease_no", "well_class", "status_date"])
     month = F.date_trunc("month", "status_date")
-    opens = (F.lag("msg_seq").over(w).isNull()
-             | (~F.col("lease_no").eqNullSafe(F.lag("lease_no").over(w))
-                & ~F.col("well_class").eqNullSafe(F.lag("well_class").over(w))
-                & (month > F.date_trunc("month", F.lag("status_date").over(w)))))
-    grouped = rows.withColumn("_grp", F.sum(F.when(opens, 1).otherwise(0)).over(w))
-    versions = (grouped.groupBy("prop_no", "_grp")
+    opens = (~F.col("_has_prev")
+             | (~F.col("lease_no").eqNullSafe(F.col("prev_lease_no"))
+                & ~F.col("well_class").eqNullSafe(F.col("prev_well_class"))
+                & (month > F.date_trunc("month", F.col("prev_status_date")))))
+    opened = (marked.withColumn("_opens", F.when(opens, 1).otherwise(0))
+              .drop("_has_prev", "prev_lease_no", "prev_well_class", "prev_status_date"))
+    grouped = sequence_context(opened, "prop_no", ["msg_seq"], running_sums=["_opens"])
+    versions = (grouped.groupBy("prop_no", F.col("cum__opens").alias("_grp"))
                 .agg(F.min(F.struct("msg_seq", "status_date")).alias("_f"),
-                     F.max(F.struct("msg_seq", "lease_no", "permit_flag", "well_class")).alias("_l")))
-    vw = Window.partitionBy("prop_no").orderBy("_grp")
-    start = F.date_trunc("month", "_f.status_date")
-    nxt = F.lead(start).over(vw)
+                     F.max(F.struct("msg_seq", "lease_no", "permit_flag", "well_class")).alias("_l"))
+                .withColumn("_start", F.date_trunc("month", "_f.status_date")))
+    versions = sequence_context(versions, "prop_no", ["_grp"], lag_cols=["_start"], descending=True)
+    start = F.col("_start")
+    nxt = F.col("prev__start")
     end = F.when(nxt.isNull(), instant(dt.datetime(9999, 12, 31))).otherwise(nxt - F.expr("INTERVAL 1 SECOND"))
     return versions.select(F.lit(LEASE_RECORD).alias("record_type"), "prop_no",
                            F.col("_f.msg_seq").alias("msg_seq"), F.lit(None).cast("string").alias("well_status"),
@@ -580,8 +589,8 @@ def well_history_sync(well_change: DataFrame, property_master: DataFrame) -> Dat
     """Status-and-class and tax-lease version histories of every messaged property."""
     resolved = well_change_resolve(well_change, property_master)
     events = well_status_changes(well_change)
-    return status_versions(resolved, events).unionByName(
-        lease_versions(resolved, well_identifier_normalize(acting_messages(well_change))))
+    identifiers = acting_messages(well_change).select("msg_seq", "uwi", *identifier_columns())
+    return status_versions(resolved, events).unionByName(lease_versions(resolved, identifiers))
 
 
 def run_well_history_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
