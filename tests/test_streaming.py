@@ -63,6 +63,7 @@ def test_replayed_well_batch_changes_nothing(spark, sf_small):
     changes = spark.read.parquet(f"{sf_small}/well_change.parquet")
     master = spark.read.parquet(f"{sf_small}/property_master.parquet")
     first, second = changes.filter(F.col("msg_seq") % 2 == 0), changes.filter(F.col("msg_seq") % 2 == 1)
+    well_changes.prepare_state(spark, out)
     well_changes.apply_batch(first, 0, out)
     well_changes.apply_batch(second, 1, out)
     snapshot = f"{out}/snapshot"

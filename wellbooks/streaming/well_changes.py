@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,11 +37,7 @@ REGISTER_SCHEMA = "battery string, battery_no long"
 
 def _latest_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """Rows of the latest batch before ``batch_id`` stored under ``folder``."""
-    try:
-        stored = spark.read.parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    prior = stored.filter(F.col("batch_id") < batch_id)
+    prior = spark.read.parquet(folder).filter(F.col("batch_id") < batch_id)
     last = prior.agg(F.max("batch_id").alias("b")).first()["b"]
     if last is None:
         return spark.createDataFrame([], schema)
@@ -71,9 +66,18 @@ def apply_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     register.write.mode("overwrite").parquet(f"{out_dir}/batteries/batch_id={batch_id}")
 
 
+def prepare_state(spark: SparkSession, out_dir: str) -> None:
+    """Write the empty state and register that come before every batch (batch id -1),
+    so the first batch reads an existing, empty table. Call it once before applying
+    batches to ``out_dir``; rewriting it on a restart changes nothing."""
+    for folder, schema in (("state", STATE_SCHEMA), ("batteries", REGISTER_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_dir}/{folder}/batch_id=-1")
+
+
 def start_well_change_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1,
                              available_now: bool = True) -> StreamingQuery:
     """Stream the message files under ``source`` into the state under ``out_dir``."""
+    prepare_state(spark, out_dir)
     schema = spark.read.parquet(source).schema
     messages = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(stream_path(source)))
