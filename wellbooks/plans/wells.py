@@ -608,14 +608,19 @@ def run_well_writeback(spark: SparkSession, data_dir: str, clock: dt.datetime =
     resolved messages, property master, attributes, comments, hierarchy, histories and
     refused messages. Returns the row count written per table."""
     out = out_dir or fresh_run_dir(spark, "well_writeback")
-    changes = table_scan(spark, data_dir, "well_change")
+    raw = table_scan(spark, data_dir, "well_change")
     master = table_scan(spark, data_dir, "property_master")
+    # Every stage starts from the acting messages; they are derived once and stored in
+    # the run folder, so the stages read that table instead of re-filtering and
+    # de-duplicating the whole message table each. Its rows are their own acting set.
+    changes = overwrite_table(acting_messages(raw).select(*raw.columns), f"{out}/acting_messages")
     new_master, refused = well_master_upsert(changes, master, clock)
     ids, _ = assign_cost_center_ids(new_wells_from_changes(changes, master), master)
     new_master = (new_master.join(ids.withColumnRenamed("id_cost_cntr", "_id"), "prop_no", "left")
                   .withColumn("id_cost_cntr", F.coalesce("id_cost_cntr", "_id")).drop("_id"))
     tables = {
-        "resolved_messages": well_change_resolve(changes, master),
+        # The default basin is taken over all messages, acting or not.
+        "resolved_messages": well_change_resolve(raw, master),
         "property_master": new_master,
         "well_attributes": well_attribute_upsert(changes),
         "well_comments": former_name_comments(changes),
