@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import account_category, instant, zero_if_null
+from wellbooks.functions import account_category, instant
+from wellbooks.operators.aggregates import balancing_entries as add_balancing_entries
 from wellbooks.operators.numbering import global_row_number
 from wellbooks.sources import table_scan
 
@@ -158,15 +159,8 @@ def balancing_entries(lines: DataFrame, keys: Sequence[str] = ("idbeowner", "key
     exceed the number of groups and no group is collected in one place.
     """
     keys = list(keys)
-    original = lines.select("line_id", *keys, F.col(amount).cast("decimal(23,2)").alias(amount),
-                            F.lit(False).alias("is_offset"), F.lit(None).cast("string").alias("owner"))
-    offsets = (lines.groupBy(*keys)
-               .agg(F.sum(zero_if_null(amount)).alias("_total"))
-               .filter(F.col("_total") != 0)
-               .select(F.lit(None).cast("long").alias("line_id"), *keys,
-                       (-F.col("_total")).cast("decimal(23,2)").alias(amount),
-                       F.lit(True).alias("is_offset"), F.lit(owner).alias("owner")))
-    return original.unionByName(offsets)
+    base = lines.select("line_id", *keys, F.col(amount).cast("decimal(23,2)").alias(amount))
+    return add_balancing_entries(base, keys, [amount], {"owner": F.lit(owner)})
 
 
 def run_balancing_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.functions import blank_to_null, instant, norm, zero_if_null
+from wellbooks.operators.aggregates import prorate
 from wellbooks.operators.history import current_version
 from wellbooks.operators.numbering import global_row_number
 from wellbooks.plans import defaults
@@ -189,25 +190,6 @@ def run_royalty_report(spark: SparkSession, data_dir: str, month: dt.date = defa
 
 # ---------------------------------------------------------------- reconciliation
 
-def prorate(totals: DataFrame, members: DataFrame, keys: list[str], weight: str,
-            amounts: list[str]) -> DataFrame:
-    """Spread each group's ``amounts`` over its members in proportion to ``weight``.
-
-    Members of a group with zero total weight receive nothing (no rows). Keys match
-    null-safely, so wells outside any unit form their own group.
-    """
-    group_weight = members.groupBy(*keys).agg(F.sum(weight).alias("_w"))
-
-    def null_safe(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
-        cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-        return left.join(right, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-    j = null_safe(null_safe(members, group_weight), totals).filter(F.col("_w") != 0)
-    share = F.col(weight).cast("double") / F.col("_w").cast("double")
-    return j.withColumns({a: F.col(a).cast("double") * share for a in amounts}).drop("_w")
-
-
 def royalty_reconciliation(report: DataFrame, oil_production: DataFrame, tract: DataFrame,
                            revenue_line: DataFrame, month: dt.date, lessor: str) -> DataFrame:
     """Reported against booked royalty per well.
