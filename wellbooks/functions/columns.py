@@ -7,6 +7,7 @@ never call back into Python.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -130,3 +131,67 @@ def account_category(keyfull: str | Column) -> Column:
         .otherwise("NO ACCOUNT CATEGORY")
     )
     return F.when(well_formed, category).otherwise(F.lit("NO ACCOUNT CATEGORY"))
+
+
+def concat_skip_nulls(*parts: str | Column) -> Column:
+    """Concatenation that reads NULL parts as empty text (SQL ``CONCAT``)."""
+    return F.concat_ws("", *[col(p) for p in parts])
+
+
+def concat_strict(*parts: str | Column) -> Column:
+    """Concatenation that is NULL when any part is NULL (SQL string ``+``)."""
+    return F.concat(*[col(p) for p in parts])
+
+
+def clean_text(c: str | Column, replacements: Sequence[tuple[str, str]] = (), upper: bool = True) -> Column:
+    """Replace literal substrings in order (no patterns: ``*`` and ``.`` are plain
+    characters) and upper-case the result."""
+    out = col(c)
+    for old, new in replacements:
+        out = F.replace(out, F.lit(old), F.lit(new))
+    return F.upper(out) if upper else out
+
+
+def trimmed_length(c: str | Column) -> Column:
+    """Length ignoring trailing spaces, as the accounting database's ``LEN`` counts."""
+    return F.length(F.rtrim(col(c)))
+
+
+def shorten_lease_number(c: str | Column) -> Column:
+    """A state lease number as reported to the lessor: numbers written with a leading
+    zero keep their last five characters, others are kept whole."""
+    v = col(c)
+    return F.when(v.startswith("0"), F.right(v, F.lit(5))).otherwise(v)
+
+
+def mcfe_volume(boe: str | Column) -> Column:
+    """Gas-equivalent thousand cubic feet of a barrel-of-oil-equivalent volume (6 per barrel)."""
+    return col(boe).cast("double") * 6.0
+
+
+def percent_to_fraction(c: str | Column) -> Column:
+    """A rate given either as a fraction or as a percent: values above 1 are divided by 100."""
+    v = col(c)
+    return F.when(v > 1, v / 100).otherwise(v)
+
+
+def period_label(c: str | Column) -> Column:
+    """Unpadded month followed by the year of a date, such as ``62024`` for June 2024."""
+    d = col(c)
+    return F.concat(F.month(d).cast("string"), F.year(d).cast("string"))
+
+
+def audit_stamp(clock: dt.datetime, unit: str = "second") -> Column:
+    """The run's clock as a ``timestamp_ntz`` cut to whole seconds (``unit="second"``) or
+    rounded to the nearest minute (``unit="minute"``). The clock is passed in, so a
+    rerun of a job stamps the same value."""
+    t = instant(clock)
+    if unit == "minute":
+        return F.date_trunc("minute", t + F.expr("INTERVAL 30 SECONDS")).cast("timestamp_ntz")
+    return F.date_trunc("second", t).cast("timestamp_ntz")
+
+
+def date_from_parts(day: str | Column, month: str | Column, year: str | Column) -> Column:
+    """A date from day, month and year numbers; NULL when they name no valid date."""
+    text = F.format_string("%04d-%02d-%02d", col(year).cast("int"), col(month).cast("int"), col(day).cast("int"))
+    return F.try_to_date(text, "yyyy-MM-dd")

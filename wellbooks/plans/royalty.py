@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import blank_to_null, instant, norm, zero_if_null
+from wellbooks.functions import blank_to_null, instant, norm, shorten_lease_number, zero_if_null
 from wellbooks.operators.aggregates import prorate
 from wellbooks.operators.history import current_version
 from wellbooks.operators.numbering import global_row_number
@@ -123,7 +123,8 @@ def royalty_report(oil_production: DataFrame, tract: DataFrame, revenue_line: Da
     (units only) and PURCH record types in one sparse table, money in cents.
 
     Lines group wells by lease label (the smallest lessor lease of the well and unit)
-    and unit. Value is volume times the top price of the lease and unit; royalty is
+    and unit; each carries that lease and, as ``lease_no``, the lease number as the
+    lessor's form writes it (see :func:`shorten_lease_number`). Value is volume times the top price of the lease and unit; royalty is
     value times the summed blend, divided by the distinct wells (PROP, skim) or by the
     joined rows (sales), as the lessor's form prescribes.
     """
@@ -145,7 +146,8 @@ def royalty_report(oil_production: DataFrame, tract: DataFrame, revenue_line: Da
     price = F.col("price")
     label = F.lit(period_label(month))
     common = [F.lit("OIL").alias("report_type"), F.lit("100").alias("product"), label.alias("prod_date"),
-              F.col("unit_no"), F.col("lease_label").alias("univ_lse_no")]
+              F.col("unit_no"), F.col("lease_label").alias("univ_lse_no"),
+              shorten_lease_number("lease_label").alias("lease_no")]
 
     def money(c: Column) -> Column:
         return c.cast("double").cast(MONEY)
