@@ -93,6 +93,19 @@ def test_writeback_writes_every_table(spark, sf_small):
     assert stored.filter(F.col("id_cost_cntr").isNull()).count() == 0
     assert stored.select("id_cost_cntr").distinct().count() == stored.count()
 
+    log = spark.read.parquet(f"{out}/outcome_log")
+    assert counts["outcome_log"] == log.count()
+    acting = wells.acting_messages(changes).select("msg_seq", "uwi").distinct()
+    prop_steps = log.filter(F.col("step") == "PROPERTY")
+    assert prop_steps.count() == acting.count() == prop_steps.select("msg_seq", "uwi").distinct().count()
+    refused = spark.read.parquet(f"{out}/refused_messages").select("msg_seq", "uwi").distinct()
+    failed = prop_steps.filter(F.col("level_code") == 2).select("msg_seq", "uwi")
+    assert failed.exceptAll(refused).count() == 0 and refused.exceptAll(failed).count() == 0
+    new_props = wells.new_wells_from_changes(changes, master).select("prop_no")
+    cost_steps = log.filter(F.col("step") == "COST_CENTER")
+    assert cost_steps.join(new_props, "prop_no", "left_anti").count() == 0
+    assert cost_steps.filter(F.col("level_code") != 1).count() == 0
+
 
 def test_history_keeps_wells_apart_when_sequence_numbers_repeat(spark):
     # Made-up messages: two different wells arrive under one sequence number.

@@ -25,7 +25,7 @@ from wellbooks.operators.sequence import sequence_context
 from wellbooks.plans import defaults
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
-from wellbooks.sources.sinks import overwrite_table
+from wellbooks.sources.sinks import outcome_log, overwrite_table
 
 # Well statuses the master knows; any other status in a message is not a change.
 KNOWN_STATUSES = ("PRODUCING", "SHUT IN", "DRILLING", "COMPLETING", "CANCELLED", "PLUGGED")
@@ -602,11 +602,29 @@ def run_well_history_sync(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 # ---------------------------------------------------------------- whole writeback
 
+def writeback_outcomes(acting: DataFrame, refused: DataFrame, ids: DataFrame, clock: dt.datetime) -> DataFrame:
+    """The writeback's outcome log: per acting message, the property-master step
+    (success, or failure with the refusal reason) and, for a message creating a new
+    property, the cost-centre step."""
+    reasons = refused.groupBy("msg_seq", "uwi").agg(F.max("reason").alias("reason"))
+    records = (acting.select("msg_seq", "uwi", norm("property_number").alias("prop_no")).distinct()
+               .join(reasons, ["msg_seq", "uwi"], "left")
+               .join(ids.select("prop_no", "id_cost_cntr", F.lit(True).alias("_new")), "prop_no", "left"))
+    accepted = F.col("reason").isNull()
+    steps = [
+        ("PROPERTY", F.lit(True), accepted, "property master upsert successful", F.col("reason")),
+        ("COST_CENTER", F.col("_new").isNotNull() & accepted, F.col("id_cost_cntr").isNotNull(),
+         "cost centre created", F.lit("no cost-centre id issued")),
+    ]
+    return outcome_log(records, ["msg_seq", "uwi", "prop_no"], steps, clock)
+
+
 def run_well_writeback(spark: SparkSession, data_dir: str, clock: dt.datetime = defaults.RUN_CLOCK,
                        out_dir: str | None = None) -> DataFrame:
     """Resolve the messages, then write every well master table into one run folder:
-    resolved messages, property master, attributes, comments, hierarchy, histories and
-    refused messages. Returns the row count written per table."""
+    resolved messages, property master, attributes, comments, hierarchy, histories,
+    refused messages and the outcome log per message and step. Returns the row count
+    written per table."""
     out = out_dir or fresh_run_dir(spark, "well_writeback")
     raw = table_scan(spark, data_dir, "well_change")
     master = table_scan(spark, data_dir, "property_master")
@@ -627,6 +645,7 @@ def run_well_writeback(spark: SparkSession, data_dir: str, clock: dt.datetime =
         "well_hierarchy": well_hierarchy_sync(changes, master),
         "well_history": well_history_sync(changes, master),
         "refused_messages": refused,
+        "outcome_log": writeback_outcomes(changes, refused, ids, clock),
     }
     written = [overwrite_table(df, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
                .select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]

@@ -108,3 +108,33 @@ def length_violations(spec: Sequence[tuple[str, str, int | None]]) -> Column:
         for name, _, limit in spec if limit is not None
     ]
     return F.coalesce(*checks) if checks else F.lit(None).cast("string")
+
+
+# Levels of an outcome log row.
+LEVEL_SUCCESS = 1
+LEVEL_FAILURE = 2
+
+
+def outcome_log(records: DataFrame, keys: Sequence[str],
+                steps: Sequence[tuple[str, Column, Column, str, Column]],
+                clock: dt.datetime) -> DataFrame:
+    """One row per record and step that applies to it: level 1 for success, level 2 for
+    failure with its reason, stamped with the run's clock.
+
+    ``steps`` lists ``(step, applies, succeeded, success_text, failure_text)``; a
+    record gets no row for a step whose ``applies`` is false or NULL. The rows come
+    from exploding a small per-record array, so the log is built where the records
+    are, in the same pass, without any shuffle.
+    """
+    entries = [
+        F.when(F.coalesce(applies, F.lit(False)),
+               F.struct(F.lit(step).alias("step"),
+                        F.when(F.coalesce(ok, F.lit(False)), F.lit(LEVEL_SUCCESS))
+                        .otherwise(F.lit(LEVEL_FAILURE)).alias("level_code"),
+                        F.when(F.coalesce(ok, F.lit(False)), F.lit(success))
+                        .otherwise(F.concat_ws(": ", F.lit(f"{step} failed"), failure)).alias("description")))
+        for step, applies, ok, success, failure in steps]
+    stamp = F.lit(clock.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return (records.select(*keys, F.explode(F.array(*entries)).alias("_e"))
+            .filter(F.col("_e").isNotNull())
+            .select(*keys, "_e.*", stamp.alias("created_on")))
