@@ -459,18 +459,21 @@ FROM p FULL JOIN a ON p.pno = a.pno
 
 # ---------------------------------------------------------------- hierarchy
 
-def well_hierarchy_sync(well_change: DataFrame, property_master: DataFrame) -> DataFrame:
+def well_hierarchy_sync(well_change: DataFrame, property_master: DataFrame,
+                        ids: DataFrame | None = None) -> DataFrame:
     """Nodes and parent edges to create or move.
 
     Rows: a ``WELL`` node for each new property with its new cost-centre id; a ``PAD``
     root node for each named pad; a ``BATTERY`` node for each named battery not yet in
     the master; and for every messaged well an edge to its last named battery and pad.
     An edge is ``CREATE`` for a new well, ``MOVE`` when the well's messages named more
-    than one parent of that kind (the last one wins) and ``KEEP`` otherwise.
+    than one parent of that kind (the last one wins) and ``KEEP`` otherwise. ``ids``
+    are the new properties' cost-centre ids when the caller has already issued them.
     """
     msgs = acting_messages(well_change).filter(F.col("prop_no").isNotNull())
     new = new_wells_from_changes(well_change, property_master)
-    ids, _ = assign_cost_center_ids(new, property_master)
+    if ids is None:
+        ids, _ = assign_cost_center_ids(new, property_master)
     batteries = battery_number_assign(well_change)
     pads, _ = pad_number_assign(well_change, property_master)
     stored = master_keys(property_master)
@@ -642,7 +645,7 @@ def run_well_writeback(spark: SparkSession, data_dir: str, clock: dt.datetime =
         "property_master": new_master,
         "well_attributes": well_attribute_upsert(changes),
         "well_comments": former_name_comments(changes),
-        "well_hierarchy": well_hierarchy_sync(changes, master),
+        "well_hierarchy": well_hierarchy_sync(changes, master, ids),
         "well_history": well_history_sync(changes, master),
         "refused_messages": refused,
         "outcome_log": writeback_outcomes(changes, refused, ids, clock),
