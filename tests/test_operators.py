@@ -197,3 +197,21 @@ def test_union_distinct_pads_missing_columns(spark):
     b = spark.createDataFrame([("DISP", "x")], "rec string, b string")
     assert _rows(aggregates.union_distinct([a, b]), ["rec", "a", "b"]) == sorted(
         [("PROP", 1, None), ("DISP", None, "x")], key=repr)
+
+
+def test_outcome_log_levels_and_skipped_steps(spark):
+    import datetime as dt
+
+    from wellbooks.sources.sinks import outcome_log
+
+    recs = spark.createDataFrame([(1, None, False), (2, "HELD", True), (3, None, None)],
+                                 "id int, reason string, is_new boolean")
+    ok = F.col("reason").isNull()
+    log = outcome_log(recs, ["id"], [
+        ("PROPERTY", F.lit(True), ok, "saved", F.col("reason")),
+        ("COST_CENTER", F.col("is_new"), F.lit(None).cast("boolean"), "created", F.lit("no id")),
+    ], dt.datetime(2025, 1, 15, 8, 0, 0, 500))
+    assert _rows(log, ["id", "step", "level_code", "description"]) == sorted([
+        (1, "PROPERTY", 1, "saved"), (2, "PROPERTY", 2, "PROPERTY failed: HELD"), (3, "PROPERTY", 1, "saved"),
+        (2, "COST_CENTER", 2, "COST_CENTER failed: no id")], key=repr)
+    assert {r.created_on for r in log.collect()} == {dt.datetime(2025, 1, 15, 8, 0, 0)}
