@@ -215,3 +215,43 @@ def test_outcome_log_levels_and_skipped_steps(spark):
         (1, "PROPERTY", 1, "saved"), (2, "PROPERTY", 2, "PROPERTY failed: HELD"), (3, "PROPERTY", 1, "saved"),
         (2, "COST_CENTER", 2, "COST_CENTER failed: no id")], key=repr)
     assert {r.created_on for r in log.collect()} == {dt.datetime(2025, 1, 15, 8, 0, 0)}
+
+
+def test_eav_upsert_rules_and_lookup_round_trip(spark):
+    rules = {"BASIN": tables.OVERWRITE, "ORIENT": tables.KEEP_ON_NULL, "SPUD": tables.INSERT_ONLY}
+    rnd = random.Random(17)
+    stored = {}
+    for e in range(40):
+        for a in list(rules) + ["OTHER"]:
+            if rnd.random() < 0.6:
+                stored[(f"E{e}", a)] = rnd.choice(["x", "y", "z"])
+    changes = {f"E{e}": {a: rnd.choice(["n1", "n2", None]) for a in rules} for e in range(20, 60)}
+    attrs = spark.createDataFrame([(e, a, v) for (e, a), v in stored.items()], "entity string, attr string, value string")
+    wide = spark.createDataFrame([(e, c["BASIN"], c["ORIENT"], c["SPUD"]) for e, c in changes.items()],
+                                 "entity string, BASIN string, ORIENT string, SPUD string")
+    got = tables.eav_upsert(attrs, wide, "entity", rules)
+
+    want = dict(stored)
+    for e, c in changes.items():
+        for a, new in c.items():
+            old = stored.get((e, a))
+            if rules[a] == tables.OVERWRITE:
+                value = new
+            elif rules[a] == tables.KEEP_ON_NULL:
+                value = new if new is not None else old
+            else:
+                value = old if old is not None else new
+            if value is None:
+                want.pop((e, a), None)
+            else:
+                want[(e, a)] = value
+    assert _rows(got) == sorted(((e, a, v) for (e, a), v in want.items()), key=repr)
+
+    entities = spark.createDataFrame([(f"E{e}",) for e in range(70)], "entity string")
+    decode = spark.createDataFrame([("BASIN", "n1", "NORTH")], "attr string, code string, description string")
+    back = lookups.eav_lookup(entities, got, "entity", ["BASIN", "ORIENT"], decode=decode)
+    expect = []
+    for e in range(70):
+        b, o = want.get((f"E{e}", "BASIN")), want.get((f"E{e}", "ORIENT"))
+        expect.append((f"E{e}", "NORTH" if b == "n1" else b, o))
+    assert _rows(back, ["entity", "BASIN", "ORIENT"]) == sorted(expect, key=repr)

@@ -123,3 +123,23 @@ def first_match_lookup(df: DataFrame, col: str, sources: Sequence[tuple[DataFram
     if default is not None:
         probes.append(F.lit(default))
     return df.withColumn(out, F.coalesce(*probes)).drop(*[f"_v{i}" for i in range(len(sources))])
+
+
+def eav_lookup(entities: DataFrame, attrs: DataFrame, entity: str, attributes: Sequence[str],
+               attr_col: str = "attr", value_col: str = "value",
+               decode: DataFrame | None = None) -> DataFrame:
+    """Read the listed ``attributes`` of an entity-attribute-value table as columns of
+    ``entities`` (NULL where an entity lacks one).
+
+    ``decode`` optionally maps stored codes to descriptions, with columns
+    ``(attr_col, "code", "description")``. The pivot lists its attribute values, so
+    Spark needs no extra pass to find them, and it aggregates per entity before the
+    join, so an entity never gains rows.
+    """
+    rows = attrs.filter(F.col(attr_col).isin(*attributes)).select(entity, attr_col, value_col)
+    if decode is not None:
+        d = decode.select(F.col(attr_col).alias("_da"), F.col("code").alias("_dc"), F.col("description").alias("_dd"))
+        rows = (rows.join(d, (F.col(attr_col) == F.col("_da")) & (F.col(value_col) == F.col("_dc")), "left")
+                .select(entity, attr_col, F.coalesce("_dd", value_col).alias(value_col)))
+    wide = rows.groupBy(entity).pivot(attr_col, list(attributes)).agg(F.max(value_col))
+    return entities.join(wide, entity, "left")

@@ -120,3 +120,38 @@ def exclude_finalized(work: DataFrame, finalized: DataFrame, on: Sequence[str])
     on = list(on)
     done = finalized.select(*on).distinct()
     return work.join(done, on, "left_anti"), work.join(done, on, "left_semi")
+
+
+# Insert rules of an entity-attribute-value upsert.
+OVERWRITE = "overwrite"          # the new value replaces the stored one, NULL included
+KEEP_ON_NULL = "keep_on_null"    # a NULL new value keeps the stored one
+INSERT_ONLY = "insert_only"      # written only when the entity has no value yet
+
+
+def eav_upsert(attrs: DataFrame, changes: DataFrame, entity: str, rules: Mapping[str, str],
+               attr_col: str = "attr", value_col: str = "value") -> DataFrame:
+    """Write the wide ``changes`` (one row per ``entity``, one column per attribute named
+    in ``rules``) into the entity-attribute-value table ``attrs``.
+
+    Each attribute follows its rule: :data:`OVERWRITE`, :data:`KEEP_ON_NULL` or
+    :data:`INSERT_ONLY`. A NULL result writes no row. ``changes`` holds each entity once.
+    The wide rows are unpivoted with a generator, so the upsert is one full outer join
+    on (entity, attribute).
+    """
+    names = list(rules)
+    long = (changes.select(F.col(entity), F.explode(F.array(*[
+        F.struct(F.lit(n).alias(attr_col), F.col(n).cast("string").alias("_new")) for n in names])).alias("_a"))
+        .select(entity, f"_a.{attr_col}", "_a._new")
+        .withColumn("_incoming", F.lit(True)))
+    stored = attrs.select(entity, attr_col, F.col(value_col).alias("_old"))
+    j = stored.join(long, [entity, attr_col], "full_outer")
+    rule = F.lit(None).cast("string")
+    for n, r in rules.items():
+        rule = F.when(F.col(attr_col) == n, F.lit(r)).otherwise(rule)
+    new, old, hit = F.col("_new"), F.col("_old"), F.col("_incoming").isNotNull()
+    value = (F.when(~hit, old)
+             .when(rule == OVERWRITE, new)
+             .when(rule == KEEP_ON_NULL, F.coalesce(new, old))
+             .when(rule == INSERT_ONLY, F.coalesce(old, new))
+             .otherwise(old))
+    return j.select(entity, attr_col, value.alias(value_col)).filter(F.col(value_col).isNotNull())
