@@ -255,3 +255,30 @@ def test_eav_upsert_rules_and_lookup_round_trip(spark):
         b, o = want.get((f"E{e}", "BASIN")), want.get((f"E{e}", "ORIENT"))
         expect.append((f"E{e}", "NORTH" if b == "n1" else b, o))
     assert _rows(back, ["entity", "BASIN", "ORIENT"]) == sorted(expect, key=repr)
+
+
+def test_bridged_asof_join_matches_brute_force(spark):
+    import datetime as dt
+
+    from wellbooks.operators.joins import bridged_asof_join
+
+    rnd = random.Random(23)
+    day = dt.date(2024, 1, 1)
+    bridge_rows = [(f"W{w}", f"T{rnd.randrange(8)}") for w in range(6) for _ in range(2)]
+    hist_rows = []
+    for t in range(8):
+        for v in range(3):
+            start = day + dt.timedelta(days=rnd.randrange(60))
+            hist_rows.append((f"T{t}", start, start + dt.timedelta(days=rnd.randrange(40)), f"H{t}{v}"))
+    fact_rows = [(f"W{rnd.randrange(7)}", day + dt.timedelta(days=rnd.randrange(90)), i) for i in range(150)]
+    bridge = spark.createDataFrame(bridge_rows, "well string, tank string")
+    hist = spark.createDataFrame(hist_rows, "tank string, eff_dt_from date, eff_dt_to date, hauler string")
+    facts = spark.createDataFrame(fact_rows, "well string, d date, id int")
+    got = bridged_asof_join(facts, bridge, hist, F.col("well"), "well", "tank", "tank", F.col("d"),
+                            [F.col("eff_dt_from"), F.col("hauler")], ["hauler"])
+    want = []
+    for well, d, i in fact_rows:
+        tanks = {t for w, t in bridge_rows if w == well}
+        cover = [(s, h) for t, s, e, h in hist_rows if t in tanks and s <= d <= e]
+        want.append((well, d, i, max(cover)[1] if cover else None))
+    assert _rows(got, ["well", "d", "id", "hauler"]) == sorted(want, key=repr)
