@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellbooks.functions import (
     audit_stamp, clean_text, concat_skip_nulls, concat_strict, date_from_parts, format_well_number,
     mcfe_volume, pad_identifier, percent_to_fraction, period_label, shorten_lease_number, split_key,
-    trimmed_length,
+    trimmed_length, us_date,
 )
 
 
@@ -39,6 +39,8 @@ def test_identifier_formats(spark):
 def test_numbers_and_dates(spark):
     assert _column(spark, [1.5, None], "v double", mcfe_volume("v")) == [9.0, None]
     assert _column(spark, [0.125, 12.5, 1.0], "v double", percent_to_fraction("v")) == [0.125, 0.125, 1.0]
+    assert _column(spark, ["6/15/2024", " 06/15/2024 ", "2/30/2024", "", None], "v string",
+                   us_date("v")) == [dt.date(2024, 6, 15), dt.date(2024, 6, 15), None, None, None]
     assert _column(spark, [dt.date(2024, 6, 1), dt.date(2024, 12, 31)], "v date",
                    period_label("v")) == ["62024", "122024"]
     df = spark.createDataFrame([(29, 2, 2024), (30, 2, 2024), (None, 1, 2020)], "d int, m int, y int")

@@ -5,7 +5,7 @@ from wellbooks.functions.columns import (
     concat_skip_nulls, concat_strict, date_from_parts, days_in_month, first_of_month, format_well_number,
     instant, is_digits, is_open, mcfe_volume, month_boundaries, norm, numeric_prefix, pad_identifier,
     percent_to_fraction, period_label, safe_ratio, shorten_lease_number, split_key, trimmed_length,
-    zero_if_null,
+    us_date, zero_if_null,
 )
 
 __all__ = [
@@ -14,5 +14,5 @@ __all__ = [
     "first_of_month", "format_well_number", "instant", "is_digits", "is_open", "mcfe_volume",
     "month_boundaries", "norm", "numeric_prefix", "pad_identifier", "percent_to_fraction",
     "period_label", "safe_ratio", "shorten_lease_number", "split_key", "trimmed_length",
-    "zero_if_null",
+    "us_date", "zero_if_null",
 ]

@@ -195,3 +195,9 @@ def date_from_parts(day: str | Column, month: str | Column, year: str | Column)
     """A date from day, month and year numbers; NULL when they name no valid date."""
     text = F.format_string("%04d-%02d-%02d", col(year).cast("int"), col(month).cast("int"), col(day).cast("int"))
     return F.try_to_date(text, "yyyy-MM-dd")
+
+
+def us_date(c: str | Column) -> Column:
+    """A date written month first, such as ``6/15/2024`` or ``06/15/2024``; NULL when
+    the text is empty or no valid date."""
+    return F.try_to_date(F.trim(col(c)), "M/d/yyyy")
