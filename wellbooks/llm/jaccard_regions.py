@@ -137,13 +137,15 @@ class _Join:
 
     def regions(self) -> DataFrame:
         """region, key, n, place and weight for every first shingle that two sets or more have."""
-        sets = self.nodes.filter("n > 0").groupBy("key").agg(F.min("row_id").alias("row_id"))
-        one = self.nodes.join(sets, ["key", "row_id"]).dropDuplicates(["key"])
-        rows = self.store(one.select("key", "row_id", "n", "first")).select(
-            "key", "row_id", "n", F.posexplode("first").alias("place", "region"))
+        one = self.nodes.filter("n > 0").groupBy("key").agg(F.min(F.struct("row_id", "n", "first")).alias("one"))
+        rows = self.store(one.select("key", "one.*")).select("key", "row_id", "n", F.posexplode("first").alias("place", "region"))
         shared = rows.groupBy("region").agg(F.count("*").alias("size")).filter("size > 1")
         near = self.store(sift(rows, F.col("region"), sieve(F.col("region"), shared)))
-        held = near.join(near.groupBy("region").agg(F.count("*").alias("size")).filter("size > 1"), "region")
+        # Most regions hold two sets that share a phrase; sizes tell that they are no link.
+        most = F.min(F.col("n") - F.col("place"))
+        sizes = near.groupBy("region").agg(F.count("*").alias("size"), most.alias("most"), F.sum("n").alias("total")).filter(
+            (F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("most") >= self.percent * (F.col("total") - F.col("most"))))
+        held = near.join(sizes.select("region", "size"), "region")
         weight = held.groupBy("key").agg((F.sum("size") / F.first("n")).alias("weight"))
         return self.store(held.drop("size").join(weight, "key"))
 
