@@ -23,7 +23,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
@@ -138,6 +138,7 @@ class BytePairs:
         for piece, rank in ranks.items():
             self.bytes_of[rank] = piece
         self.known: dict[str, bytes] = {}
+        self.sizes = np.array([*map(len, self.bytes_of)])
         self.none = len(self.bytes_of)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
         split = {ranks[a] * self.none + ranks[b]: rank for piece, rank in ranks.items() for i in range(1, len(piece))
@@ -235,7 +236,7 @@ class BytePairs:
 
     def offsets(self, ids: bytes) -> np.ndarray:
         """Byte offset in the text at which each id starts."""
-        sizes = np.fromiter(map(len, self.bytes_of), np.int64, len(self.bytes_of))[np.frombuffer(ids, "<u4")]
+        sizes = self.sizes[np.frombuffer(ids, "<u4")]
         return np.cumsum(sizes) - sizes
 
 
@@ -257,22 +258,21 @@ def _blocks(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
         yield block
 
 
-def _map_ids(docs: DataFrame, rank_file: str, row, schema: str) -> DataFrame:
-    """``row(coder, ids)`` gives the values of one document beside its id."""
-    spark, name = docs.sparkSession, os.path.basename(rank_file)
-    share_library(spark)
-    spark.sparkContext.addFile(rank_file)
+def _send_ranks(docs: DataFrame, rank_file: str) -> str:
+    """Send the rank file to every executor and return its name there."""
+    share_library(docs.sparkSession)
+    docs.sparkSession.sparkContext.addFile(rank_file)
+    return os.path.basename(rank_file)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = _coder(name)
-        for batch in batches:
-            texts = batch["text"].where(batch["text"].notna(), "").tolist()
-            rows = [row(coder, ids) for block in _blocks(texts) for ids in coder.encode(block)]
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
 
-    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id long, {schema}")
+def _encoded(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[pa.Array, BytePairs, list[bytes]]]:
+    """Document ids, coder and token ids of each block of texts."""
+    coder = _coder(name)
+    for batch in batches:
+        at, texts = 0, [t or "" for t in batch.column("text").to_pylist()]
+        for block in _blocks(texts):
+            yield batch.column("doc_id").slice(at, len(block)), coder, list(coder.encode(block))
+            at += len(block)
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -281,15 +281,32 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     Null text counts as empty and gives no ids. Other columns are ignored. ``rank_file`` is
     a path on the driver; the file is sent to every executor.
     """
-    return _map_ids(docs, rank_file, lambda coder, ids: (np.frombuffer(ids, "<u4").astype("i4"), coder.offsets(ids)),
-                    "ids array<int>, offsets array<long>")
+    name = _send_ranks(docs, rank_file)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, coder, found in _encoded(batches, name):
+            bounds = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype("i4")
+            starts = np.concatenate([np.zeros(0, "i4"), *map(coder.offsets, found)]).astype("i4")
+            ids = np.frombuffer(b"".join(found), "<i4")
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(bounds, ids), pa.ListArray.from_arrays(bounds, starts)],
+                                             ["doc_id", "ids", "offsets"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, offsets array<int>")
 
 
 def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     """doc_id, number of ids, digest of the ids, and digest of the bytes they decode to."""
-    return _map_ids(docs, rank_file, lambda coder, ids: (len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                                                         hashlib.sha256(coder.decode(ids)).hexdigest()),
-                    "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    name = _send_ranks(docs, rank_file)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, coder, found in _encoded(batches, name):
+            yield pa.RecordBatch.from_arrays([
+                doc_ids, pa.array([len(ids) // 4 for ids in found], pa.int64()), pa.array([hashlib.sha256(ids).hexdigest() for ids in found]),
+                pa.array([hashlib.sha256(coder.decode(ids)).hexdigest() for ids in found])],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def run_byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
