@@ -18,9 +18,9 @@ JUNE = dt.date(2024, 6, 15)
 def _xrefs(spark):
     return (spark.createDataFrame([("SEVX", "PR"), ("DED", "10"), ("FED", "FE")], "legacy_adj string, new_adj string"),
             spark.createDataFrame([("P1", "1", "S1"), ("P2", "2", "S2")],
-                                  "legacy_pay_code string, par_pay_cd string, par_susp_rsn string"),
-            spark.createDataFrame([("O", "100"), ("NGL", "400")], "legacy_product string, par_prod string"),
-            spark.createDataFrame([("RI", "RI")], "legacy_int_type string, par_int_type string"))
+                                  "legacy_pay_code string, new_pay_cd string, new_susp_rsn string"),
+            spark.createDataFrame([("O", "100"), ("NGL", "400")], "legacy_product string, new_prod string"),
+            spark.createDataFrame([("RI", "RI")], "legacy_int_type string, new_int_type string"))
 
 
 def test_owner_rollup_buckets_and_filters(spark):
@@ -38,7 +38,7 @@ def test_owner_rollup_buckets_and_filters(spark):
     assert sorted(out) == [1, 2]
     one = out[1]
     assert (one.pr_tax, one.adj, one.vol_tax, one.tot_tax_grs_amt) == (5, 2, 1, 6)
-    assert one.ownr_net == 100 - 11 and one.ba_no == "A1" and one.well_id == "W1" and one.par_pay_cd == "1"
+    assert one.ownr_net == 100 - 11 and one.ba_no == "A1" and one.well_id == "W1" and one.new_pay_cd == "1"
     assert out[2].quantity == 2 and out[2].ownr_net == 50
 
 

@@ -65,3 +65,30 @@ def test_interest_factors_fall_back(spark, sf_small):
     out = gas.run_well_interest_factors(spark, sf_small)
     assert out.count() == gas.run_well_gas_factors(spark, sf_small).count()
     assert out.filter(F.col("interest_source").isNull()).count() == 0
+
+
+def test_payout_month_waits_for_the_first_cash_flow(spark, sf_tiny):
+    """Dates whose cash flow is unknown do not count as recovered (made-up rows)."""
+    import datetime as dt
+    schema = spark.read.parquet(f"{sf_tiny}/payout_ledger.parquet").schema
+    def row(month, opening, sales):
+        values = {"payout_id": 1, "prop_no": "P", "prdn_dt": dt.date(2024, month, 1), "prop_beg_bal_val": opening, "calc_sales_val": sales}
+        return tuple(values.get(f.name) for f in schema)
+    from decimal import Decimal as D
+    out = payout.payout_status_summary(spark.createDataFrame([row(1, None, None), row(2, None, None)], schema)).first()
+    assert out.payout_month is None and not out.paid_out
+
+
+def test_percent_of_proceeds_from_any_ngl_row(spark, sf_tiny):
+    """The best percentage lies on a fee row; volumes come from the production-tax row (made-up rows)."""
+    import datetime as dt
+    from decimal import Decimal as D
+    schema = spark.read.parquet(f"{sf_tiny}/gas_volume.parquet").schema
+    def row(tax, pop):
+        values = {"prop_no": "W1J", "prdn_dt": dt.date(2024, 1, 1), "maj_prod_cd": "400", "sev_tax_type_cd": tax, "act_bbl_vol": D("5.00"), "pop_dec": pop}
+        return tuple(values.get(f.name) for f in schema)
+    master = spark.read.parquet(f"{sf_tiny}/property_master.parquet").limit(1).withColumns(
+        {"prop_no": F.lit("W1J"), "prop_oper_fl": F.lit("Y")})
+    volumes = spark.createDataFrame([row("PR", D("0.5")), row("FE", D("0.9"))], schema)
+    out = gas.well_gas_factors(volumes, master, dt.date(2024, 1, 1)).first()
+    assert out.bbl == D("5.00") and out["pop"] == D("0.9")

@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("runner,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_small, runner, sql):
-    assert_same_rows(runner(spark, sf_small), sf_small, sql) > 0
+    assert assert_same_rows(runner(spark, sf_small), sf_small, sql) > 0
 
 
 def test_rebook_comment_rules(spark):

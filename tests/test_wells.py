@@ -123,3 +123,26 @@ def test_history_keeps_wells_apart_when_sequence_numbers_repeat(spark):
     assert len(hist) == 4
     assert hist[("LEASE", "P1")].lease_no == "000011" and hist[("LEASE", "P2")].lease_no == "000022"
     assert hist[("STATUS", "P1")].well_status == "PRODUCING" and hist[("STATUS", "P2")].well_status == "SHUT IN"
+
+
+def test_refused_message_changes_no_table(spark, sf_tiny, tmp_path):
+    """Two made-up wells claim one property; the second is refused and leaves no trace."""
+    from pyspark.sql import functions as F
+
+    from wellbooks.plans import wells
+    model = spark.read.parquet(f"{sf_tiny}/well_change.parquet").limit(1)
+    def message(seq, uwi, basin, former):
+        return model.withColumns({"msg_seq": F.lit(seq).cast("long"), "uwi": F.lit(uwi), "property_number": F.lit("X1J"), "acq_flag": F.lit("Y"),
+                                  "basin": F.lit(basin), "well_name_fka": F.lit(former), "battery": F.lit(basin + " BATTERY")})
+    first, second = message(1, "A", "DELAWARE", "OLD NAME"), message(2, "B", "WRONG", "WRONG NAME")
+    master = spark.read.parquet(f"{sf_tiny}/property_master.parquet")
+    results = {}
+    for name, rows in (("alone", first), ("both", first.unionByName(second))):
+        folder = str(tmp_path / name)
+        rows.write.parquet(f"{folder}/well_change.parquet")
+        master.write.parquet(f"{folder}/property_master.parquet")
+        wells.run_well_writeback(spark, folder, out_dir=f"{folder}/out").collect()
+        results[name] = {t: sorted(map(str, spark.read.parquet(f"{folder}/out/{t}").collect()))
+                         for t in ("property_master", "well_attributes", "well_comments", "well_hierarchy", "well_history")}
+        refused = spark.read.parquet(f"{folder}/out/refused_messages").count()
+    assert refused == 1 and results["alone"] == results["both"]

@@ -154,4 +154,5 @@ def eav_upsert(attrs: DataFrame, changes: DataFrame, entity: str, rules: Mapping
              .when(rule == KEEP_ON_NULL, F.coalesce(new, old))
              .when(rule == INSERT_ONLY, F.coalesce(old, new))
              .otherwise(old))
-    return j.select(entity, attr_col, value.alias(value_col)).filter(F.col(value_col).isNotNull())
+    # A change that leaves no value writes no row; rows stored without one that no change names stay.
+    return j.filter(~hit | value.isNotNull()).select(entity, attr_col, value.alias(value_col))

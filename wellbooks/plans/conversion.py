@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbooks.functions import instant, split_key
+from wellbooks.plans import defaults
 
 # Lease components that are production taxes and volume taxes; all others are deductions.
 PRODUCTION_TAX_COMPONENTS = ("SEV", "SEV1")
@@ -141,9 +142,9 @@ def owner_suspense_rollup(owner_sales: DataFrame, owner_components: DataFrame, a
              .join(comps, "sale_id", "left"))
     zero = F.lit(0)
     return sales.select(
-        "sale_id", split_key("owner_key", 2).alias("ba_no"), "interest", "par_pay_cd", "par_susp_rsn",
-        split_key("well_key", 2).alias("well_id"), "par_prod", "product",
-        _barrels(F.col("quantity"), F.col("product")).alias("quantity"), "par_int_type", "gross",
+        "sale_id", split_key("owner_key", 2).alias("ba_no"), "interest", "new_pay_cd", "new_susp_rsn",
+        split_key("well_key", 2).alias("well_id"), "new_prod", "product",
+        _barrels(F.col("quantity"), F.col("product")).alias("quantity"), "new_int_type", "gross",
         F.coalesce("tot_tax_grs_amt", zero).alias("tot_tax_grs_amt"),
         F.coalesce("tot_adj_grs_amt", zero).alias("tot_adj_grs_amt"),
         F.coalesce("pr_tax", zero).alias("pr_tax"), F.coalesce("vol_tax", zero).alias("vol_tax"),
@@ -169,11 +170,11 @@ def owner_journal_lines(owners: DataFrame, leases: DataFrame, ba_xref: DataFrame
                              "lse_adj_amt"), F.col("gross_sales_ref") == F.col("lease_sale_ref"), "left")
          .join(prop_xref, F.col("well_id") == prop_xref["legacy_prop_no"], "left")
          .join(tier, F.col("legacy_prop_no") == F.col("_tier_prop"), "left"))
-    batch_one = F.col("par_pay_cd") == BATCH_ONE_PAY_CODE
-    prod = F.col("par_prod")
+    batch_one = F.col("new_pay_cd") == BATCH_ONE_PAY_CODE
+    prod = F.col("new_prod")
     gas, oil = F.col("product") == GAS_PRODUCT, F.col("product") == OIL_PRODUCT
     cols = {
-        "bch_no": F.when(batch_one, 1).otherwise(2), "oper_bus_seg_cd": F.lit("PAR"), "orig_bus_unit_cd": F.lit("001"),
+        "bch_no": F.when(batch_one, 1).otherwise(2), "oper_bus_seg_cd": F.lit(defaults.CONVERSION_SEGMENT), "orig_bus_unit_cd": F.lit("001"),
         "acct_no": F.when(batch_one, BATCH_ONE_ACCOUNT).otherwise(BATCH_TWO_ACCOUNT),
         "trans_amt": -F.col("ownr_net"), "trans_qty": -F.col("quantity"),
         "trans_val_amt": F.coalesce(-F.col("gross"), F.lit(0)),
@@ -182,12 +183,12 @@ def owner_journal_lines(owners: DataFrame, leases: DataFrame, ba_xref: DataFrame
         "prod_cd": F.coalesce(prod, F.lit("100")), "disp_cd": F.lit("03"), "vol_class_cd": F.lit("A"),
         "btu_fact": F.when(gas, 1), "btu_basis_cd": F.when(gas, "W"), "std_pres": F.when(gas, "14.65"),
         "std_grv": F.when(oil, "40"), "ownr_ba_no": F.col("new_ba_no"), "ownr_ba_sub": F.col("new_ba_sub"),
-        "ownr_int_type_cd": F.col("par_int_type"), "ownr_int_type_seq_no": F.lit("1"),
+        "ownr_int_type_cd": F.col("new_int_type"), "ownr_int_type_seq_no": F.lit("1"),
         "ownr_int_dec": F.col("interest"),
-        "uom_cd": F.when(prod.isin(*BARREL_PRODUCTS), "BBL").otherwise("MCF"), "susp_rsn_cd": F.col("par_susp_rsn"),
+        "uom_cd": F.when(prod.isin(*BARREL_PRODUCTS), "BBL").otherwise("MCF"), "susp_rsn_cd": F.col("new_susp_rsn"),
         "prop_no": F.col("new_prop_no"), "do_type_cd": F.lit("REV"), "do_maj_prod_cd": F.lit("ALL"),
         "tier": F.when(F.col("_t50").isNull(), 1).otherwise(50), "well_no": F.col("new_prop_no"),
-        "compl_no": F.lit("1"), "pay_cd": F.col("par_pay_cd"), "prdn_dt": F.trunc("sale_date", "month"),
+        "compl_no": F.lit("1"), "pay_cd": F.col("new_pay_cd"), "prdn_dt": F.trunc("sale_date", "month"),
         "st_cd": F.lit("42"), "ctry_cd": F.lit("US"), "ownr_bal_dec": F.col("interest"),
         "download_gl_intfc_fl": F.lit("Y"), "tot_sev_tax_net_amt": F.col("tot_tax_grs_amt"),
         "tot_sev_tax_lse_grs_amt": F.coalesce(F.col("lse_pr_tax_amt") + F.col("lse_vol_tax_amt"), F.lit(0)),

@@ -22,9 +22,11 @@ from wellbooks.sources import table_scan
 
 def month_gas(gas_volume: DataFrame, month: dt.date) -> DataFrame:
     """Gas and NGL rows of the production-tax type for ``month``."""
-    return gas_volume.filter((F.col("prdn_dt") == F.lit(month))
-                             & norm("maj_prod_cd").isin("200", "400")
-                             & (norm("sev_tax_type_cd") == "PR"))
+    return gas_volume.filter((F.col("prdn_dt") == F.lit(month)) & norm("maj_prod_cd").isin("200", "400") & production_tax())
+
+
+def production_tax() -> Column:
+    return F.coalesce(norm("sev_tax_type_cd") == "PR", F.lit(False))
 
 
 def factor_columns(inlet: str = "inlet", mcf: str = "mcf", bbl: str = "bbl") -> list[Column]:
@@ -90,13 +92,18 @@ SELECT *, {_FACTORS_SQL} FROM s
 
 
 def well_gas_factors(gas_volume: DataFrame, property_master: DataFrame, month: dt.date) -> DataFrame:
-    """Volumes, shrink, yield and percent of proceeds per operated well for ``month``."""
-    rows = month_gas(gas_volume, month)
+    """Volumes, shrink, yield and percent of proceeds per operated well for ``month``.
+
+    Volumes come from the rows of the production tax, which carry each volume once; the
+    percent of proceeds is the highest on any NGL row of the month."""
+    rows = gas_volume.filter((F.col("prdn_dt") == F.lit(month)) & norm("maj_prod_cd").isin("200", "400"))
     operated = property_attributes(property_master).filter(F.col("oper_fl") == "Y").select("prop_key")
     kept = rows.withColumn("prop_no", norm("prop_no")).join(
         operated, F.col("prop_no") == operated["prop_key"], "left_semi")
     pop = F.max(F.when(norm("maj_prod_cd") == "400", F.col("pop_dec"))).alias("pop")
-    return (kept.groupBy("prop_no").agg(*_sums(False), pop)
+    volumes = ["plnt_inlet_mkt_shr_vol", "act_mcf_vol", "act_bbl_vol"]
+    kept = kept.withColumns({v: F.when(production_tax(), F.col(v)) for v in volumes})
+    return (kept.groupBy("prop_no").agg(*_sums(False), pop, F.max(production_tax()).alias("_taxed")).filter("_taxed")
             .select("prop_no", "inlet", "mcf", "bbl", *factor_columns(), "pop"))
 
 
@@ -107,15 +114,17 @@ def run_well_gas_factors(spark: SparkSession, data_dir: str,
 
 
 WELL_GAS_FACTORS_SQL = f"""
-WITH s AS (SELECT upper(trim(prop_no)) AS prop_no,
+WITH n AS (SELECT upper(trim(prop_no)) AS k, MAX(pop_dec) AS pop FROM gas_volume
+           WHERE upper(trim(maj_prod_cd)) = '400' AND prdn_dt = DATE '{defaults.PRODUCTION_MONTH}' GROUP BY 1),
+s AS (SELECT upper(trim(g.prop_no)) AS prop_no,
                   CAST(SUM(coalesce(plnt_inlet_mkt_shr_vol, 0)) AS DECIMAL(23,2)) AS inlet,
                   CAST(SUM(coalesce(act_mcf_vol, 0)) AS DECIMAL(23,2)) AS mcf,
                   CAST(SUM(coalesce(act_bbl_vol, 0)) AS DECIMAL(23,2)) AS bbl,
-                  MAX(CASE WHEN upper(trim(maj_prod_cd)) = '400' THEN pop_dec END) AS pop
-           FROM ({_MONTH_GAS_SQL}) g
-           WHERE upper(trim(prop_no)) IN (SELECT upper(trim(prop_no)) FROM property_master
+                  MAX(n.pop) AS pop
+           FROM ({_MONTH_GAS_SQL}) g LEFT JOIN n ON upper(trim(g.prop_no)) = n.k
+           WHERE upper(trim(g.prop_no)) IN (SELECT upper(trim(prop_no)) FROM property_master
                                           WHERE upper(trim(prop_oper_fl)) = 'Y')
-           GROUP BY 1)
+           GROUP BY upper(trim(g.prop_no)))
 SELECT prop_no, inlet, mcf, bbl, {_FACTORS_SQL}, pop FROM s
 """
 
@@ -131,7 +140,7 @@ def well_interest_factors(gas_volume: DataFrame, property_master: DataFrame, own
     """Interest and gas factors per operated well, with overrides and fallbacks.
 
     * Interest: the manual value when the override list says so (``MANUAL``), else the
-      owners' open revenue interest of the tier-1 ``ALL`` deck (``QDO``); a well with
+      owners' open revenue interest of the tier-1 ``ALL`` deck (``DECK``); a well with
       no such deck gets 0 and ``ESTIMATE``.
     * Shrink and yield: the well's own value unless NULL or zero, else the vertical
       average of its plant for non-horizontal wells, else the plant's average over all
@@ -169,7 +178,7 @@ def well_interest_factors(gas_volume: DataFrame, property_master: DataFrame, own
         return F.when(~missing, F.col(own)).when(~horizontal, F.col(v)).otherwise(F.col(a))
 
     manual = F.coalesce(F.col("use_manual") == "Y", F.lit(False))
-    source = F.when(manual, "MANUAL").when(F.col("deck_nri").isNull(), "ESTIMATE").otherwise("QDO")
+    source = F.when(manual, "MANUAL").when(F.col("deck_nri").isNull(), "ESTIMATE").otherwise("DECK")
     nri = F.when(manual, zero_if_null("nri_manual")).otherwise(zero_if_null("deck_nri"))
     used_avg = (F.col("shrink").isNull() | (F.col("shrink") == 0)
                 | F.col("yield").isNull() | (F.col("yield") == 0))

@@ -68,12 +68,13 @@ FROM w GROUP BY payout_id, prop_no, prdn_dt
 
 def payout_status_summary(payout_ledger: DataFrame) -> DataFrame:
     """Per payout: balance to date, last production date, whether it has paid out and
-    the first production date at which the cumulative cash flow reached zero."""
+    the first production date at which the cumulative cash flow reached zero. Dates before
+    the first known cash flow have no cumulative value."""
     daily = (payout_ledger.withColumn("cash_flow", cash_flow())
              .groupBy("payout_id", "prdn_dt")
              .agg(F.sum("cash_flow").alias("cash_flow")))
     w = Window.partitionBy("payout_id").orderBy("prdn_dt").rowsBetween(Window.unboundedPreceding, 0)
-    cum = daily.withColumn("cum", F.sum(zero_if_null("cash_flow")).over(w))
+    cum = daily.withColumn("cum", F.sum("cash_flow").over(w))
     return (cum.groupBy("payout_id")
             .agg(F.sum("cash_flow").cast("decimal(38,2)").alias("balance"),
                  F.max("prdn_dt").alias("last_prdn_dt"),
@@ -88,7 +89,7 @@ def run_payout_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAYOUT_STATUS_SUMMARY_SQL = f"""
 WITH d AS (SELECT payout_id, prdn_dt, SUM({_CASH_FLOW_SQL}) AS cf FROM payout_ledger GROUP BY payout_id, prdn_dt),
-c AS (SELECT *, SUM(coalesce(cf, 0)) OVER (PARTITION BY payout_id ORDER BY prdn_dt) AS cum FROM d)
+c AS (SELECT *, SUM(cf) OVER (PARTITION BY payout_id ORDER BY prdn_dt) AS cum FROM d)
 SELECT payout_id, CAST(SUM(cf) AS DECIMAL(38,2)) AS balance, MAX(prdn_dt) AS last_prdn_dt,
        SUM(cf) >= 0 AS paid_out, MIN(CASE WHEN cum >= 0 THEN prdn_dt END) AS payout_month
 FROM c GROUP BY payout_id

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.functions import instant, norm
+from wellbooks.operators.joins import not_in_anti_join
 from wellbooks.plans import defaults
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
@@ -119,12 +120,7 @@ def properties_without_revenue(property_master: DataFrame, revenue_line: DataFra
     makes every ``NOT IN`` test unknown, so the result is then empty; this is an
     uncorrelated EXISTS subquery evaluated once, followed by an ordinary anti join.
     """
-    booked = revenue_line.select(F.col("prop_no").alias("booked_prop")).filter(F.col("booked_prop").isNotNull()).distinct()
-    null_seen = revenue_line.filter(F.col("prop_no").isNull()).select("prop_no").exists()
-    return (property_master
-            .filter(~null_seen)
-            .join(booked, property_master["prop_no"] == booked["booked_prop"], "left_anti")
-            .select("prop_no", "prop_nm", "prop_type_cd"))
+    return not_in_anti_join(property_master, revenue_line, "prop_no", "prop_no").select("prop_no", "prop_nm", "prop_type_cd")
 
 
 def run_properties_without_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

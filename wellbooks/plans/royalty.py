@@ -133,8 +133,11 @@ def royalty_report(oil_production: DataFrame, tract: DataFrame, revenue_line: Da
     basis = royalty_price_basis(revenue_line, tract, month, lessor).filter(F.col("kind") == "LEASE")
     j = prod.join(blend, prod["well_no"] == blend["prop_no"], "inner")
     prices = basis.select(F.col("univ_lse_no").alias("b_lease"), F.col("unit_no").alias("b_unit"), "price")
-    j = (j.join(prices, (j["lease_label"] == prices["b_lease"]) & j["unit_no"].eqNullSafe(prices["b_unit"]), "left")
-         .drop("b_lease", "b_unit"))
+    # A line of a unit takes the unit's price; a line without one takes the lease's best.
+    lease = prices.groupBy("b_lease").agg(F.max("price").alias("_best"))
+    j = (j.join(prices, (j["lease_label"] == prices["b_lease"]) & (j["unit_no"] == prices["b_unit"]), "left").drop("b_lease", "b_unit")
+         .join(lease, F.col("lease_label") == lease["b_lease"], "left").drop("b_lease")
+         .withColumn("price", F.when(F.col("unit_no").isNull(), F.col("_best")).otherwise(F.col("price"))).drop("_best"))
     keys = ["lease_label", "unit_no"]
     groups = (j.groupBy(*keys)
               .agg(F.sum("beg_inv").alias("beg_inv"), F.sum("prod").alias("production"),
@@ -150,7 +153,7 @@ def royalty_report(oil_production: DataFrame, tract: DataFrame, revenue_line: Da
               shorten_lease_number("lease_label").alias("lease_no")]
 
     def money(c: Column) -> Column:
-        return c.cast("double").cast(MONEY)
+        return F.coalesce(c.cast("double"), F.lit(0.0)).cast(MONEY)
 
     prop = groups.select(F.lit("PROP").alias("line_type"), *common, "beg_inv", "production", "disposition",
                          "end_inv", "api_gravity",

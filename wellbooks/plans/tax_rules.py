@@ -19,6 +19,8 @@ from wellbooks.functions import OPEN_END, instant, is_open, norm
 # Codes the reopened tax rules carry: taxes paid by the purchaser, reported on form 1.
 ROLLOVER_PAY_CODE = "Y"
 ROLLOVER_REPORT_CODE = "1"
+ROLLED_PRODUCTS = ("200", "400")
+ROLLED_TAXES = ("PR", "FE")
 # Only revenue rules roll over.
 REVENUE_RULE = "REV"
 ACCOUNTING_RULE_COLUMNS = ["prop_no", "maj_prod_cd", "do_type_cd", "pay_cd", "rpt_cd", "eff_dt_from", "eff_dt_to"]
@@ -50,11 +52,13 @@ def tax_rule_rollover(accounting_rules: DataFrame, tax_rules: DataFrame, scope:
     """(accounting rules, tax rules) after the rollover.
 
     Open revenue accounting rules of scoped properties and products reopen unchanged
-    from ``start``; open tax rules reopen with ``pay_cd`` and ``rpt_cd``. Rules that
+    from ``start``; open production and fee tax rules reopen with ``pay_cd`` and
+    ``rpt_cd``. A property in scope has both its gas and its NGL rules rolled. Rules that
     already begin on or after ``start`` are left alone, so a rerun adds nothing.
     """
+    scope = scope.select("prop_no", F.explode(F.array(*map(F.lit, ROLLED_PRODUCTS))).alias("maj_prod_cd"))
     rules = _roll(accounting_rules, scope, norm("do_type_cd") == REVENUE_RULE, start, {})
-    taxes = _roll(tax_rules, scope, F.lit(True), start,
+    taxes = _roll(tax_rules, scope, norm("sev_tax_type_cd").isin(*ROLLED_TAXES), start,
                   {"pay_cd": F.lit(pay_cd), "rpt_cd": F.lit(rpt_cd)})
     return rules, taxes
 

@@ -66,6 +66,13 @@ def acting_messages(well_change: DataFrame) -> DataFrame:
             .withColumn("prop_no", norm("property_number")))
 
 
+def one_per_message(messages: DataFrame) -> DataFrame:
+    """One row per message number: the latest received, then the greatest row by the other
+    columns in table order, NULL lowest."""
+    rest = [c for c in messages.columns if c not in ("msg_seq", "received_ts")]
+    return messages.groupBy("msg_seq").agg(F.max(F.struct("received_ts", *rest)).alias("_m")).select("msg_seq", "_m.*")
+
+
 def master_keys(property_master: DataFrame) -> DataFrame:
     return property_master.select(norm("prop_no").alias("prop_no")).filter(F.col("prop_no").isNotNull()).distinct()
 
@@ -80,8 +87,12 @@ def default_basin(well_change: DataFrame, property_master: DataFrame) -> Column:
 # ---------------------------------------------------------------- resolving
 
 def well_change_resolve(well_change: DataFrame, property_master: DataFrame) -> DataFrame:
-    """One normalised row per acting message, marked new when its property is unknown."""
-    msgs = acting_messages(well_change)
+    """One normalised row per acting message number, marked new when its property is unknown."""
+    return resolve_messages(one_per_message(acting_messages(well_change)), well_change, property_master)
+
+
+def resolve_messages(msgs: DataFrame, well_change: DataFrame, property_master: DataFrame) -> DataFrame:
+    """Normalise every row of ``msgs``; the default basin comes from all messages and the master."""
     known = master_keys(property_master).withColumn("_known", F.lit(True))
     status = norm("well_status")
     cls = norm("well_class_name")
@@ -108,9 +119,14 @@ def run_well_change_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _ACTING_SQL = "(SELECT DISTINCT * FROM well_change WHERE upper(trim(acq_flag)) = 'Y')"
+_MESSAGE_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "received_ts", "uwi", "property_number", "well_government_id", "well_name", "well_name_fka", "basin", "battery", "pad_name",
+    "state_shl", "county_shl", "divestiture", "esi_id", "foreman_name", "pumper_name", "well_orientation", "well_class_name",
+    "well_status", "well_status_effective_date", "drilling_permit_number", "rrc_lease_id", "regulatory_lease_name", "acq_flag"))
+_ONE_PER_MESSAGE_SQL = f"QUALIFY row_number() OVER (PARTITION BY msg_seq ORDER BY {_MESSAGE_ORDER_SQL}) = 1"
 _CLASS_SQL = "', '".join(KNOWN_STATUSES)
 WELL_CHANGE_RESOLVE_SQL = f"""
-WITH m AS (SELECT *, upper(trim(property_number)) AS pno FROM {_ACTING_SQL}),
+WITH m AS (SELECT *, upper(trim(property_number)) AS pno FROM {_ACTING_SQL} {_ONE_PER_MESSAGE_SQL}),
 k AS (SELECT DISTINCT upper(trim(prop_no)) AS pno FROM property_master),
 b AS (SELECT min(basin) AS basin FROM (SELECT basin FROM well_change UNION ALL SELECT basin FROM property_master))
 SELECT m.msg_seq, m.uwi, m.pno AS prop_no, k.pno IS NULL AS is_new, coalesce(m.basin, b.basin) AS basin,
@@ -136,10 +152,8 @@ def identifier_columns() -> list[Column]:
 
 
 def well_identifier_normalize(well_change: DataFrame) -> DataFrame:
-    """Normalised identifiers per distinct message number and identifier values."""
-    return (well_change.select("msg_seq", "well_government_id", "rrc_lease_id", "drilling_permit_number")
-            .distinct()
-            .select("msg_seq", *identifier_columns()))
+    """Normalised identifiers per message number."""
+    return one_per_message(well_change).select("msg_seq", *identifier_columns())
 
 
 def run_well_identifier_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +167,7 @@ def _pad_sql(c: str) -> str:
 
 
 WELL_IDENTIFIER_NORMALIZE_SQL = f"""
-WITH d AS (SELECT DISTINCT msg_seq, well_government_id, rrc_lease_id, drilling_permit_number FROM well_change),
+WITH d AS (SELECT * FROM well_change {_ONE_PER_MESSAGE_SQL}),
 x AS (SELECT *, replace(replace(replace(replace(well_government_id, ' ', ''), chr(9), ''), chr(10), ''), chr(13), '') AS g,
              {_pad_sql('rrc_lease_id')} AS lease FROM d)
 SELECT msg_seq,
@@ -590,7 +604,7 @@ def lease_versions(resolved: DataFrame, identifiers: DataFrame) -> DataFrame:
 
 def well_history_sync(well_change: DataFrame, property_master: DataFrame) -> DataFrame:
     """Status-and-class and tax-lease version histories of every messaged property."""
-    resolved = well_change_resolve(well_change, property_master)
+    resolved = resolve_messages(acting_messages(well_change), well_change, property_master)
     events = well_status_changes(well_change)
     identifiers = acting_messages(well_change).select("msg_seq", "uwi", *identifier_columns())
     return status_versions(resolved, events).unionByName(lease_versions(resolved, identifiers))
@@ -636,22 +650,26 @@ def run_well_writeback(spark: SparkSession, data_dir: str, clock: dt.datetime =
     # de-duplicating the whole message table each. Its rows are their own acting set.
     changes = overwrite_table(acting_messages(raw).select(*raw.columns), f"{out}/acting_messages")
     new_master, refused = well_master_upsert(changes, master, clock)
-    ids, _ = assign_cost_center_ids(new_wells_from_changes(changes, master), master)
+    # A refused message changes no table at all.
+    refused = overwrite_table(refused, f"{out}/refused_messages")
+    accepted = overwrite_table(changes.join(refused.select("msg_seq", "uwi").distinct(), ["msg_seq", "uwi"], "left_anti")
+                               .select(*raw.columns), f"{out}/accepted_messages")
+    ids, _ = assign_cost_center_ids(new_wells_from_changes(accepted, master), master)
     new_master = (new_master.join(ids.withColumnRenamed("id_cost_cntr", "_id"), "prop_no", "left")
                   .withColumn("id_cost_cntr", F.coalesce("id_cost_cntr", "_id")).drop("_id"))
     tables = {
         # The default basin is taken over all messages, acting or not.
         "resolved_messages": well_change_resolve(raw, master),
         "property_master": new_master,
-        "well_attributes": well_attribute_upsert(changes),
-        "well_comments": former_name_comments(changes),
-        "well_hierarchy": well_hierarchy_sync(changes, master, ids),
-        "well_history": well_history_sync(changes, master),
-        "refused_messages": refused,
+        "well_attributes": well_attribute_upsert(accepted),
+        "well_comments": former_name_comments(accepted),
+        "well_hierarchy": well_hierarchy_sync(accepted, master, ids),
+        "well_history": well_history_sync(accepted, master),
         "outcome_log": writeback_outcomes(changes, refused, ids, clock),
     }
-    written = [overwrite_table(df, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-               .select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
+    stored = {name: overwrite_table(df, f"{out}/{name}") for name, df in tables.items()} | {"refused_messages": refused}
+    written = [df.agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("table_name"), "rows") for name, df in stored.items()]
     result = written[0]
     for df in written[1:]:
         result = result.unionByName(df)
