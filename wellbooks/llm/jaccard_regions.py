@@ -9,6 +9,9 @@ joined on their own.
   holds s, and its first shingles in an agreed order are the pivots that a partner within
   the radius must share one of. Shingles that recur come last in that order, so regions
   stay small unless their documents are alike.
+* Close copies meet before that: sets with the same smallest shingle under one of a few
+  orders are compared with the most typical set among them. Regions whose sets these links
+  already connect need no look at all, however many copies they hold.
 * In each region the document whose shingles most others hold is the next pivot. All others
   are compared with it. Documents within the radius are linked; two of them need no further
   look, being in one component already.
@@ -41,6 +44,8 @@ from wellbooks.sources import table_scan
 # Regions with more left-over documents than this take another pivot.
 LEAF = 64
 ORDER_BITS = 24
+# Factors that put shingles in another order each, to let close copies meet.
+ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def _set_key(found: np.ndarray) -> int:
@@ -85,8 +90,14 @@ def _first_shingles(found: np.ndarray, last: np.ndarray, percent: int) -> np.nda
     return np.concatenate([found[~common], found[common]])[:n - -(-percent * n // 100) + 1]
 
 
+def _typical(found: np.ndarray, last: np.ndarray) -> float:
+    """The share of shingles that recur in other sets."""
+    return float(last[(found >> np.uint64(64 - ORDER_BITS)).astype(np.int64)].mean())
+
+
 def shingle_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """row_id, doc_id, set key, set size n and first shingles of every row."""
+    """row_id, doc_id, set key, set size n, first shingles, smallest shingle in each of
+    ``ORDERS`` and share of recurring shingles of every row."""
     last = docs.sparkSession.sparkContext.broadcast(np.packbits(_recurring(docs, width)))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,10 +106,12 @@ def shingle_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             sets = [shingles(t, width) for t in _texts(batch)]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "row_id": batch["row_id"], "key": [_set_key(s) for s in sets], "n": [s.size for s in sets],
-                "first": [_first_shingles(s, order, percent).view(np.int64) if s.size else [] for s in sets]})
+                "first": [_first_shingles(s, order, percent).view(np.int64) if s.size else [] for s in sets],
+                "least": [np.unique([(s * f).min() for f in ORDERS]).view(np.int64) if s.size else [] for s in sets],
+                "typical": [_typical(s, order) if s.size else 0.0 for s in sets]})
 
     return docs.select("doc_id", _row_id().alias("row_id"), "text").mapInPandas(
-        find, "doc_id long, row_id long, key long, n long, first array<long>")
+        find, "doc_id long, row_id long, key long, n long, first array<long>, least array<long>, typical double")
 
 
 def _row_id() -> Column:
@@ -129,21 +142,38 @@ class _Join:
         self.docs, self.width, self.percent = docs, width, percent
         self.spark, self.folder, self.count = docs.sparkSession, fresh_run_dir(docs.sparkSession, "jaccard_regions"), 0
         self.nodes = self.store(shingle_nodes(docs, width, percent))
+        one = F.min(F.struct("row_id", "n", "first", "least", "typical")).alias("one")
+        self.sets = self.store(self.nodes.filter("n > 0").groupBy("key").agg(one).select("key", "one.*"))
 
     def store(self, df: DataFrame) -> DataFrame:
         self.count += 1
         df.write.parquet(f"{self.folder}/{self.count}")
         return self.spark.read.parquet(f"{self.folder}/{self.count}")
 
-    def regions(self) -> DataFrame:
-        """region, key, n, place and weight for every first shingle that two sets or more have."""
-        one = self.nodes.filter("n > 0").groupBy("key").agg(F.min(F.struct("row_id", "n", "first")).alias("one"))
-        rows = self.store(one.select("key", "one.*")).select("key", "row_id", "n", F.posexplode("first").alias("place", "region"))
-        shared = rows.groupBy("region").agg(F.count("*").alias("size")).filter("size > 1")
+    def close_copies(self) -> DataFrame:
+        """Pairs (a, b) of a set and the most typical of those that share a smallest shingle with it."""
+        rows = self.sets.select("key", "row_id", "n", "typical", F.explode("least").alias("least"))
+        pivots = rows.groupBy("least").agg(
+            F.max_by(F.struct("key", "row_id", "n"), F.struct("typical", "key")).alias("p"), F.count("*").alias("size"),
+        ).filter("size > 1").select("least", "p.*")
+        pairs = rows.alias("x").join(pivots.alias("y"), "least").filter(
+            (F.col("x.key") != F.col("y.key")) & (100 * F.least("x.n", "y.n") >= self.percent * F.greatest("x.n", "y.n")))
+        return self.measured(pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.row_id").alias("a_row"),
+                                          F.col("y.row_id").alias("b_row")).distinct()).filter("linked").select("a", "b")
+
+    def regions(self, roots: DataFrame) -> DataFrame:
+        """region, key, n, root, place and weight for every first shingle that sets of two
+        components or more have. ``roots`` holds the sets connected so far; others are their own root."""
+        sets = self.store(self.sets.select("key", "row_id", "n", "first").join(roots.toDF("key", "root"), "key", "left"))
+        rows = sets.select("key", "row_id", "n", "root", F.posexplode("first").alias("place", "region"))
+        shared = rows.groupBy("region").agg(F.count_if(F.col("root").isNull()).alias("single"), F.min("root").alias("low"),
+                                            F.max("root").alias("high")).filter("single > 1 or single = 1 and low is not null or low < high")
+        rows = rows.withColumn("root", F.coalesce("root", "key"))
         near = self.store(sift(rows, F.col("region"), sieve(F.col("region"), shared)))
         # Most regions hold two sets that share a phrase; sizes tell that they are no link.
         most = F.min(F.col("n") - F.col("place"))
-        sizes = near.groupBy("region").agg(F.count("*").alias("size"), most.alias("most"), F.sum("n").alias("total")).filter(
+        sizes = near.groupBy("region").agg(F.count("*").alias("size"), most.alias("most"), F.sum("n").alias("total"),
+                                           F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").filter(
             (F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("most") >= self.percent * (F.col("total") - F.col("most"))))
         held = near.join(sizes.select("region", "size"), "region")
         weight = held.groupBy("key").agg((F.sum("size") / F.first("n")).alias("weight"))
@@ -165,39 +195,40 @@ class _Join:
         radius = 1 - self.percent / 100 + 1e-9
         apart = F.abs(F.col("x.distance") - F.col("y.distance")) > radius
         return (x.alias("x").join(y.alias("y"), "region")
-                .filter((F.col("x.key") < F.col("y.key") if within else F.col("x.key") != F.col("y.key"))
+                .filter((F.col("x.key") < F.col("y.key") if within else F.col("x.key") != F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
                         & _may_link("x", "y", self.percent) & ~F.coalesce(apart, F.lit(False)))
                 .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.row_id").alias("a_row"),
                         F.col("y.row_id").alias("b_row")).distinct())
 
     def links(self) -> DataFrame:
-        """Pairs (a, b) of set keys within the radius, as many as connect every component."""
-        left = self.regions().withColumn("distance", F.lit(None).cast("double"))
-        links, open_pairs = None, []
+        """Pairs (a, b) of set keys that connect every component."""
+        roots = self.store(connected_components(self.close_copies(), f"{self.folder}/copies"))
+        left = self.regions(roots).withColumn("distance", F.lit(None).cast("double"))
+        links, open_pairs = roots.toDF("a", "b"), []
         while True:
-            pivot = F.max_by(F.struct("key", "row_id", "n", "place", "distance"), F.struct("weight", "key"))
+            pivot = F.max_by(F.struct("key", "row_id", "n", "root", "place", "distance"), F.struct("weight", "key"))
             pivots = left.groupBy("region").agg(pivot.alias("p")).select("region", "p.*")
             found = self.measured(self._pairs(left.drop("distance").withColumn("distance", F.lit(None).cast("double")), pivots))
             new = found.filter("linked").select("a", "b")
-            links = new if links is None else links.union(new)
-            around = left.drop("distance").join(pivots.select("region", F.col("key").alias("pivot")), "region").join(
+            links = links.union(new)
+            around = left.drop("distance").join(pivots.select("region", F.col("key").alias("pivot"), F.col("root").alias("pivot_root")), "region").join(
                 found.select(F.col("a").alias("key"), F.col("b").alias("pivot"), "linked", "distance"), ["key", "pivot"], "left")
-            around = self.store(around.filter("key <> pivot"))
-            inside, outside = around.filter("linked"), around.filter("not coalesce(linked, false)")
+            around = self.store(around.filter("key <> pivot").withColumn("linked", F.expr("root = pivot_root or coalesce(linked, false)")))
+            inside, outside = around.filter("linked"), around.filter("not linked")
             open_pairs.append(self._pairs(outside, inside))
             many = outside.groupBy("region").agg(F.count("*").alias("_size")).filter(F.col("_size") > LEAF).select("region")
             if new.isEmpty() or many.isEmpty():
                 open_pairs.append(self._pairs(outside, outside, within=True))
                 break
             open_pairs.append(self._pairs(rest := outside.join(many, "region", "left_anti"), rest, within=True))
-            left = self.store(outside.join(many, "region", "left_semi").drop("pivot", "linked"))
+            left = self.store(outside.join(many, "region", "left_semi").drop("pivot", "pivot_root", "linked"))
         # Only pairs whose documents are not connected yet are worth a comparison.
         roots = self.store(connected_components(links, f"{self.folder}/stars"))
         pairs = functools.reduce(DataFrame.union, open_pairs).distinct()
         for side in "ab":
             pairs = pairs.join(roots.toDF(side, f"{side}_root"), side, "left")
         pairs = pairs.filter("coalesce(a_root, a) <> coalesce(b_root, b)").select("a", "b", "a_row", "b_row")
-        return links.union(self.measured(pairs).filter("linked").select("a", "b"))
+        return roots.toDF("a", "b").union(self.measured(pairs).filter("linked").select("a", "b"))
 
     def groups(self) -> DataFrame:
         roots = connected_components(self.links(), f"{self.folder}/all").withColumnRenamed("node", "key")
