@@ -118,13 +118,19 @@ def _row_id() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _similarity(pairs: DataFrame, width: int) -> DataFrame:
+    """a, b, common shingles i and sum of set sizes t of pairs with both texts.
+
+    Texts travel, not their shingles: they compress, and hashes do not."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(t, width) for t in _texts(batch)]
-            yield pd.DataFrame({"row_id": batch["row_id"], "shingles": [s.view(np.int64) for s in sets]})
+            texts = dict(zip(batch["a_row"], batch["a_text"])) | dict(zip(batch["b_row"], batch["b_text"]))
+            sets = {row: shingles(text.encode(), width) for row, text in texts.items()}
+            x, y = [sets[row] for row in batch["a_row"]], [sets[row] for row in batch["b_row"]]
+            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "t": [p.size + q.size for p, q in zip(x, y)],
+                                "i": [np.intersect1d(p, q, assume_unique=True).size for p, q in zip(x, y)]})
 
-    return docs.select(_row_id().alias("row_id"), "text").mapInPandas(find, "row_id long, shingles array<long>")
+    return pairs.mapInPandas(compare, "a long, b long, t long, i long")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -183,10 +189,9 @@ class _Join:
         """Distance of each pair (a, b, with row ids a_row and b_row)."""
         pairs = self.store(pairs)
         rows = pairs.select(F.explode(F.array("a_row", "b_row")).alias("row_id")).distinct()
-        wanted = sift(self.docs, _row_id(), sieve(F.col("row_id"), rows))
-        sets = self.store(_sets(wanted, self.width).join(rows, "row_id").dropDuplicates(["row_id"]))
-        both = (pairs.join(sets.toDF("a_row", "a_set"), "a_row").join(sets.toDF("b_row", "b_set"), "b_row")
-                .select("a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("i"), (F.size("a_set") + F.size("b_set")).alias("t")))
+        texts = self.docs.select(_row_id().alias("row_id"), "text")
+        texts = self.store(sift(texts, F.col("row_id"), sieve(F.col("row_id"), rows)).join(rows, "row_id").dropDuplicates(["row_id"]))
+        both = _similarity(pairs.join(texts.toDF("a_row", "a_text"), "a_row").join(texts.toDF("b_row", "b_text"), "b_row"), self.width)
         return self.store(both.select("a", "b", (100 * F.col("i") >= self.percent * (F.col("t") - F.col("i"))).alias("linked"),
                                       (1 - F.col("i") / (F.col("t") - F.col("i"))).alias("distance")))
 
