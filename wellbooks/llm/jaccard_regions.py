@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.llm.components import connected_components
-from wellbooks.llm.sieve import sieve, sift
+from wellbooks.llm.sieve import sieve, sift, sift_out
 from wellbooks.llm.words import shingles
 from wellbooks.llm.workers import share_library
 from wellbooks.session import fresh_run_dir
@@ -148,8 +148,14 @@ class _Join:
         self.docs, self.width, self.percent = docs, width, percent
         self.spark, self.folder, self.count = docs.sparkSession, fresh_run_dir(docs.sparkSession, "jaccard_regions"), 0
         self.nodes = self.store(shingle_nodes(docs, width, percent))
-        one = F.min(F.struct("row_id", "n", "first", "least", "typical")).alias("one")
-        self.sets = self.store(self.nodes.filter("n > 0").groupBy("key").agg(one).select("key", "one.*"))
+        self.sets = self.store(self.distinct_sets())
+
+    def distinct_sets(self) -> DataFrame:
+        """One row per set that holds a shingle. Only sets that may recur are shuffled."""
+        full = self.nodes.filter("n > 0").select("key", "row_id", "n", "first", "least", "typical")
+        again = sieve(F.col("key"), full.groupBy("key").agg(F.count("*").alias("rows")).filter("rows > 1"))
+        one = F.min(F.struct(*full.columns[1:])).alias("one")
+        return sift(full, F.col("key"), again).groupBy("key").agg(one).select("key", "one.*").union(sift_out(full, F.col("key"), again))
 
     def store(self, df: DataFrame) -> DataFrame:
         self.count += 1

@@ -23,7 +23,16 @@ def sieve(keys: Column, table: DataFrame) -> DataFrame:
     return table.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
 
 
+def _held(key: Column) -> Column:
+    word, bit = _place(key)
+    return (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
 def sift(table: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
     """Rows of ``table`` whose key may be among those of the bitmap."""
-    word, bit = _place(key)
-    return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)).select(*table.columns)
+    return table.join(F.broadcast(bitmap), _held(key)).select(*table.columns)
+
+
+def sift_out(table: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
+    """The other rows of ``table``: their key is surely not among those of the bitmap."""
+    return table.join(F.broadcast(bitmap), _held(key), "left_anti")
