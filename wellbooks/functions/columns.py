@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The open end of an effective-dated version.
@@ -201,3 +201,9 @@ def us_date(c: str | Column) -> Column:
     """A date written month first, such as ``6/15/2024`` or ``06/15/2024``; NULL when
     the text is empty or no valid date."""
     return F.try_to_date(F.trim(col(c)), "M/d/yyyy")
+
+
+def row_digest(df: DataFrame) -> Column:
+    """The 32 bytes of a SHA-256 over all columns of ``df``: equal for equal rows alone."""
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), exact), 256))

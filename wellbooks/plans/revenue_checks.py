@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import instant, norm
+from wellbooks.functions import instant, norm, row_digest
 from wellbooks.operators.joins import not_in_anti_join
 from wellbooks.plans import defaults
 from wellbooks.session import fresh_run_dir
@@ -26,10 +26,10 @@ from wellbooks.sources.sinks import append_rows, overwrite_table
 def duplicate_revenue_lines(revenue_line: DataFrame) -> DataFrame:
     """Transaction numbers delivered more than once, as exact repeats or conflicts.
 
-    Rows are first counted per distinct whole row (map-side combined), then per
-    transaction: copies is the number of rows and variants the number of distinct rows.
+    Rows are first counted per transaction and digest of the whole row, so that only those
+    two are shuffled: copies is the number of rows and variants the number of distinct rows.
     """
-    per_row = revenue_line.groupBy(*revenue_line.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = revenue_line.groupBy("trans_no", row_digest(revenue_line).alias("_digest")).agg(F.count(F.lit(1)).alias("n"))
     return (per_row
             .groupBy("trans_no")
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
@@ -59,19 +59,18 @@ def orphan_revenue_lines(revenue_line: DataFrame, property_master: DataFrame,
     """Split revenue lines into quarantined rows (with a reason) and clean lines.
 
     A line fails when its normalised property number is unknown to the master or its
-    run is unknown; a line failing both checks is quarantined under both reasons.
+    run is unknown; a line failing both checks is quarantined under both reasons. Both
+    faults are marked in one pass over the lines.
     """
-    props = property_master.select(norm("prop_no").alias("prop_key")).distinct()
-    runs = revenue_run.select(F.col("rvnu_run_id").alias("run_key")).distinct()
-    keyed = revenue_line.withColumn("prop_key", norm("prop_no"))
-    unknown_prop = (keyed.join(props, "prop_key", "left_anti")
-                    .drop("prop_key").withColumn("reason", F.lit("UNKNOWN PROPERTY")))
-    unknown_run = (revenue_line.join(runs, revenue_line["rvnu_run_id"] == runs["run_key"], "left_anti")
-                   .withColumn("reason", F.lit("UNKNOWN RUN")))
-    quarantine = unknown_prop.unionByName(unknown_run)
-    clean = (keyed.join(props, "prop_key", "left_semi").drop("prop_key")
-             .join(runs, F.col("rvnu_run_id") == runs["run_key"], "left_semi"))
-    return quarantine, clean
+    props = property_master.select(norm("prop_no").alias("_prop_key")).distinct()
+    runs = revenue_run.select(F.col("rvnu_run_id").alias("_run_key")).distinct()
+    reasons = F.array_compact(F.array(F.when(F.col("_prop_key").isNull(), F.lit("UNKNOWN PROPERTY")),
+                                      F.when(F.col("_run_key").isNull(), F.lit("UNKNOWN RUN"))))
+    marked = (revenue_line.join(props, norm(revenue_line["prop_no"]) == F.col("_prop_key"), "left")
+              .join(runs, revenue_line["rvnu_run_id"] == F.col("_run_key"), "left")
+              .select(*[revenue_line[c] for c in revenue_line.columns], reasons.alias("_reasons")))
+    quarantine = marked.withColumn("reason", F.explode("_reasons")).drop("_reasons")
+    return quarantine, marked.filter(F.size("_reasons") == 0).drop("_reasons")
 
 
 def run_orphan_revenue_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import UNKNOWN_DATE, boe_volume, instant, month_boundaries, norm
+from wellbooks.functions import UNKNOWN_DATE, boe_volume, instant, month_boundaries, norm, row_digest
 from wellbooks.plans import defaults
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
@@ -77,7 +77,7 @@ def revenue_fact_current(revenue_line: DataFrame, revenue_tax: DataFrame, revenu
     posted = revenue_run.filter(norm("rvnu_stat_cd") == "PST").select("rvnu_run_id")
     taxes = (revenue_tax.groupBy("rvnu_run_id", "trans_no")
              .agg((F.sum("act_ownr_tax_amt") + F.sum("act_ownr_tax_reimb_amt")).alias("tax")))
-    lines = (revenue_line.join(F.broadcast(posted), "rvnu_run_id", "left_semi")
+    lines = (revenue_line.join(posted, "rvnu_run_id", "left_semi")
              .join(taxes, ["rvnu_run_id", "trans_no"], "left")
              .select("trans_no", "rvnu_run_id", "ownr_ba_no", "prop_no", "maj_prod_cd", "uom_cd",
                      "prdn_dt", "acctg_mth", F.col("act_ownr_grs_vol").alias("volume"),
@@ -269,7 +269,7 @@ def load_posted_runs(spark: SparkSession, revenue_line: DataFrame, revenue_run:
 
 def read_loaded_lines(spark: SparkSession, table_path: str, register_path: str) -> DataFrame:
     register = spark.read.parquet(register_path).select("load_batch").distinct()
-    return spark.read.parquet(table_path).join(F.broadcast(register), "load_batch", "left_semi")
+    return spark.read.parquet(table_path).join(register, "load_batch", "left_semi")
 
 
 def run_revenue_line_append_load(spark: SparkSession, data_dir: str, runs_per_batch: int | None = None,
@@ -280,7 +280,7 @@ def run_revenue_line_append_load(spark: SparkSession, data_dir: str, runs_per_ba
                               f"{out}/revenue_line", f"{out}/loaded_runs", runs_per_batch)
     per_run = loaded.groupBy("rvnu_run_id").agg(F.count(F.lit(1)).alias("lines"),
                                                  F.sum("act_ownr_grs_amt").alias("gross"))
-    return (per_run.join(F.broadcast(runs.select("rvnu_run_id", "acctg_mth")), "rvnu_run_id", "left")
+    return (per_run.join(runs.select("rvnu_run_id", "acctg_mth"), "rvnu_run_id", "left")
             .select("rvnu_run_id", "acctg_mth", "lines", "gross"))
 
 
@@ -317,10 +317,12 @@ GROUP BY acctg_mth
 def revenue_load_audit(revenue_line: DataFrame, revenue_run: DataFrame) -> DataFrame:
     """Row counts per run: lines, distinct transactions and exact repeats.
 
-    Counts are built bottom-up (whole rows, then transactions, then runs), each a
-    grouped aggregation combined map-side, so a large run is never held in one task.
+    Counts are built bottom-up (distinct rows, then transactions, then runs), each a
+    grouped aggregation combined map-side, so a large run is never held in one task. A
+    digest stands for the whole row in the shuffle.
     """
-    per_row = revenue_line.groupBy(*revenue_line.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = (revenue_line.groupBy("rvnu_run_id", "trans_no", row_digest(revenue_line).alias("_digest"))
+               .agg(F.count(F.lit(1)).alias("n")))
     per_trans = (per_row.groupBy("rvnu_run_id", "trans_no")
                  .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d")))
     per_run = (per_trans.groupBy("rvnu_run_id")

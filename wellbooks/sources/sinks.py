@@ -12,26 +12,28 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _writer(df: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Rows of a partitioned table are brought together by partition first, large partitions
+    split, so the number of files follows the data and not tasks times partitions."""
+    if not partition_by:
+        return df.write.mode(mode)
+    return df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Empty the table at ``path`` and reload it with ``df`` (a full reload)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _writer(df, "overwrite", partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to the table at ``path``."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _writer(df, "append", partition_by).parquet(path)
 
 
 def partition_value(value) -> str:

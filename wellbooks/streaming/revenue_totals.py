@@ -17,34 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wellbooks.functions import norm
+from wellbooks.functions import norm, row_digest
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import stream_path, table_path
 
 TOTAL_COLUMNS = ["prop_no", "acctg_mth", "gross", "volume", "lines"]
 
 
-def row_digest(df: DataFrame) -> DataFrame:
-    """Add ``_digest``: a SHA-256 of every column, equal exactly for equal rows."""
-    return df.withColumn("_digest", F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
-
-
 def monthly_totals(lines: DataFrame) -> DataFrame:
     """Totals per property and accounting month over distinct rows; works on a batch
     or a streaming DataFrame."""
-    distinct = row_digest(lines).dropDuplicates(["_digest"])
+    distinct = lines.withColumn("_digest", row_digest(lines)).dropDuplicates(["_digest"])
     return (distinct.groupBy(norm("prop_no").alias("prop_no"), "acctg_mth")
             .agg(F.sum("act_ownr_grs_amt").cast("decimal(23,2)").alias("gross"),
                  F.sum("act_ownr_grs_vol").cast("decimal(23,2)").alias("volume"),
                  F.count(F.lit(1)).alias("lines")))
 
 
-def start_totals_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1,
+def start_totals_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Stream the revenue line files under ``source`` into ``out_dir``/updates."""
-    schema = spark.read.parquet(source).schema
-    lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(stream_path(source)))
+    """Stream the revenue line files under ``source`` into ``out_dir``/updates.
+
+    A batch takes all files that wait, or at most ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.parquet(stream_path(source))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
