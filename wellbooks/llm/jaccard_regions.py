@@ -20,6 +20,11 @@ joined on their own.
   sizes, shared shingles and the triangle inequality (their distances to the pivot differ
   by no more than the radius) allow a link.
 
+Texts are compared only if small sketches leave a link possible. A sketch has one bit per
+class of shingles, telling whether their number is odd, so each bit in which two sketches
+differ is a shingle that only one set has. That gives a least distance, exact as a bound,
+and the triangle inequality works on such bounds as it does on distances.
+
 Equal sets are one node throughout, however many documents have them.
 """
 
@@ -44,6 +49,7 @@ from wellbooks.sources import table_scan
 # Regions with more left-over documents than this take another pivot.
 LEAF = 64
 ORDER_BITS = 24
+SKETCH_BITS = 512
 # Factors that put shingles in another order each, to let close copies meet.
 ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -90,6 +96,12 @@ def _first_shingles(found: np.ndarray, last: np.ndarray, percent: int) -> np.nda
     return np.concatenate([found[~common], found[common]])[:n - -(-percent * n // 100) + 1]
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each of ``SKETCH_BITS`` classes is odd, in 64-bit words."""
+    odd = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _typical(found: np.ndarray, last: np.ndarray) -> float:
     """The share of shingles that recur in other sets."""
     return float(last[(found >> np.uint64(64 - ORDER_BITS)).astype(np.int64)].mean())
@@ -97,7 +109,7 @@ def _typical(found: np.ndarray, last: np.ndarray) -> float:
 
 def shingle_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """row_id, doc_id, set key, set size n, first shingles, smallest shingle in each of
-    ``ORDERS`` and share of recurring shingles of every row."""
+    ``ORDERS``, sketch and share of recurring shingles of every row."""
     last = docs.sparkSession.sparkContext.broadcast(np.packbits(_recurring(docs, width)))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,10 +120,11 @@ def shingle_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 "doc_id": batch["doc_id"], "row_id": batch["row_id"], "key": [_set_key(s) for s in sets], "n": [s.size for s in sets],
                 "first": [_first_shingles(s, order, percent).view(np.int64) if s.size else [] for s in sets],
                 "least": [np.unique([(s * f).min() for f in ORDERS]).view(np.int64) if s.size else [] for s in sets],
+                "sketch": [_sketch(s) if s.size else [] for s in sets],
                 "typical": [_typical(s, order) if s.size else 0.0 for s in sets]})
 
     return docs.select("doc_id", _row_id().alias("row_id"), "text").mapInPandas(
-        find, "doc_id long, row_id long, key long, n long, first array<long>, least array<long>, typical double")
+        find, "doc_id long, row_id long, key long, n long, first array<long>, least array<long>, sketch array<long>, typical double")
 
 
 def _row_id() -> Column:
@@ -152,7 +165,7 @@ class _Join:
 
     def distinct_sets(self) -> DataFrame:
         """One row per set that holds a shingle. Only sets that may recur are shuffled."""
-        full = self.nodes.filter("n > 0").select("key", "row_id", "n", "first", "least", "typical")
+        full = self.nodes.filter("n > 0").select("key", "row_id", "n", "first", "least", "sketch", "typical")
         again = sieve(F.col("key"), full.groupBy("key").agg(F.count("*").alias("rows")).filter("rows > 1"))
         one = F.min(F.struct(*full.columns[1:])).alias("one")
         return sift(full, F.col("key"), again).groupBy("key").agg(one).select("key", "one.*").union(sift_out(full, F.col("key"), again))
@@ -191,20 +204,36 @@ class _Join:
         weight = held.groupBy("key").agg((F.sum("size") / F.first("n")).alias("weight"))
         return self.store(held.drop("size").join(weight, "key"))
 
-    def measured(self, pairs: DataFrame) -> DataFrame:
-        """Distance of each pair (a, b, with row ids a_row and b_row)."""
+    def sketched(self, pairs: DataFrame) -> DataFrame:
+        """Add ``least``, a bound that the distance of the pair does not fall below."""
         pairs = self.store(pairs)
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+        sketches = self.store(sift(self.sets.select("key", "n", "sketch"), F.col("key"), sieve(F.col("key"), keys)))
+        both = (pairs.join(sketches.toDF("a", "a_n", "a_sketch"), "a").join(sketches.toDF("b", "b_n", "b_sketch"), "b"))
+        odd = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+        return both.select(*pairs.columns, (F.col("a_n") + F.col("b_n")).alias("t"), odd.alias("odd")).select(
+            *pairs.columns, (2 * F.col("odd") / (F.col("t") + F.col("odd"))).alias("least"),
+            (100 * (F.col("t") - F.col("odd")) >= self.percent * (F.col("t") + F.col("odd"))).alias("open"))
+
+    def measured(self, pairs: DataFrame) -> DataFrame:
+        """Whether each pair (a, b, with row ids a_row and b_row) is linked, and the bounds
+        ``distance`` and ``most`` of its distance, which are equal where texts were compared."""
+        bounds = self.store(self.sketched(pairs))
+        far = bounds.filter("not open").select("a", "b", F.lit(False).alias("linked"), F.col("least").alias("distance"), F.lit(1.0).alias("most"))
+        pairs = bounds.filter("open").drop("least", "open")
         rows = pairs.select(F.explode(F.array("a_row", "b_row")).alias("row_id")).distinct()
         texts = self.docs.select(_row_id().alias("row_id"), "text")
         texts = self.store(sift(texts, F.col("row_id"), sieve(F.col("row_id"), rows)).join(rows, "row_id").dropDuplicates(["row_id"]))
         both = _similarity(pairs.join(texts.toDF("a_row", "a_text"), "a_row").join(texts.toDF("b_row", "b_text"), "b_row"), self.width)
-        return self.store(both.select("a", "b", (100 * F.col("i") >= self.percent * (F.col("t") - F.col("i"))).alias("linked"),
-                                      (1 - F.col("i") / (F.col("t") - F.col("i"))).alias("distance")))
+        distance = 1 - F.col("i") / (F.col("t") - F.col("i"))
+        near = both.select("a", "b", (100 * F.col("i") >= self.percent * (F.col("t") - F.col("i"))).alias("linked"),
+                           distance.alias("distance"), distance.alias("most"))
+        return self.store(near.union(far))
 
     def _pairs(self, x: DataFrame, y: DataFrame, within: bool = False) -> DataFrame:
         """Pairs of two sides of the same regions that may be linked; ``within`` one side, each once."""
         radius = 1 - self.percent / 100 + 1e-9
-        apart = F.abs(F.col("x.distance") - F.col("y.distance")) > radius
+        apart = F.greatest(F.col("x.distance") - F.col("y.most"), F.col("y.distance") - F.col("x.most")) > radius
         return (x.alias("x").join(y.alias("y"), "region")
                 .filter((F.col("x.key") < F.col("y.key") if within else F.col("x.key") != F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
                         & _may_link("x", "y", self.percent) & ~F.coalesce(apart, F.lit(False)))
@@ -214,16 +243,17 @@ class _Join:
     def links(self) -> DataFrame:
         """Pairs (a, b) of set keys that connect every component."""
         roots = self.store(connected_components(self.close_copies(), f"{self.folder}/copies"))
-        left = self.regions(roots).withColumn("distance", F.lit(None).cast("double"))
+        unknown = {"distance": F.lit(None).cast("double"), "most": F.lit(None).cast("double")}
+        left = self.regions(roots)
         links, open_pairs = roots.toDF("a", "b"), []
         while True:
-            pivot = F.max_by(F.struct("key", "row_id", "n", "root", "place", "distance"), F.struct("weight", "key"))
+            pivot = F.max_by(F.struct("key", "row_id", "n", "root", "place"), F.struct("weight", "key"))
             pivots = left.groupBy("region").agg(pivot.alias("p")).select("region", "p.*")
-            found = self.measured(self._pairs(left.drop("distance").withColumn("distance", F.lit(None).cast("double")), pivots))
+            found = self.measured(self._pairs(left.withColumns(unknown), pivots.withColumns(unknown)))
             new = found.filter("linked").select("a", "b")
             links = links.union(new)
-            around = left.drop("distance").join(pivots.select("region", F.col("key").alias("pivot"), F.col("root").alias("pivot_root")), "region").join(
-                found.select(F.col("a").alias("key"), F.col("b").alias("pivot"), "linked", "distance"), ["key", "pivot"], "left")
+            around = left.join(pivots.select("region", F.col("key").alias("pivot"), F.col("root").alias("pivot_root")), "region").join(
+                found.select(F.col("a").alias("key"), F.col("b").alias("pivot"), "linked", "distance", "most"), ["key", "pivot"], "left")
             around = self.store(around.filter("key <> pivot").withColumn("linked", F.expr("root = pivot_root or coalesce(linked, false)")))
             inside, outside = around.filter("linked"), around.filter("not linked")
             open_pairs.append(self._pairs(outside, inside))
@@ -232,7 +262,7 @@ class _Join:
                 open_pairs.append(self._pairs(outside, outside, within=True))
                 break
             open_pairs.append(self._pairs(rest := outside.join(many, "region", "left_anti"), rest, within=True))
-            left = self.store(outside.join(many, "region", "left_semi").drop("pivot", "pivot_root", "linked"))
+            left = self.store(outside.join(many, "region", "left_semi").drop("pivot", "pivot_root", "linked", "distance", "most"))
         # Only pairs whose documents are not connected yet are worth a comparison.
         roots = self.store(connected_components(links, f"{self.folder}/stars"))
         pairs = functools.reduce(DataFrame.union, open_pairs).distinct()
