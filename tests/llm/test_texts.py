@@ -114,6 +114,21 @@ def test_common_lines_go_and_copies_stay(spark):
     assert "reserved" not in kept[0] and kept[100] == copied
 
 
+def test_pages_of_mostly_shared_lines_are_distinct(spark):
+    rng = random.Random(5)
+    def lines(n):
+        return "\n".join(" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(10)) for _ in range(n))
+    shared, copied, notice = lines(30), lines(6), "Terms and conditions apply to every order"
+    rows = [(i, shared + "\n" + lines(10), "a") for i in range(40)]
+    # A notice in unrelated pages stays common when one text with it is copied more often.
+    rows += [(100 + i, lines(5) + "\n" + notice, "b") for i in range(25)]
+    rows += [(200 + i, copied + "\n" + notice, "b") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_frequency.apply_rules(docs).collect()}
+    assert set(kept) == {*range(100, 125), *range(200, 260)}
+    assert kept[200] == copied and not any(notice in t for t in kept.values())
+
+
 def test_mix(docs):
     rows = source_mix.mix_sources(docs).collect()
     sizes = Counter()

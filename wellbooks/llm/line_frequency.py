@@ -6,8 +6,9 @@ little without such lines is rejected.
 
 Copies of one document are one document here, also when they differ in some words:
 otherwise a text that is often copied would look like boilerplate and vanish in all its
-copies. Documents count as the same when they share the smallest hash among their
-three-word sequences, which is as likely as their sequence sets are alike.
+copies. Documents count as the same when their whole texts are as alike as near duplicates
+are, so pages of one host that share most of their lines and differ in the rest stay apart.
+Only documents with a line that many rows hold are compared.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellbooks.llm.jaccard_regions import similar_groups
+from wellbooks.llm.sieve import sieve, sift
 from wellbooks.llm.words import window_hashes, word_hashes
 from wellbooks.llm.workers import share_library
 from wellbooks.session import fresh_run_dir
@@ -56,61 +59,83 @@ def repeated_words(words: np.ndarray, width: int = 8) -> int:
 
 
 def measure(text: str) -> tuple:
-    """The five measures of a text, its document sketch, and hash and words of its lines."""
+    """The five measures of a text, and hash and words of its lines."""
     words = word_hashes(text.encode())
     blanks = sum(map(text.count, " \t\n\v\f\r"))
     lines = Counter(line for line in text.split("\n") if line.strip(" \t\v\f\r"))
-    triples = window_hashes(words, min(3, words.size)) if words.size else words
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(normal_line(x)) for x in lines), np.uint64, len(lines)).view(np.int64)
     sizes = [len(x.encode().split()) * n for x, n in lines.items()]
     return (words.size, len(text) - blanks, sum(map(text.count, SYMBOLS)), lines.total() - len(lines), repeated_words(words),
-            int(triples.min().view(np.int64)) if words.size else 0, hashes, sizes)
+            hashes, sizes)
 
 
 def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [measure(t if isinstance(t, str) else "") for t in batch["text"]]
-        out = pd.DataFrame(rows, columns=[*MEASURES, "sketch", "lines", "line_words"])
+        out = pd.DataFrame(rows, columns=[*MEASURES, "lines", "line_words"])
         yield pd.concat([batch[["doc_id", "row_key", "host"]], out], axis=1)
 
 
-def measure_documents(docs: DataFrame) -> DataFrame:
-    """Store the measures and line hashes of every row of ``docs`` (doc_id, text, source)
-    in the run folder, so that texts are read once."""
-    share_library(docs.sparkSession)
-    path = fresh_run_dir(docs.sparkSession, "line_frequency")
-    (docs.select("doc_id", F.xxhash64("doc_id", "source", "text").alias("row_key"), F.xxhash64("source").alias("host"), "text")
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
+
+
+def measure_documents(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+    """The measures of every row of ``docs`` (doc_id, text, source), with common (hashes of
+    its common lines) and n_common_words. Measures are stored in the run folder, so that
+    texts are measured once."""
+    spark = docs.sparkSession
+    share_library(spark)
+    folder = fresh_run_dir(spark, "line_frequency")
+    (docs.select("doc_id", _row_key().alias("row_key"), F.xxhash64("source").alias("host"), "text")
      .mapInPandas(_measure_batches, "doc_id long, row_key long, host long, " + ", ".join(f"{m} long" for m in MEASURES)
-                  + ", sketch long, lines array<long>, line_words array<int>").write.parquet(path))
-    return docs.sparkSession.read.parquet(path)
+                  + ", lines array<long>, line_words array<int>").write.parquet(f"{folder}/measures"))
+    measured = spark.read.parquet(f"{folder}/measures")
+    often_held(measured, limit).write.parquet(f"{folder}/held")
+    held = spark.read.parquet(f"{folder}/held")
+    holders(docs, held).write.parquet(f"{folder}/holders")
+    common = common_lines(held, similar_groups(spark.read.parquet(f"{folder}/holders")), limit)
+    # Rows that are equal throughout have one key and the same lines.
+    hit = (held.join(common, ["host", "line"]).groupBy("row_key", "line").agg(F.max("words").alias("words"))
+           .groupBy("row_key").agg(F.collect_list("line").alias("common"), F.sum("words").alias("n_common_words")))
+    return (measured.drop("lines", "line_words", "host").join(hit, "row_key", "left")
+            .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0))))
+
+
+def often_held(measured: DataFrame, limit: int) -> DataFrame:
+    """row_key, host, line and words of every line that more than ``limit`` rows of its host
+    hold. No other line can be common."""
+    lines = measured.select("row_key", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
+        "row_key", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > limit).drop("n")
+    place = F.struct("host", "line")
+    return sift(lines, place, sieve(place, often)).join(often, ["host", "line"])
+
 
+def holders(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """Row key, as doc_id, and text of the documents in ``held``, equal rows once."""
+    keys = held.select(F.col("row_key").alias("doc_id")).distinct()
+    texts = docs.select(_row_key().alias("doc_id"), "text")
+    return sift(texts, F.col("doc_id"), sieve(F.col("doc_id"), keys)).join(keys, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-def common_lines(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+
+def common_lines(held: DataFrame, groups: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """host and line hash of every line in more than ``limit`` distinct documents of its
-    host, of which at least half must be unlike each other."""
-    held = measured.select("host", "sketch", F.explode("lines").alias("line"))
-    alike = held.groupBy("host", "line", "sketch").agg(F.count("*").alias("n"))
-    return (alike.groupBy("host", "line").agg(F.count("*").alias("unlike"), F.sum("n").alias("n"))
-            .filter((F.col("unlike") > limit) & (2 * F.col("unlike") >= F.col("n"))).select("host", "line"))
+    host. ``groups`` names the component of each row key; a component is one document."""
+    return (held.join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+            .select("host", "line", "component_id").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+            .filter(F.col("n") > limit).select("host", "line"))
 
 
-def judge(measured: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
-    """Add to the measures: common (hashes of the document's common lines), n_common_words,
-    base_failed and kept.
+def judge(measured: DataFrame, least_left: float = LEAST_LEFT) -> DataFrame:
+    """Add to the measures: base_failed and kept.
 
     A document fails the base rules with fewer than 20 words or more than 30 % of its words
     in repeated windows. Null and empty texts have no words and fail.
     """
-    lines = measured.select("row_key", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
-        "row_key", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
-    # Rows that are equal throughout have one key and the same lines.
-    hit = (lines.join(common_lines(measured, limit), ["host", "line"]).groupBy("row_key", "line").agg(F.max("words").alias("words"))
-           .groupBy("row_key").agg(F.collect_list("line").alias("common"), F.sum("words").alias("n_common_words")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    common = F.coalesce("n_common_words", F.lit(0))
-    return (measured.drop("lines", "line_words", "sketch", "host").join(hit, "row_key", "left")
-            .withColumn("n_common_words", common).withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("n_words") - common >= least_left * F.col("n_words"))))
+    return measured.withColumn("base_failed", failed).withColumn(
+        "kept", ~failed & (F.col("n_words") - F.col("n_common_words") >= least_left * F.col("n_words")))
 
 
 def _without(text: pd.Series, common: pd.Series) -> pd.Series:
@@ -121,9 +146,9 @@ def _without(text: pd.Series, common: pd.Series) -> pd.Series:
     return pd.Series([t if h is None else strip(t, h) for t, h in zip(text, common)], dtype=object)
 
 
-def apply_rules(docs: DataFrame, **limits) -> DataFrame:
+def apply_rules(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
     """The documents that are kept, without their common lines; columns as in ``docs``."""
-    verdicts = (judge(measure_documents(docs), **limits).filter("kept")
+    verdicts = (judge(measure_documents(docs, limit), least_left).filter("kept")
                 .groupBy(F.col("row_key").alias("_key")).agg(F.first("common").alias("_common")))
     strip = F.pandas_udf(_without, "string")
     return (docs.join(verdicts, F.xxhash64(docs["doc_id"], docs["source"], docs["text"]) == F.col("_key"))
