@@ -129,6 +129,11 @@ def test_pages_of_mostly_shared_lines_are_distinct(spark):
     assert kept[200] == copied and not any(notice in t for t in kept.values())
 
 
+def test_lines_that_differ_in_numbers_are_one_line():
+    *_, hashes, words = line_frequency.measure("Page 1 of 3\nPage 2 of 3\nPage 2 of 3\nan own line\nPage 3 of 3")
+    assert len(hashes) == len(set(hashes.tolist())) == 2 and words == [16, 3]
+
+
 def test_mix(docs):
     rows = source_mix.mix_sources(docs).collect()
     sizes = Counter()

@@ -59,14 +59,17 @@ def repeated_words(words: np.ndarray, width: int = 8) -> int:
 
 
 def measure(text: str) -> tuple:
-    """The five measures of a text, and hash and words of its lines."""
+    """The five measures of a text, and hash and words of its normalised lines, each once
+    with the words of all lines that it stands for."""
     words = word_hashes(text.encode())
     blanks = sum(map(text.count, " \t\n\v\f\r"))
     lines = Counter(line for line in text.split("\n") if line.strip(" \t\v\f\r"))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(normal_line(x)) for x in lines), np.uint64, len(lines)).view(np.int64)
-    sizes = [len(x.encode().split()) * n for x, n in lines.items()]
+    sizes = Counter()
+    for line, n in lines.items():
+        sizes[xxhash.xxh3_64_intdigest(normal_line(line))] += len(line.encode().split()) * n
+    hashes = np.fromiter(sizes, np.uint64, len(sizes)).view(np.int64)
     return (words.size, len(text) - blanks, sum(map(text.count, SYMBOLS)), lines.total() - len(lines), repeated_words(words),
-            hashes, sizes)
+            hashes, list(sizes.values()))
 
 
 def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
