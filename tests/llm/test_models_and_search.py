@@ -12,7 +12,7 @@ import re
 import numpy as np
 import pytest
 
-from wellbooks.llm import bit_sliced, compression_toxicity, cross_entropy, jaccard_regions, line_crf
+from wellbooks.llm import bit_sliced, compression_toxicity, cross_entropy, jaccard_regions, labelled, line_crf
 
 
 def grouped(rows: list[tuple], width: int, percent: int) -> list[tuple]:
@@ -95,6 +95,18 @@ def test_toxicity_of_unseen_texts():
     assert ((scores[:-1] >= 0.5) == labels[400:]).mean() > 0.95 and scores[-1] < 0.5
 
 
+def test_scores_do_not_depend_on_the_size_of_the_sample(spark):
+    rng = random.Random(8)
+    # Labels say nothing about the texts, so every score should be near the share of label 1.
+    rows = [(i, " ".join(prose(rng, 40)), int(i % 11 == 0)) for i in range(4400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts, toxic, share = labelled.labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), "toxic", 200)
+    assert toxic.mean() == 0.5 and abs(share - 1 / 11) < 0.01
+    for module in (compression_toxicity, line_crf):
+        scores = module.train(texts, toxic, share).score([t for _, t, _ in rows[:1000]])
+        assert abs(scores.mean() - share) < 0.05
+
+
 def test_cross_entropy_difference(spark):
     counts = np.zeros(1 << 24, np.float32)
     for t in ("abab" * 5, "abba"):

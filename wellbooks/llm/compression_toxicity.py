@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.llm.labelled import fit_logistic, held_out, labelled_sample, logistic
+from wellbooks.llm.labelled import at_share, fit_logistic, held_out, labelled_sample, logistic
 from wellbooks.llm.workers import share_library
 from wellbooks.sources import table_scan
 
@@ -100,8 +100,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=trained, write_content_size=False, write_dict_id=False)
 
 
-def train(texts: list[str], toxic: np.ndarray) -> Model:
-    """Dictionaries from three of five documents, the calibration from the others. Without
+def train(texts: list[str], toxic: np.ndarray, share: float | None = None) -> Model:
+    """Dictionaries from three of five documents, the calibration from the others, for
+    documents of which ``share`` are toxic (as many as in ``toxic`` by default). Without
     documents of both classes every score is the share of toxic ones, or 0."""
     if len(set(toxic.tolist())) < 2 or len(texts) < 10:
         mean = float(np.clip(toxic.mean() if len(toxic) else 0, 0.001, 0.999))
@@ -117,6 +118,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     model = Model(own + core, against + filler + core)
     rest = [i for i in range(len(texts)) if not fits[i]]
     weights = fit_logistic(model.measures([texts[i] for i in rest]), toxic[rest])
+    weights = at_share(weights, toxic[rest], toxic.mean() if share is None else share)
     return Model(model.toxic, model.ordinary, tuple(weights.tolist()))
 
 

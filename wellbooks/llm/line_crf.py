@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.llm.labelled import fit_logistic, held_out, labelled_sample, logistic
+from wellbooks.llm.labelled import at_share, fit_logistic, held_out, labelled_sample, logistic
 from wellbooks.llm.workers import share_library
 from wellbooks.sources import table_scan
 
@@ -112,9 +112,10 @@ class Model:
         return logistic(self.quality(texts)[:, None], self.scale) if texts else np.zeros(0)
 
 
-def train(texts: list[str], quality: np.ndarray, steps: int = 120, piece: int = 40) -> Model:
+def train(texts: list[str], quality: np.ndarray, share: float | None = None, steps: int = 120, piece: int = 40) -> Model:
     """Maximise the likelihood of the lines' labels by gradient steps; long documents are
-    cut into pieces of ``piece`` lines. Without documents of both classes every score is
+    cut into pieces of ``piece`` lines. Scores are for documents of which ``share`` are good
+    (as many as in ``quality`` by default). Without documents of both classes every score is
     their share of good ones."""
     size = 22
     if len(set(quality.tolist())) < 2:
@@ -138,7 +139,7 @@ def train(texts: list[str], quality: np.ndarray, steps: int = 120, piece: int =
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         theta += 0.15 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     model = Model(theta[:size], theta[size:].reshape(2, 2), np.zeros(2))
-    return Model(model.weights, model.agree, fit_logistic(model.quality(texts)[:, None], quality))
+    return Model(model.weights, model.agree, at_share(fit_logistic(model.quality(texts)[:, None], quality), quality, share))
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
