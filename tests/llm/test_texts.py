@@ -62,6 +62,20 @@ def test_redacted_texts_hold_no_secret(docs):
     assert clean.filter("doc_id = 3").first().text == "[secret]"
 
 
+def test_private_keys_go_with_their_bodies(spark):
+    # The keys are random characters made up for the test.
+    rng = random.Random(6)
+    body = ["".join(rng.choice("ABCXYZabcxyz0189+/") for _ in range(n)) for n in [64] * 400 + [22]]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    texts = ["\n".join([begin, *body, end]), "\r\n".join([begin, *body, end]), "\\n".join([begin, *body, end]), f"{begin}\n{head}" + "\n".join([*body, end]),
+             "\n".join([begin, *body]), "\\n".join([begin, *body]), f"{begin}\n{head}" + "\n".join(body), " ".join([begin, *body[:-1]]), begin]
+    rows = [(i, f"before\n{t}\nand after - it\n{t}\nthe end") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = secret_ledger.redact(docs, secret_ledger.scan_unseen(docs, None)).collect()
+    assert {r.text for r in clean} == {"before\n[secret]\nand after - it\n[secret]\nthe end"}
+
+
 def test_encoding_equals_the_library(docs):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)

@@ -40,9 +40,16 @@ ASSIGNMENT = Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']
 ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = Rule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGNMENT, ACCESS_KEY, HEX_RUN)
+# A key reaches to its END line. Without one it reaches over the lines that hold nothing but
+# key material, and over long runs of it if line ends were lost; line ends may be escaped.
+PRIVATE_KEY = Rule("private_key", (
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END \1-----"
+    r"|(?:(?:\s|\\[rn])++(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{40,}+|[A-Za-z0-9+/=]++(?=[\t ]*(?:\\[rn]|[\r\n]|\z))))*+)"),
+    version=2)
 RULES = BASE_RULES + (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    PRIVATE_KEY,
 )
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
