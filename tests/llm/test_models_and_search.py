@@ -8,9 +8,11 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wellbooks.llm import bit_sliced, compression_toxicity, cross_entropy, jaccard_regions, labelled, line_crf
 
@@ -108,12 +110,40 @@ def test_scores_do_not_depend_on_the_size_of_the_sample(spark):
 
 
 def test_cross_entropy_difference(spark):
-    counts = np.zeros(1 << 24, np.float32)
-    for t in ("abab" * 5, "abba"):
-        np.add.at(counts, cross_entropy.sequences(t), 1)
-    chance = 2.0 ** -cross_entropy.losses(counts).reshape(-1, 64)
-    assert np.allclose(chance[:: 4099].sum(1), 1, atol=1e-3)
-    rows = [(1, "alpha beta alpha beta"), (2, "1234 5678 1234"), (3, None), (4, "")]
+    rng = random.Random(9)
+    # Both kinds have the same words, in another order, and letters that are not Latin.
+    phrases = [["дом стоит", "река течёт", "лес шумит"], ["стоит дом", "течёт река", "шумит лес"]]
+    rows = [(i, " ".join([*(rng.choice(phrases[i % 2]) for _ in range(12)), *prose(rng, 4)])) for i in range(60)]
+    rows += [(60, None), (61, ""), (None, rows[1][1]), (2, rows[2][1]), (62, "Neither KNOWS these")]
+    good = {i for i in range(0, 40, 2)}
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: r for r in cross_entropy.score_difference(docs, docs.filter("doc_id = 1")).collect()}
-    assert got[1].score < 0 < got[2].score and got[3].score == got[4].score == 0 and got[1].n_tokens == 21
+    target = docs.filter(F.col("doc_id").isin(*good))
+
+    def parts(text):
+        words = (text or "").lower().split()
+        return Counter([(w,) for w in words] + list(zip(words, words[1:])))
+    far, near = Counter(), Counter()
+    for i, text in rows:
+        far.update(parts(text))
+        near.update(parts(text) if i in good else {})
+    far = {g: n for g, n in far.items() if n > 1}
+    size = {k: [sum(c[g] for g in far if len(g) == k) for c in (far, near)] for k in (1, 2)}
+
+    def losses(i, text):
+        own, out = parts(text), [0.0, 0.0]
+        for g, n in own.items():
+            all_far, all_near = size[len(g)]
+            total = all_near + 0.5 * (1 + sum(len(x) == len(g) for x in far))
+            counts = near[g] * (g in far) - n * (i in good), (far.get(g, 0) - n) * all_near / all_far
+            out = [o + n * math.log2(total / (max(0, c) + 0.5)) for o, c in zip(out, counts)]
+        return [o / max(1, own.total()) for o in out]
+
+    for frequent in (0, 20, 1 << 20):
+        got = cross_entropy.score_difference(docs, target, frequent).collect()
+        key = lambda r: (str(r[0]), r[1], round(r[2], 6))
+        want = [(i, len((t or "").split()), *losses(i, t)) for i, t in rows]
+        for g, w in zip(sorted(map(tuple, got), key=key), sorted(want, key=key), strict=True):
+            assert g[:2] == w[:2] and np.allclose(g[2:], (*w[2:], w[2] - w[3]))
+    score = {r.doc_id: r.score for r in got}
+    # Documents outside the target are told apart by their phrases alone.
+    assert max(score[i] for i in range(40, 60, 2)) < 0 < min(score[i] for i in range(41, 60, 2)) and score[60] == score[61] == 0

@@ -1,13 +1,14 @@
 """Selecting documents by cross-entropy difference.
 
 Two n-gram models, one of a target corpus and one of the background, have the same
-vocabulary, order and smoothing. A document's score is the mean over its tokens of the loss
-under the target model less the loss under the background model: the lower, the more the
+vocabulary, order and smoothing. A document's score is the mean loss of its words and word
+pairs under the target model less that under the background model: the lower, the more the
 document is like the target and unlike the rest.
 
-Tokens are UTF-8 bytes folded into 64 symbols, so any language is covered, no token is
-unknown, and a table of all sequences of four has a fixed size. It is counted over every
-document.
+Words and pairs are counted over every document, and those that occur twice or more make up
+the vocabulary. Its table stays distributed. Background counts are scaled to the size of the
+target, so what neither model knows costs the same in both. A document's own words do not
+count as evidence about it: they are taken off both counts before it is scored.
 """
 
 from __future__ import annotations
@@ -16,92 +17,134 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.llm.sieve import sieve, sift
+from wellbooks.llm.words import window_hashes, word_hashes
 from wellbooks.llm.workers import share_library
+from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
 
-ORDER = 4
-BITS = 6
-# Weight of the next lower order, in tokens.
-BACKOFF = 5.0
+# Added to every count.
+SMOOTHING = 0.5
+# Entries that workers hold themselves, at most: the most frequent ones. All others are joined.
+FREQUENT = 1 << 20
+# Leading bits of the other entries, in a bitmap that spares joining what is in no other text.
+PLACE_BITS = 27
 
 
-def _symbols() -> np.ndarray:
-    """Symbol of each byte: letters by themselves, capitals as one, blanks, line ends, digits,
-    sentence marks, other marks; bytes above 127 by their low bits, lead bytes apart."""
-    fold = np.full(256, 30, np.uint32)
-    fold[97:123] = np.arange(26)
-    fold[65:91], fold[48:58] = 31, 28
-    fold[[9, 32]], fold[[10, 13]], fold[[ord(c) for c in ".,;:?'\"()-"]] = 26, 27, 29
-    fold[128:192], fold[192:] = 48 + np.arange(64) % 16, 32 + np.arange(64) % 16
-    return fold
+def grams(text: str | None) -> np.ndarray:
+    """Hashes of the words of a text, A to Z lower-cased, which are even, and of its pairs of
+    successive words, which are odd."""
+    words = word_hashes((text or "").encode().lower())
+    return np.concatenate([words & ~np.uint64(1), window_hashes(words, 2) | np.uint64(1)]).view(np.int64)
 
 
-FOLD = _symbols()
-START = np.full(ORDER - 1, 27, np.uint32)
+def count_grams(docs: DataFrame) -> DataFrame:
+    """gram and n: one row per gram and batch of texts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            gram, n = np.unique(np.concatenate([np.zeros(0, np.int64), *map(grams, batch["text"])]), return_counts=True)
+            yield pd.DataFrame({"gram": gram, "n": n})
 
+    return docs.select("text").mapInPandas(count, "gram long, n long")
 
-def sequences(text: str) -> np.ndarray:
-    """Number of the four symbols that end at each token; a text starts as after a line end."""
-    s = np.concatenate([START, FOLD[np.frombuffer(text.encode(), np.uint8)]])
-    n = s.size - ORDER + 1
-    out = np.zeros(n, np.uint32)
-    for i in range(ORDER):
-        out = (out << np.uint32(BITS)) | s[i:i + n]
-    return out
 
+def vocabulary(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """gram, its count in ``docs`` (far) and in ``target`` (near), for grams that recur in ``docs``."""
+    both = count_grams(docs).select("gram", F.col("n").alias("far"), F.lit(0).cast("long").alias("near")).union(
+        count_grams(target).select("gram", F.lit(0).cast("long"), "n"))
+    return both.groupBy("gram").agg(F.sum("far").alias("far"), F.sum("near").alias("near")).filter("far > 1")
 
-def count_sequences(docs: DataFrame) -> np.ndarray:
-    """Counts of all sequences over every text: one row per sequence and batch is summed."""
-    share_library(docs.sparkSession)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [sequences(t) for t in batch["text"] if isinstance(t, str) and t]
-            key, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0), np.zeros(0))
-            yield pd.DataFrame({"key": key.astype("i4"), "n": n.astype("i8")})
-
-    summed = docs.select("text").mapInPandas(count, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    table = np.zeros(1 << ORDER * BITS, np.float32)
-    rows = summed.toPandas()  # at most 2^24 rows of 12 bytes
-    table[rows["key"].to_numpy()] = rows["n"].to_numpy()
-    return table
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of each sequence's last symbol after the others, smoothed by the lower orders."""
-    size, share = 1 << BITS, np.full(1 << BITS, 1 / (1 << BITS), np.float32)
-    for order in range(1, ORDER + 1):
-        # Sequences of this order are the ends of the longer ones.
-        own = counts.reshape(-1, size ** order).sum(0).reshape(-1, size)
-        lower = np.broadcast_to(share.reshape(-1, size), (max(1, own.shape[0]), size)) if order == 1 else \
-            np.tile(share.reshape(-1, size), (size, 1))
-        share = ((own + BACKOFF * lower) / (own.sum(1, keepdims=True) + BACKOFF)).astype(np.float32).ravel()
-    return -np.log2(share)
-
-
-def score_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
+def _least_frequent(table: DataFrame, most: int) -> int:
+    """The power of two that at most ``most`` entries reach with their count."""
+    level = F.floor(F.log2("far"))
+    sizes = {r.level: r["count"] for r in table.groupBy(level.alias("level")).count().collect()}
+    least, held = max(sizes, default=0) + 1, 0
+    while least > 0 and held + sizes.get(least - 1, 0) <= most:
+        least -= 1
+        held += sizes.get(least, 0)
+    return 1 << least
+
+
+def _bitmap(table: DataFrame) -> np.ndarray:
+    place = F.shiftrightunsigned("gram", 64 - PLACE_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    rows = table.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most 2^21 rows
+    words = np.zeros(1 << PLACE_BITS - 6, np.int64)
+    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return words
+
+
+def score_difference(docs: DataFrame, target: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_tokens, target_loss, background_loss and score of every row of ``docs``.
 
-    ``target`` holds the texts to resemble, ``docs`` is the background. Null and empty texts
-    have no tokens, losses of 0 and a score of 0.
+    ``target`` holds the rows of ``docs`` to resemble, which is the background. Losses are in
+    bits. Null and empty texts have no words, losses of 0 and a score of 0.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((losses(count_sequences(target)), losses(count_sequences(docs))))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near, far = tables.value
+    spark = docs.sparkSession
+    share_library(spark)
+    folder = fresh_run_dir(spark, "cross_entropy")
+    vocabulary(docs, target).write.parquet(f"{folder}/vocabulary")
+    table = spark.read.parquet(f"{folder}/vocabulary")
+    # Entries, background size and target size of words and of pairs.
+    sizes = np.zeros((2, 3))
+    for r in table.groupBy(F.col("gram").bitwiseAND(F.lit(1)).alias("pair")).agg(F.count("*"), F.sum("far"), F.sum("near")).collect():
+        sizes[r[0]] = r[1:]
+    scale = sizes[:, 2] / np.maximum(sizes[:, 1], 1)
+    total = np.log2(sizes[:, 2] + SMOOTHING * (sizes[:, 0] + 1))
+    least = _least_frequent(table, frequent)
+    top = table.filter(F.col("far") >= least).toPandas().sort_values("gram")
+    rare = table.filter(F.col("far") < least)
+    shared = spark.sparkContext.broadcast((*(top[c].to_numpy(np.int64) for c in ("gram", "far", "near")), _bitmap(rare)))
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, far, near, bitmap = shared.value
         for batch in batches:
-            found = [sequences(t if isinstance(t, str) else "") for t in batch["text"]]
-            rows = [(s.size, float(near[s].mean(dtype=float)), float(far[s].mean(dtype=float))) if s.size else (0, 0.0, 0.0) for s in found]
-            out = pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out.assign(score=out["target_loss"] - out["background_loss"])
-
-    return docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+            rows = []
+            for text in batch["text"]:
+                gram, n = np.unique(grams(text), return_counts=True)
+                at = np.searchsorted(known, gram)
+                at[at == known.size] = 0
+                held = known[at] == gram if known.size else np.zeros(gram.size, bool)
+                place = (gram.view(np.uint64) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+                open_ = ~held & ((bitmap[place >> 6] >> (place & 63)) & 1 > 0)
+                f, t = (np.where(held, c[at], 0) if known.size else np.zeros(gram.size) for c in (far, near))
+                pair, times = gram & 1, np.where(open_, 0, n)
+                losses = [float((times * (total[pair] - np.log2(np.maximum(c, 0) + SMOOTHING))).sum())
+                          for c in ((f - n) * scale[pair], t, t - n)]
+                rows.append((int(n[pair == 0].sum()), int(n.sum()), *losses, gram[open_], n[open_]))
+            out = pd.DataFrame(rows, columns=["n_tokens", "n_grams", "far", "near", "near_own", "gram", "n"])
+            yield pd.concat([batch[["row_id", "doc_id"]], out], axis=1)
+
+    (docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text").mapInPandas(
+        look_up, "row_id long, doc_id long, n_tokens long, n_grams long, far double, near double, near_own double, gram array<long>, n array<int>")
+     .write.parquet(f"{folder}/rows"))
+    rows = spark.read.parquet(f"{folder}/rows")
+
+    pair = F.col("gram").bitwiseAND(F.lit(1)) == 1
+
+    def loss(count: Column) -> Column:
+        size = F.when(pair, float(total[1])).otherwise(float(total[0]))
+        return F.sum(F.col("n") * (size - F.log2(F.greatest(count, F.lit(0)) + SMOOTHING)))
+
+    single = rows.select("row_id", F.explode(F.arrays_zip("gram", "n")).alias("x")).select("row_id", "x.gram", "x.n")
+    counts = rare.select("gram", F.col("far").alias("f"), F.col("near").alias("t"))
+    f, t = F.coalesce("f", F.lit(0)), F.coalesce("t", F.lit(0))
+    joined = single.join(counts, "gram", "left").groupBy("row_id").agg(
+        loss((f - F.col("n")) * F.when(pair, float(scale[1])).otherwise(float(scale[0]))).alias("far_rare"),
+        loss(t).alias("near_rare"), loss(t - F.col("n")).alias("near_own_rare"))
+    own = target.select("doc_id").distinct().withColumn("own", F.lit(True))
+    all_rows = rows.drop("gram", "n").join(joined, "row_id", "left").join(own, "doc_id", "left")
+
+    def mean(name: str) -> Column:
+        return F.when(F.col("n_grams") > 0, (F.col(name) + F.coalesce(f"{name}_rare", F.lit(0.0))) / F.col("n_grams")).otherwise(0.0)
+
+    return (all_rows.select("doc_id", "n_tokens", F.when(F.col("own"), mean("near_own")).otherwise(mean("near")).alias("target_loss"),
+                            mean("far").alias("background_loss"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
 def run_lm_score(spark: SparkSession, data_dir: str) -> DataFrame:
