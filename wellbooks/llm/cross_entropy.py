@@ -30,6 +30,8 @@ from wellbooks.sources import table_scan
 SMOOTHING = 0.5
 # Entries that workers hold themselves, at most: the most frequent ones. All others are joined.
 FREQUENT = 1 << 20
+# Texts are counted together until they have so many characters.
+PIECE = 1 << 23
 # Leading bits of the other entries, in a bitmap that spares joining what is in no other text.
 PLACE_BITS = 27
 
@@ -42,11 +44,13 @@ def grams(text: str | None) -> np.ndarray:
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """gram and n: one row per gram and batch of texts."""
+    """gram and n: one row per gram and piece of the corpus."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            gram, n = np.unique(np.concatenate([np.zeros(0, np.int64), *map(grams, batch["text"])]), return_counts=True)
-            yield pd.DataFrame({"gram": gram, "n": n})
+            piece = batch["text"].str.len().fillna(0).cumsum() // PIECE
+            for _, texts in batch["text"].groupby(piece.to_numpy()):
+                gram, n = np.unique(np.concatenate([*map(grams, texts)]), return_counts=True)
+                yield pd.DataFrame({"gram": gram, "n": n})
 
     return docs.select("text").mapInPandas(count, "gram long, n long")
 
@@ -72,9 +76,9 @@ def _least_frequent(table: DataFrame, most: int) -> int:
 def _bitmap(table: DataFrame) -> np.ndarray:
     place = F.shiftrightunsigned("gram", 64 - PLACE_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
-    rows = table.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most 2^21 rows
+    rows = table.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()  # at most 2^21 rows
     words = np.zeros(1 << PLACE_BITS - 6, np.int64)
-    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return words
 
 
@@ -96,9 +100,9 @@ def score_difference(docs: DataFrame, target: DataFrame, frequent: int = FREQUEN
     scale = sizes[:, 2] / np.maximum(sizes[:, 1], 1)
     total = np.log2(sizes[:, 2] + SMOOTHING * (sizes[:, 0] + 1))
     least = _least_frequent(table, frequent)
-    top = table.filter(F.col("far") >= least).toPandas().sort_values("gram")
+    top = table.filter(F.col("far") >= least).toArrow().sort_by("gram")
     rare = table.filter(F.col("far") < least)
-    shared = spark.sparkContext.broadcast((*(top[c].to_numpy(np.int64) for c in ("gram", "far", "near")), _bitmap(rare)))
+    shared = spark.sparkContext.broadcast((*(top[c].to_numpy() for c in ("gram", "far", "near")), _bitmap(rare)))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, far, near, bitmap = shared.value
@@ -151,5 +155,5 @@ def run_lm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus."""
     docs = table_scan(spark, data_dir, "documents", ["doc_id", "text"])
     good = table_scan(spark, data_dir, "labels", ["doc_id", "quality"]).filter("quality = 1").select("doc_id").distinct()
-    target = sift(docs, F.col("doc_id"), sieve(F.col("doc_id"), good)).join(good, "doc_id", "left_semi")
+    target = sift(docs, F.col("doc_id"), sieve(F.col("doc_id"), good)).join(good, "doc_id")
     return score_difference(docs, target)

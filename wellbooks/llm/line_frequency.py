@@ -119,7 +119,7 @@ def holders(docs: DataFrame, held: DataFrame) -> DataFrame:
     """Row key, as doc_id, and text of the documents in ``held``, equal rows once."""
     keys = held.select(F.col("row_key").alias("doc_id")).distinct()
     texts = docs.select(_row_key().alias("doc_id"), "text")
-    return sift(texts, F.col("doc_id"), sieve(F.col("doc_id"), keys)).join(keys, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return sift(texts, F.col("doc_id"), sieve(F.col("doc_id"), keys)).join(keys, "doc_id").dropDuplicates(["doc_id"])
 
 
 def common_lines(held: DataFrame, groups: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
