@@ -68,3 +68,12 @@ def test_contains_names_join_matches_brute_force(spark):
     want = sorted({(o.strip().upper(), i.strip().upper()) for o in outer for i in inner
                    if o.strip() and i.strip() and i.strip().upper() in o.strip().upper()})
     assert got == want
+
+
+def test_stored_open_headers_are_closed(spark, sf_small):
+    stored = spark.read.parquet(f"{sf_small}/alloc_group.parquet").filter("eff_dt_to = date'9999-12-31' and size(wells) > 0")
+    still_open = {r[0] for r in stored.select(F.trim("prop_no")).collect()}
+    rows = allocation.run_allocation_headers(spark, sf_small).collect()
+    assert still_open and not still_open & {r.source_prop_no for r in rows if r.eff_dt_to == OPEN_END}
+    closed = {r.source_prop_no for r in rows if (r.eff_dt_from, r.eff_dt_to) == (dt.datetime(2024, 12, 1), dt.datetime(2024, 12, 31))}
+    assert still_open <= closed and any(r.eff_dt_from == dt.datetime(2025, 1, 1) for r in rows)

@@ -72,20 +72,32 @@ def allocation_headers(property_master: DataFrame, headers: DataFrame, lines: Da
     return kept.unionByName(opened)
 
 
-def run_allocation_headers(spark: SparkSession, data_dir: str, month: dt.date = defaults.ALLOCATION_MONTH,
+def stored_groups(alloc_group: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headers of the stored allocation groups, and the sources whose groups have wells."""
+    source = F.trim("prop_no").alias("source_prop_no")
+    headers = alloc_group.select(source, *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("eff_dt_from", "eff_dt_to")])
+    return headers.distinct(), alloc_group.filter(F.size("wells") > 0).select(source).distinct()
+
+
+def month_after(headers: DataFrame) -> dt.date:
+    """The month after the last one that a header begins in."""
+    last = headers.agg(F.max("eff_dt_from")).first()[0]
+    return dt.date(last.year + last.month // 12, last.month % 12 + 1, 1) if last else defaults.ALLOCATION_MONTH
+
+
+def run_allocation_headers(spark: SparkSession, data_dir: str, month: dt.date | None = None,
                            header_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Close and open the month's headers. Stored headers and lines come from
-    ``header_dir`` when given; otherwise the month starts from no headers and the
-    month's basin lines."""
+    ``header_dir`` when given, otherwise from the stored allocation groups. Without
+    ``month`` it is the one after the last stored."""
     out = out_dir or fresh_run_dir(spark, "allocation_headers")
     master = table_scan(spark, data_dir, "property_master")
     if header_dir:
         headers = spark.read.parquet(f"{header_dir}/allocation_header")
         lines = spark.read.parquet(f"{header_dir}/allocation_line")
     else:
-        headers = spark.createDataFrame([], HEADER_SCHEMA)
-        lines = spark.createDataFrame([], LINE_SCHEMA)
-    result = allocation_headers(master, headers, lines, month)
+        headers, lines = stored_groups(table_scan(spark, data_dir, "alloc_group"))
+    result = allocation_headers(master, headers, lines, month or month_after(headers))
     result.write.mode("overwrite").parquet(f"{out}/allocation_header")
     return spark.read.parquet(f"{out}/allocation_header")
 
