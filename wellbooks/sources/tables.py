@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "property_master", "revenue_run", "revenue_line", "revenue_tax", "ownership",
     "oil_production", "tract", "well_change", "journal_line", "workflow_log",
-    "payout_ledger", "gas_volume",
+    "payout_ledger", "gas_volume", "well_setup", "alloc_group", "property_attribute", "org_node",
 )
 
 
