@@ -7,6 +7,7 @@ values its ``run_*`` entry uses when the caller gives none.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 # The operating company's owner number: it holds the working interest in the wells it runs.
 OPERATOR_OWNERS = ("00000100",)
@@ -32,3 +33,7 @@ CLOSE_AT = dt.datetime(2024, 12, 31)
 RUN_CLOCK = dt.datetime(2025, 1, 15, 8, 0, 0)
 # Month whose cost-allocation groups are closed and opened.
 ALLOCATION_MONTH = dt.date(2024, 12, 1)
+# Balance from which an owner is paid.
+MINIMUM_PAYMENT = Decimal("100.00")
+# Purchasers on whose purchases the company pays severance tax itself, and since which production month.
+SELF_PAID_PURCHASERS = {"09000006": dt.date(2019, 1, 1), "09000009": dt.date(2021, 1, 1), "09000037": dt.date(2023, 1, 1)}
