@@ -74,7 +74,7 @@ def test_report_reconciliation_and_cheque(spark, sf_small):
     assert {"PROP", "DISP"} <= kinds
     recon = royalty.run_royalty_reconciliation(spark, sf_small, out_dir=out + "/b")
     disp_total = report.filter(F.col("line_type") == "DISP").agg(F.sum("roy_due")).first()[0] or 0
-    spread_total = recon.agg(F.sum("rpt_ut_roy_due")).first()[0] or 0
+    spread_total = recon.agg(F.sum("reported_royalty")).first()[0] or 0
     assert float(spread_total) == pytest.approx(float(disp_total), abs=0.01 * max(1, recon.count()))
     lines = royalty.run_royalty_payment(spark, sf_small, out_dir=out + "/c")
     nums = sorted(r.line_no for r in lines.collect())
@@ -82,7 +82,20 @@ def test_report_reconciliation_and_cheque(spark, sf_small):
     # A processed cheque refuses the period and leaves the tables as they were.
     hdr = spark.read.parquet(out + "/c/cheque_header").withColumn("status", F.lit("PRO"))
     dtl = spark.read.parquet(out + "/c/cheque_detail")
-    recon_df = spark.read.parquet(out + "/c/royalty_verify")
+    recon_df = spark.read.parquet(out + "/c/royalty_reconciliation")
     h2, d2, seq, refused = royalty.royalty_payment(recon_df, hdr, dtl, 2, royalty.defaults.PRODUCTION_MONTH,
                                                    royalty.defaults.RUN_CLOCK)
     assert refused and seq == 2 and d2.count() == dtl.count()
+
+
+def test_close_is_for_a_royalty_owner_and_shows_booked_wells_without_production(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/revenue_line.parquet")
+    month = royalty.defaults.PRODUCTION_MONTH
+    lessor = royalty.main_lessor(lines, month)
+    assert lines.filter((F.col("ownr_ba_no") == lessor) & (F.col("ownr_int_type_cd") == "RI") & (F.col("prdn_dt") == month)).count() > 0
+    production = spark.read.parquet(f"{sf_small}/oil_production.parquet")
+    tracts = spark.read.parquet(f"{sf_small}/tract.parquet")
+    report = royalty.royalty_report(production, tracts, lines, month, lessor)
+    booked = royalty.lessor_oil_lines(lines, month, lessor).groupBy("prop_no").agg(F.sum("act_ownr_grs_amt").alias("v")).collect()
+    got = {r.prop_no: r for r in royalty.royalty_reconciliation(report, production.limit(0), tracts, lines, month, lessor).collect()}
+    assert booked and all(got[b.prop_no].booked_value == b.v and got[b.prop_no].reported_value is None for b in booked)

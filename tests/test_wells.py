@@ -46,10 +46,22 @@ def test_upsert_twice_and_in_any_split(spark, sf_small):
     once, _ = wells.well_master_upsert(changes, master, CLOCK)
     twice, _ = wells.well_master_upsert(changes, once, CLOCK)
     _same(once, twice)
-    msgs = wells.acting_messages(changes)
-    late = wells.message_state(msgs.filter(F.col("msg_seq") % 3 == 0))
-    early = wells.message_state(msgs.filter(F.col("msg_seq") % 3 != 0))
-    _same(wells.apply_state(master, wells.merge_states(late, early), CLOCK), once)
+    late, early = changes.filter(F.col("msg_seq") % 3 == 0), changes.filter(F.col("msg_seq") % 3 != 0)
+    mixed, _ = wells.well_master_upsert(late.unionByName(early).unionByName(late), master, CLOCK)
+    _same(mixed, once)
+
+
+def test_one_row_of_a_message_number_applies(spark):
+    # Made-up messages: number 5 was delivered twice with other contents; the one received last counts.
+    schema = ("msg_seq long, received_ts timestamp_ntz, uwi string, property_number string, well_name string, "
+              "basin string, well_orientation string, acq_flag string")
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    changes = spark.createDataFrame([(5, late, "U1", "P1", "SENT AGAIN", None, None, "Y"), (5, early, "U1", "P1", "ZZZ", "B", "VRT", "Y"),
+                                     (6, late, "U2", "P2", "TWO", "B", None, "Y"), (6, early, "U3", "P3", "THREE", "B", None, "Y")], schema)
+    master = spark.createDataFrame([], "prop_no string, prop_nm string, prop_type_cd string, prop_stat_cd string, "
+                                       "basin string, well_orientation string, updt_user string, updt_dt timestamp_ntz")
+    new, _ = wells.well_master_upsert(changes, master, CLOCK)
+    assert {(r.prop_no, r.prop_nm, r.basin, r.well_orientation) for r in new.collect()} == {("P1", "SENT AGAIN", None, "HRZ"), ("P2", "TWO", "B", "HRZ")}
 
 
 def test_property_held_by_other_uwi_is_refused(spark):

@@ -19,8 +19,6 @@ PRODUCTION_MONTH = dt.date(2024, 6, 1)
 ROLLOVER_PURCHASERS = ("09000037", "09000006", "09000009")
 # Start of the rolled-over tax rules.
 ROLLOVER_START = dt.datetime(2025, 1, 1)
-# The state land office: the royalty owner the lessor's oil report is filed for.
-LESSOR_OWNER = "00000100"
 # Business segment that converted journal lines are booked in.
 CONVERSION_SEGMENT = "CNV"
 # Accounting month replaced in the month-replacement job.

@@ -23,15 +23,15 @@ NO_DATE = dt.datetime(1900, 1, 1)
 
 
 def latest_event(workflow_log: DataFrame, condition, prefix: str) -> DataFrame:
-    """Per batch, the latest event matching ``condition`` by a person (the scheduler
-    account and events without a user are ignored); ties on time go to the smaller user."""
-    events = workflow_log.filter(condition & (F.col("ad_user") != SCHEDULER_USER))
+    """Per batch, the latest event matching ``condition`` that the scheduler account did not
+    cause; ties on time go to the smaller user, events without a user last."""
+    events = workflow_log.filter(condition & ~F.col("ad_user").eqNullSafe(F.lit(SCHEDULER_USER)))
     # Two grouped aggregations, both combined map-side, so a batch with very many
     # events never lands whole in one task: the latest time, then the smallest user at it.
     latest = events.groupBy("idbeowner").agg(F.max("created").alias("_at"))
     at_latest = events.join(latest, (events["idbeowner"] == latest["idbeowner"])
                             & (events["created"] == latest["_at"]), "left_semi")
-    return (at_latest.groupBy("idbeowner").agg(F.min(F.struct("ad_user", "created")).alias("_e"))
+    return (at_latest.groupBy("idbeowner").agg(F.min(F.struct(F.col("ad_user").isNull(), "ad_user", "created")).alias("_e"))
             .select(F.col("idbeowner").alias(f"{prefix}_batch"),
                     F.col("_e.created").alias(f"{prefix}_at"), F.col("_e.ad_user").alias(f"{prefix}_user")))
 
@@ -88,9 +88,9 @@ _CATEGORY_SQL = """CASE WHEN NOT regexp_full_match(coalesce(keyfull, ''), '[0-9]
 
 JOURNAL_POPULATION_SQL = f"""
 WITH a AS (SELECT idbeowner, created, ad_user, row_number() OVER (PARTITION BY idbeowner ORDER BY created DESC, ad_user) rn
-           FROM workflow_log WHERE origworkflowstatus = 10 AND newworkflowstatus = 70 AND ad_user <> 'svc_wfsched'),
+           FROM workflow_log WHERE origworkflowstatus = 10 AND newworkflowstatus = 70 AND ad_user IS DISTINCT FROM 'svc_wfsched'),
 p AS (SELECT idbeowner, created, ad_user, row_number() OVER (PARTITION BY idbeowner ORDER BY created DESC, ad_user) rn
-      FROM workflow_log WHERE newworkflowstatus IN (90, 100) AND ad_user <> 'svc_wfsched')
+      FROM workflow_log WHERE newworkflowstatus IN (90, 100) AND ad_user IS DISTINCT FROM 'svc_wfsched')
 SELECT j.line_id, coalesce(j.batchuserkey, 'NO BATCH NAME') AS batch_name,
        left(j.keyfull, 4) AS general, right(left(j.keyfull, 9), 4) AS sub,
        {_CATEGORY_SQL} AS category,

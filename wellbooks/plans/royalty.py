@@ -26,14 +26,27 @@ from wellbooks.sources.sinks import overwrite_table, replace_period
 MONEY = "decimal(13,2)"
 
 
-def lessor_oil_lines(revenue_line: DataFrame, month: dt.date, lessor: str) -> DataFrame:
+# Interest type of owners who are paid a royalty, as a lessor is.
+ROYALTY_INTEREST = "RI"
+
+
+def main_lessor(revenue_line: DataFrame, month: dt.date) -> str | None:
+    """The royalty owner with the most booked oil value in ``month``, ties to the smallest number: whom the
+    close is for unless its caller names a lessor."""
+    totals = (revenue_line.filter((norm("ownr_int_type_cd") == ROYALTY_INTEREST) & (F.col("maj_prod_cd") == "100") & (F.col("prdn_dt") == F.lit(month)))
+              .groupBy("ownr_ba_no").agg(F.sum(zero_if_null("act_ownr_grs_amt")).alias("value")))
+    first = totals.agg(F.min_by("ownr_ba_no", F.struct(-F.col("value"), "ownr_ba_no")).alias("owner")).first()
+    return first["owner"]
+
+
+def lessor_oil_lines(revenue_line: DataFrame, month: dt.date, lessor: str | None) -> DataFrame:
     return (revenue_line
             .filter((F.col("ownr_ba_no") == lessor) & (F.col("maj_prod_cd") == "100")
                     & (F.col("prdn_dt") == F.lit(month)))
             .withColumn("prop_no", norm("prop_no")))
 
 
-def well_prices(revenue_line: DataFrame, month: dt.date, lessor: str) -> DataFrame:
+def well_prices(revenue_line: DataFrame, month: dt.date, lessor: str | None) -> DataFrame:
     """Lessor's booked oil value over volume per well; NULL when the volume is 0."""
     return (lessor_oil_lines(revenue_line, month, lessor)
             .groupBy("prop_no")
@@ -45,7 +58,7 @@ def tract_rows(tract: DataFrame) -> DataFrame:
     return tract.withColumn("prop_no", norm("prop_no")).withColumn("unit_no", blank_to_null("unit_no"))
 
 
-def royalty_price_basis(revenue_line: DataFrame, tract: DataFrame, month: dt.date, lessor: str) -> DataFrame:
+def royalty_price_basis(revenue_line: DataFrame, tract: DataFrame, month: dt.date, lessor: str | None) -> DataFrame:
     """WELL rows: price per well. LEASE rows: the top well price per lease and unit,
     over every tract version of those wells (expired ones too)."""
     wells = well_prices(revenue_line, month, lessor)
@@ -60,15 +73,17 @@ def royalty_price_basis(revenue_line: DataFrame, tract: DataFrame, month: dt.dat
 
 
 def run_royalty_price_basis(spark: SparkSession, data_dir: str, month: dt.date = defaults.PRODUCTION_MONTH,
-                            lessor: str = defaults.LESSOR_OWNER) -> DataFrame:
-    return royalty_price_basis(table_scan(spark, data_dir, "revenue_line"), table_scan(spark, data_dir, "tract"),
-                               month, lessor)
+                            lessor: str | None = None) -> DataFrame:
+    lines = table_scan(spark, data_dir, "revenue_line")
+    return royalty_price_basis(lines, table_scan(spark, data_dir, "tract"), month, lessor or main_lessor(lines, month))
 
 
 _WELL_PRICE_SQL = f"""SELECT upper(trim(prop_no)) AS prop_no,
        CASE WHEN SUM(act_ownr_grs_vol) <> 0 THEN CAST(SUM(act_ownr_grs_amt) AS DOUBLE) / CAST(SUM(act_ownr_grs_vol) AS DOUBLE) END AS price
-FROM revenue_line WHERE ownr_ba_no = '{defaults.LESSOR_OWNER}' AND maj_prod_cd = '100'
-  AND prdn_dt = DATE '{defaults.PRODUCTION_MONTH}' GROUP BY 1"""
+FROM revenue_line WHERE maj_prod_cd = '100' AND prdn_dt = DATE '{defaults.PRODUCTION_MONTH}' AND ownr_ba_no = (
+  SELECT ownr_ba_no FROM revenue_line WHERE upper(trim(ownr_int_type_cd)) = '{ROYALTY_INTEREST}' AND maj_prod_cd = '100'
+    AND prdn_dt = DATE '{defaults.PRODUCTION_MONTH}' GROUP BY 1 ORDER BY sum(coalesce(act_ownr_grs_amt, 0)) DESC, 1 LIMIT 1)
+GROUP BY 1"""
 
 ROYALTY_PRICE_BASIS_SQL = f"""
 WITH w AS ({_WELL_PRICE_SQL}),
@@ -118,7 +133,7 @@ def period_label(month: dt.date) -> str:
 
 
 def royalty_report(oil_production: DataFrame, tract: DataFrame, revenue_line: DataFrame,
-                   month: dt.date, lessor: str) -> DataFrame:
+                   month: dt.date, lessor: str | None) -> DataFrame:
     """The lessor's monthly oil report: PROP, DISP (code 0 sales, code 8 skim), TRACT
     (units only) and PURCH record types in one sparse table, money in cents.
 
@@ -185,64 +200,72 @@ def royalty_report(oil_production: DataFrame, tract: DataFrame, revenue_line: Da
 
 
 def run_royalty_report(spark: SparkSession, data_dir: str, month: dt.date = defaults.PRODUCTION_MONTH,
-                       lessor: str = defaults.LESSOR_OWNER, out_dir: str | None = None) -> DataFrame:
+                       lessor: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Build the report and store it as the period's partition of the report table."""
     out = out_dir or fresh_run_dir(spark, "royalty_report")
+    lines = table_scan(spark, data_dir, "revenue_line")
     report = royalty_report(table_scan(spark, data_dir, "oil_production"), table_scan(spark, data_dir, "tract"),
-                            table_scan(spark, data_dir, "revenue_line"), month, lessor)
+                            lines, month, lessor or main_lessor(lines, month))
     return replace_period(report, f"{out}/royalty_report", "prod_date", period_label(month), schema=report.schema)
 
 
 # ---------------------------------------------------------------- reconciliation
 
 def royalty_reconciliation(report: DataFrame, oil_production: DataFrame, tract: DataFrame,
-                           revenue_line: DataFrame, month: dt.date, lessor: str) -> DataFrame:
-    """Reported against booked royalty per well.
+                           revenue_line: DataFrame, month: dt.date, lessor: str | None) -> DataFrame:
+    """Reported against booked royalty per well and unit.
 
-    The disposition lines are read back as stored (rounded to cents) and spread over
-    the group's wells by sales plus skim; booked value, volume and royalty come from
-    the lessor's revenue lines of the month. ``ut_diff`` is reported minus booked.
+    The disposition lines are read back as stored (rounded to cents) and spread over the
+    group's wells by sales plus skim. Booked value, volume and royalty come from the lessor's
+    revenue lines of the month; wells with bookings but no production have a row as well.
+    ``difference`` is reported minus booked royalty.
     """
     disp = (report.filter(F.col("line_type") == "DISP")
             .groupBy(F.col("univ_lse_no").alias("lease_label"), "unit_no")
-            .agg(F.sum("mkt_val").alias("rpt_val"), F.sum("roy_due").alias("rpt_roy"),
-                 F.sum("volume").alias("rpt_vol")))
+            .agg(F.sum("mkt_val").alias("reported_value"), F.sum("roy_due").alias("reported_royalty"),
+                 F.sum("volume").alias("reported_volume")))
     prod = (month_production(oil_production, month)
             .groupBy("well_no").agg(F.sum(zero_if_null("sales") + zero_if_null("skim")).alias("weight")))
     blend = royalty_blend_rate(tract)
     members = (prod.join(blend, prod["well_no"] == blend["prop_no"], "inner")
-               .select("prop_no", "lease_label", "unit_no", "weight", "blend"))
-    spread = prorate(disp, members, ["lease_label", "unit_no"], "weight", ["rpt_val", "rpt_roy", "rpt_vol"])
+               .select("prop_no", "lease_label", "unit_no", "weight"))
+    measures = ("value", "royalty", "volume")
+    spread = prorate(disp, members, ["lease_label", "unit_no"], "weight", [f"reported_{m}" for m in measures]).drop("weight")
     booked = (lessor_oil_lines(revenue_line, month, lessor)
               .groupBy("prop_no")
-              .agg(F.sum("act_ownr_grs_amt").alias("rd_val"), F.sum("act_ownr_grs_vol").alias("rd_vol")))
-    j = spread.join(booked, "prop_no", "left")
-    rd_roy = F.col("rd_val") * F.col("blend")
-    return j.select(
-        "prop_no", F.col("lease_label").alias("lse_no"), "unit_no",
-        F.col("rd_val").cast(MONEY).alias("rd_amt_prop_grs_val"),
-        F.col("rpt_val").cast(MONEY).alias("rpt_amt_prop_grs_val"),
-        F.col("rd_vol").cast(MONEY).alias("rd_amt_prop_grs_vol"),
-        F.col("rpt_vol").cast(MONEY).alias("rpt_amt_prop_grs_vol"),
-        F.when(F.col("rd_vol") != 0, F.col("rd_val") / F.col("rd_vol")).cast(MONEY).alias("rd_price"),
-        F.when(F.col("rpt_vol") != 0, F.col("rpt_val") / F.col("rpt_vol")).cast(MONEY).alias("rpt_price"),
-        rd_roy.cast(MONEY).alias("rd_ut_roy_due"),
-        F.col("rpt_roy").cast(MONEY).alias("rpt_ut_roy_due"),
-        (F.col("rpt_roy").cast(MONEY) - F.coalesce(rd_roy.cast(MONEY), F.lit(0))).cast(MONEY).alias("ut_diff"))
+              .agg(F.sum("act_ownr_grs_amt").alias("booked_value"), F.sum("act_ownr_grs_vol").alias("booked_volume"))
+              .join(blend.select("prop_no", "lease_label", "unit_no", "blend"), "prop_no", "left")
+              .withColumn("booked_royalty", F.col("booked_value") * F.col("blend")).drop("blend"))
+    # Both sides hold one row per well and unit at most, so stacking and summing them is a full join on NULL-safe keys.
+    sides = [f"{side}_{m}" for side in ("booked", "reported") for m in measures]
+    both = (spread.unionByName(booked, allowMissingColumns=True).groupBy("prop_no", "lease_label", "unit_no")
+            .agg(*[F.sum(c).cast(MONEY).alias(c) for c in sides]))
+
+    def price(side: str) -> Column:
+        return F.when(F.col(f"{side}_volume") != 0, F.col(f"{side}_value") / F.col(f"{side}_volume")).cast(MONEY)
+
+    return both.withColumns({
+        "booked_price": price("booked"), "reported_price": price("reported"),
+        "difference": (zero_if_null("reported_royalty") - zero_if_null("booked_royalty")).cast(MONEY)})
 
 
 def run_royalty_reconciliation(spark: SparkSession, data_dir: str, month: dt.date = defaults.PRODUCTION_MONTH,
-                               lessor: str = defaults.LESSOR_OWNER, out_dir: str | None = None) -> DataFrame:
+                               lessor: str | None = None, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_run_dir(spark, "royalty_reconciliation")
+    lines = table_scan(spark, data_dir, "revenue_line")
+    lessor = lessor or main_lessor(lines, month)
     report = run_royalty_report(spark, data_dir, month, lessor, out_dir=out)
-    recon = royalty_reconciliation(report, table_scan(spark, data_dir, "oil_production"),
-                                   table_scan(spark, data_dir, "tract"), table_scan(spark, data_dir, "revenue_line"),
-                                   month, lessor)
-    return overwrite_table(recon, f"{out}/royalty_verify")
+    recon = royalty_reconciliation(report, table_scan(spark, data_dir, "oil_production"), table_scan(spark, data_dir, "tract"),
+                                   lines, month, lessor)
+    return overwrite_table(recon, f"{out}/royalty_reconciliation")
 
 
 # ---------------------------------------------------------------- cheque
 
+def cheque_number(month: dt.date) -> str:
+    return f"ROYALTY-{period_label(month)}-OIL"
+
+
 HEADER_SCHEMA = "cheque_no string, period string, seq_no long, total decimal(23,2), status string, created_at timestamp_ntz"
 DETAIL_SCHEMA = "cheque_no string, line_no long, prop_no string, unit_no string, amount decimal(13,2)"
 
@@ -255,12 +278,12 @@ def royalty_payment(recon: DataFrame, headers: DataFrame, details: DataFrame, ne
     A period whose cheque is already processed (status PRO) is refused and the tables
     come back unchanged.
     """
-    cheque = f"UT-{period_label(month)}-OIL"
+    cheque = cheque_number(month)
     finalized = headers.filter((F.col("cheque_no") == cheque) & (norm("status") == "PRO"))
     if not finalized.isEmpty():
         return headers, details, next_seq, True
-    lines = (recon.filter(F.coalesce(F.col("rpt_ut_roy_due") != 0, F.lit(False)))
-             .groupBy("prop_no", "unit_no").agg(F.sum("rpt_ut_roy_due").cast("decimal(13,2)").alias("amount")))
+    lines = (recon.filter(F.coalesce(F.col("reported_royalty") != 0, F.lit(False)))
+             .groupBy("prop_no", "unit_no").agg(F.sum("reported_royalty").cast("decimal(13,2)").alias("amount")))
     numbered = global_row_number(lines, [F.col("prop_no").asc_nulls_first(), F.col("unit_no").asc_nulls_first()],
                                  "line_no")
     new_detail = numbered.select(F.lit(cheque).alias("cheque_no"), "line_no", "prop_no", "unit_no", "amount")
@@ -274,7 +297,7 @@ def royalty_payment(recon: DataFrame, headers: DataFrame, details: DataFrame, ne
 
 
 def run_royalty_payment(spark: SparkSession, data_dir: str, month: dt.date = defaults.PRODUCTION_MONTH,
-                        lessor: str = defaults.LESSOR_OWNER, as_of: dt.datetime = defaults.RUN_CLOCK,
+                        lessor: str | None = None, as_of: dt.datetime = defaults.RUN_CLOCK,
                         cheque_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Close the period: reconcile, then write the cheque tables and the advanced
     counter to a fresh folder. Returns the cheque's numbered lines with header fields."""
@@ -292,7 +315,7 @@ def run_royalty_payment(spark: SparkSession, data_dir: str, month: dt.date = def
     hdr = overwrite_table(hdr, f"{out}/cheque_header")
     dtl = overwrite_table(dtl, f"{out}/cheque_detail")
     overwrite_table(spark.createDataFrame([(seq,)], "next_seq long"), f"{out}/cheque_counter")
-    cheque = f"UT-{period_label(month)}-OIL"
+    cheque = cheque_number(month)
     return (dtl.filter(F.col("cheque_no") == cheque)
             .join(hdr.select("cheque_no", "period", "seq_no", "status"), "cheque_no", "inner"))
 

@@ -94,38 +94,6 @@ SELECT p AS prop_no, t AS attr_type_cd, v AS attr_value, d AS eff_dt_from,
 LEASE_COLUMNS = "prop_no string, lease_no string, eff_dt_from date, eff_dt_to date"
 
 
-def continue_leases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Versions from messages sorted by property and number, which carry the open version they start from.
-
-    Only the current version of one property is kept, so a property's messages may be any number.
-    """
-    prop, lease, start, well_class, done = None, None, None, None, []
-
-    def closed(end: dt.date) -> tuple:
-        return prop, lease, start, end
-
-    for batch in batches:
-        for m in batch.itertuples(index=False):
-            if m.prop_no != prop:
-                if prop is not None:
-                    done.append(closed(OPEN_DATE))
-                prop, lease, start, well_class = m.prop_no, m.open_lease, m.open_from, m.open_class
-                if not m.has_open:
-                    lease, start, well_class = m.lease_no, m.month, m.well_class
-                    continue
-            both = ("" if m.permit_flag else m.lease_no) != (lease or "") and well_class is not None and m.well_class != well_class
-            well_class = m.well_class
-            if not both:
-                lease = m.lease_no
-            elif start is None or start < m.month:
-                done.append(closed(m.month - dt.timedelta(days=1)))
-                lease, start = m.lease_no, m.month
-        yield pd.DataFrame(done, columns=["prop_no", "lease_no", "eff_dt_from", "eff_dt_to"], dtype=object)
-        done = []
-    if prop is not None:
-        yield pd.DataFrame([closed(OPEN_DATE)], columns=["prop_no", "lease_no", "eff_dt_from", "eff_dt_to"], dtype=object)
-
-
 def well_lease_versions(property_attribute: DataFrame, messages: DataFrame) -> DataFrame:
     """The tax-lease history of every property, continued by messages in their order.
 
@@ -143,11 +111,40 @@ def well_lease_versions(property_attribute: DataFrame, messages: DataFrame) -> D
     held = latest_open(_history(property_attribute, CLASS), "attr_value").select("prop_no", F.col("value").alias("open_class"))
     rows = (messages.select("prop_no", "msg_seq", "lease_no", "permit_flag", "well_class", F.to_date(F.date_trunc("month", "received_ts")).alias("month"))
             .join(lease, "prop_no", "left").join(held, "prop_no", "left").withColumn("has_open", F.coalesce("has_open", F.lit(False))))
-    continued = rows.repartition("prop_no").sortWithinPartitions("prop_no", "msg_seq").mapInPandas(continue_leases, LEASE_COLUMNS)
+
+    def continued(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A sorted stream: only the current version of one property is kept, however many messages it has.
+        prop, lease, start, well_class, done = None, None, None, None, []
+
+        def closed(end: dt.date) -> tuple:
+            return prop, lease, start, end
+
+        for batch in batches:
+            for m in batch.itertuples(index=False):
+                if m.prop_no != prop:
+                    if prop is not None:
+                        done.append(closed(OPEN_DATE))
+                    prop, lease, start, well_class = m.prop_no, m.open_lease, m.open_from, m.open_class
+                    if not m.has_open:
+                        lease, start, well_class = m.lease_no, m.month, m.well_class
+                        continue
+                both = ("" if m.permit_flag else m.lease_no) != (lease or "") and well_class is not None and m.well_class != well_class
+                well_class = m.well_class
+                if not both:
+                    lease = m.lease_no
+                elif start is None or start < m.month:
+                    done.append(closed(m.month - dt.timedelta(days=1)))
+                    lease, start = m.lease_no, m.month
+            yield pd.DataFrame(done, columns=["prop_no", "lease_no", "eff_dt_from", "eff_dt_to"], dtype=object)
+            done = []
+        if prop is not None:
+            yield pd.DataFrame([closed(OPEN_DATE)], columns=["prop_no", "lease_no", "eff_dt_from", "eff_dt_to"], dtype=object)
+
+    new = rows.repartition("prop_no").sortWithinPartitions("prop_no", "msg_seq").mapInPandas(continued, LEASE_COLUMNS)
     replaced = lease.join(messages.select("prop_no"), "prop_no", "left_semi").select(F.col("prop_no").alias("_p"), "open_lease", "open_from")
     same = ((F.col("prop_no") == F.col("_p")) & F.col("lease_no").eqNullSafe(F.col("open_lease")) & F.col("eff_dt_from").eqNullSafe(F.col("open_from"))
             & (F.col("eff_dt_to") == F.lit(OPEN_DATE)))
-    return versions.join(replaced, same, "left_anti").unionByName(continued)
+    return versions.join(replaced, same, "left_anti").unionByName(new)
 
 
 def run_well_lease_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -377,8 +377,7 @@ FROM {_ACTING_SQL} WHERE property_number IS NOT NULL AND coalesce(trim(well_name
 # ---------------------------------------------------------------- property master
 
 def message_state(msgs: DataFrame) -> DataFrame:
-    """Per property and UWI: its first message and the last (non-NULL) name, basin and
-    orientation. States of disjoint message sets merge with :func:`merge_states`."""
+    """Per property and UWI: its first message and the last (non-NULL) name, basin and orientation."""
     return (msgs.filter(F.col("prop_no").isNotNull())
             .groupBy("prop_no", "uwi")
             .agg(F.min("msg_seq").alias("first_seq"),
@@ -387,13 +386,6 @@ def message_state(msgs: DataFrame) -> DataFrame:
                  F.max(_last_non_null(F.col("well_orientation"))).alias("orient_s")))
 
 
-def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two states; the result is the state of all their messages together."""
-    return (a.unionByName(b).groupBy("prop_no", "uwi")
-            .agg(F.min("first_seq").alias("first_seq"), F.max("name_s").alias("name_s"),
-                 F.max("basin_s").alias("basin_s"), F.max("orient_s").alias("orient_s")))
-
-
 def holders(state: DataFrame) -> DataFrame:
     """The UWI holding each property number: the one whose message named it first."""
     return (state.groupBy("prop_no").agg(F.min(F.struct("first_seq", "uwi")).alias("_h"))
@@ -436,8 +428,9 @@ MASTER_COLUMNS = ["prop_no", "prop_nm", "prop_type_cd", "prop_stat_cd", "basin",
 
 def well_master_upsert(well_change: DataFrame, property_master: DataFrame,
                        clock: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(new property master, refused messages) after applying the acting messages."""
-    msgs = acting_messages(well_change)
+    """(new property master, refused messages) after applying the acting messages, one row
+    per message number."""
+    msgs = one_per_message(acting_messages(well_change))
     state = message_state(msgs)
     return apply_state(property_master, state, clock), refused_messages(msgs, state)
 
@@ -453,8 +446,8 @@ def run_well_master_upsert(spark: SparkSession, data_dir: str, clock: dt.datetim
 
 
 WELL_MASTER_UPSERT_SQL = f"""
-WITH m AS (SELECT *, upper(trim(property_number)) AS pno FROM {_ACTING_SQL} WHERE property_number IS NOT NULL),
-h AS (SELECT pno, arg_min(uwi, msg_seq) AS uwi FROM m GROUP BY 1),
+WITH m AS (SELECT *, upper(trim(property_number)) AS pno FROM {_ACTING_SQL} {_ONE_PER_MESSAGE_SQL}),
+h AS (SELECT pno, arg_min(uwi, msg_seq) AS uwi FROM m WHERE pno IS NOT NULL GROUP BY 1),
 a AS (SELECT m.pno, first(m.well_name ORDER BY m.msg_seq DESC) AS nm,
              arg_max(m.basin, m.msg_seq) FILTER (WHERE m.basin IS NOT NULL) AS basin,
              arg_max(m.well_orientation, m.msg_seq) FILTER (WHERE m.well_orientation IS NOT NULL) AS orient
@@ -648,7 +641,7 @@ def run_well_writeback(spark: SparkSession, data_dir: str, clock: dt.datetime =
     # Every stage starts from the acting messages; they are derived once and stored in
     # the run folder, so the stages read that table instead of re-filtering and
     # de-duplicating the whole message table each. Its rows are their own acting set.
-    changes = overwrite_table(acting_messages(raw).select(*raw.columns), f"{out}/acting_messages")
+    changes = overwrite_table(one_per_message(acting_messages(raw)).select(*raw.columns), f"{out}/acting_messages")
     new_master, refused = well_master_upsert(changes, master, clock)
     # A refused message changes no table at all.
     refused = overwrite_table(refused, f"{out}/refused_messages")

@@ -1,17 +1,15 @@
 """Streaming well writeback: keep the property master current as well messages arrive.
 
-Messages are folded into a per-property, per-UWI state of last values (see
-:func:`wellbooks.plans.wells.message_state`). Merging states is commutative and
-idempotent, so the master after the whole stream equals the batch upsert over the
-whole table: messages take effect by ``msg_seq``, never by arrival, and duplicate
-deliveries change nothing.
-
-Each micro-batch reads the state written by the latest earlier batch, merges its
-own messages and writes the result under its own batch id, together with the
-register of known batteries. Spark's checkpoint records which batches completed; a
-batch replayed after a stop rewrites its own folders with the same rows. Messages
-naming a battery that is not yet registered are held back and merged after the
-batch's new batteries have been numbered.
+Each micro-batch writes its acting messages under its own batch id, together with the
+batteries it is the first to name; nothing stored before is copied. Spark's checkpoint
+records which batches completed, and a batch replayed after a stop rewrites its own
+folders with the same rows.
+
+The master is the batch upsert over all messages stored so far, so after the whole stream
+it equals the upsert over the whole table: messages take effect by ``msg_seq``, never by
+arrival, of a number delivered with different contents one row counts wherever its copies
+arrived, and duplicate deliveries change nothing. Messages naming a battery that is not yet
+registered are held back and written after the batch's new batteries have been numbered.
 """
 
 from __future__ import annotations
@@ -25,58 +23,50 @@ from pyspark.sql.streaming import StreamingQuery
 from wellbooks.functions import norm
 from wellbooks.operators.numbering import dense_rank_ids
 from wellbooks.plans import defaults
-from wellbooks.plans.wells import (BATTERY_BASE, MASTER_COLUMNS, acting_messages, apply_state, merge_states,
-                                   message_state)
+from wellbooks.plans.wells import BATTERY_BASE, MASTER_COLUMNS, acting_messages, well_master_upsert
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import stream_path, table_path, table_scan
 
-STATE_SCHEMA = ("prop_no string, uwi string, first_seq long, name_s struct<seq: long, v: string>, "
-                "basin_s struct<seq: long, v: string>, orient_s struct<seq: long, v: string>")
+# The message table's columns in their order, which decides between different rows of one message number.
+MESSAGE_SCHEMA = ("msg_seq long, received_ts timestamp_ntz, uwi string, property_number string, well_government_id string, well_name string, "
+                  "well_name_fka string, basin string, battery string, pad_name string, state_shl string, county_shl string, divestiture string, "
+                  "esi_id string, foreman_name string, pumper_name string, well_orientation string, well_class_name string, well_status string, "
+                  "well_status_effective_date timestamp_ntz, drilling_permit_number string, rrc_lease_id string, regulatory_lease_name string, "
+                  "acq_flag string")
 REGISTER_SCHEMA = "battery string, battery_no long"
 
 
-def _latest_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of the latest batch before ``batch_id`` stored under ``folder``."""
-    prior = spark.read.parquet(folder).filter(F.col("batch_id") < batch_id)
-    last = prior.agg(F.max("batch_id").alias("b")).first()["b"]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return prior.filter(F.col("batch_id") == last).drop("batch_id")
-
-
 def apply_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Merge one micro-batch of messages into the stored state and battery register."""
+    """Store one micro-batch of messages and number the batteries it is the first to name."""
     spark = batch.sparkSession
-    state = _latest_before(spark, f"{out_dir}/state", batch_id, STATE_SCHEMA)
-    register = _latest_before(spark, f"{out_dir}/batteries", batch_id, REGISTER_SCHEMA)
-    msgs = acting_messages(batch).withColumn("_battery", norm("battery"))
-    known = register.select(F.col("battery").alias("_battery"), F.lit(True).alias("_known"))
-    marked = msgs.join(known, "_battery", "left")
+    register = spark.read.parquet(f"{out_dir}/batteries").filter(F.col("batch_id") < batch_id)
+    battery = acting_messages(batch).withColumn("_battery", norm("battery"))
+    marked = battery.join(register.select(F.col("battery").alias("_battery"), F.lit(True).alias("_known")), "_battery", "left")
     waiting = F.col("_battery").isNotNull() & F.col("_known").isNull()
-    ready = marked.filter(~waiting)
-    held = marked.filter(waiting)
 
-    state = merge_states(state, message_state(ready))
+    def store(rows: DataFrame, waited: int) -> None:
+        rows.select(*batch.columns).write.mode("overwrite").parquet(f"{out_dir}/messages/batch_id={batch_id}/waited={waited}")
+
+    store(marked.filter(~waiting), 0)
+    held = marked.filter(waiting)
     seed = register.agg(F.coalesce(F.max("battery_no"), F.lit(BATTERY_BASE)).alias("m")).first()["m"]
     fresh = dense_rank_ids(held.select(F.col("_battery").alias("battery")), "battery", "_rank")
-    register = register.unionByName(fresh.select("battery", (F.lit(seed) + F.col("_rank")).alias("battery_no")))
-    state = merge_states(state, message_state(held))
-
-    state.write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
-    register.write.mode("overwrite").parquet(f"{out_dir}/batteries/batch_id={batch_id}")
+    (fresh.select("battery", (F.lit(seed) + F.col("_rank")).cast("long").alias("battery_no"))
+     .write.mode("overwrite").parquet(f"{out_dir}/batteries/batch_id={batch_id}"))
+    store(held, 1)
 
 
 def prepare_state(spark: SparkSession, out_dir: str) -> None:
-    """Write the empty state and register that come before every batch (batch id -1),
+    """Write the empty messages and register that come before every batch (batch id -1),
     so the first batch reads an existing, empty table. Call it once before applying
     batches to ``out_dir``; rewriting it on a restart changes nothing."""
-    for folder, schema in (("state", STATE_SCHEMA), ("batteries", REGISTER_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_dir}/{folder}/batch_id=-1")
+    for folder, schema in (("messages/batch_id=-1/waited=0", MESSAGE_SCHEMA), ("batteries/batch_id=-1", REGISTER_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_dir}/{folder}")
 
 
 def start_well_change_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1,
                              available_now: bool = True) -> StreamingQuery:
-    """Stream the message files under ``source`` into the state under ``out_dir``."""
+    """Stream the message files under ``source`` into the tables under ``out_dir``."""
     prepare_state(spark, out_dir)
     schema = spark.read.parquet(source).schema
     messages = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -89,9 +79,9 @@ def start_well_change_stream(spark: SparkSession, source: str, out_dir: str, fil
 
 def current_master(spark: SparkSession, property_master: DataFrame, out_dir: str,
                    clock: dt.datetime) -> DataFrame:
-    """The property master with the latest stored state applied."""
-    state = _latest_before(spark, f"{out_dir}/state", 1 << 62, STATE_SCHEMA)
-    return apply_state(property_master, state, clock)
+    """The property master with all messages stored so far applied."""
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out_dir}/messages").drop("batch_id", "waited")
+    return well_master_upsert(messages, property_master, clock)[0]
 
 
 def run_well_change_stream(spark: SparkSession, data_dir: str, clock: dt.datetime = defaults.RUN_CLOCK,
