@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -45,6 +46,33 @@ def test_merge_is_order_and_split_independent(spark, sf_small):
     assert again.exceptAll(once).count() == 0 and once.count() == lines.select("trans_no").distinct().count()
 
 
+def test_small_delivery_rewrites_only_its_range(spark, sf_small):
+    table = tempfile.mkdtemp(prefix="merge-") + "/t"
+    lines = spark.read.parquet(f"{sf_small}/revenue_line.parquet")
+    low = lines.agg(F.min("trans_no")).first()[0]
+    size = (lines.agg(F.max("trans_no")).first()[0] - low) // 5 + 1
+    every = rl.merge_delivery(lines, table, size)
+    assert len(every) >= 5
+
+    def files():
+        return {f"{d}/{f}" for d, _, names in os.walk(f"{table}/lines") for f in names if f.endswith(".parquet")}
+
+    before = files()
+    # A correction of one line, delivered twice, and a late copy of an old state that must not come back.
+    fixed = lines.filter(F.col("trans_no") == low).limit(1).withColumns({
+        "updt_dt": F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"), "act_ownr_grs_amt": F.lit(1).cast("decimal(13,2)")})
+    assert rl.merge_delivery(fixed.unionByName(fixed), table, size) == [low // size]
+    rl.merge_delivery(lines.filter(F.col("trans_no") == low), table, size)
+    assert before < files() and {f.split("trans_range=")[1].split("/")[0] for f in files() - before} == {str(low // size)}
+    got = rl.read_merged_lines(spark, table).drop("trans_range")
+    want = rl.merge_revenue_lines(None, lines.unionByName(fixed)).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # A load that stopped before it was published stays invisible.
+    got.limit(5).withColumns({"trans_range": F.lit(low // size), "load": F.lit("load-stopped")}).write.mode("append").partitionBy(
+        "trans_range", "load").parquet(f"{table}/lines")
+    assert rl.read_merged_lines(spark, table).count() == want.count()
+
+
 def test_append_restart_adds_nothing_twice(spark, sf_small):
     out = tempfile.mkdtemp(prefix="append-")
     lines = spark.read.parquet(f"{sf_small}/revenue_line.parquet")

@@ -199,14 +199,48 @@ def merge_revenue_lines(target: DataFrame | None, deliveries: DataFrame) -> Data
             .select(*rows.columns))
 
 
-def run_revenue_line_merge(spark: SparkSession, data_dir: str, target_path: str | None = None,
-                           out_dir: str | None = None) -> DataFrame:
-    """Merge the delivered lines into the stored table at ``target_path`` (empty when
-    not given) and write the merged table to a fresh folder."""
-    out = out_dir or fresh_run_dir(spark, "revenue_line_merge")
-    target = spark.read.parquet(target_path) if target_path else None
-    merged = merge_revenue_lines(target, table_scan(spark, data_dir, "revenue_line"))
-    return overwrite_table(merged, f"{out}/revenue_line_merged").select(*MERGED_COLUMNS)
+# Transactions per range of the stored line table. Deliveries mostly correct recent lines, whose numbers lie close together.
+RANGE_SIZE = 1_000_000
+PUBLISHED_SCHEMA = "trans_range long, load string, load_no long"
+
+
+def read_merged_lines(spark: SparkSession, table: str, ranges: list[int] | None = None) -> DataFrame:
+    """The merged lines with their ``trans_range``; of each range the folder published last, optionally of some ``ranges`` alone."""
+    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{table}/published")
+    lines = spark.read.parquet(f"{table}/lines").withColumn("trans_range", F.col("trans_range").cast("long"))
+    if ranges is not None:
+        published, lines = (df.filter(F.col("trans_range").isin(ranges)) for df in (published, lines))
+    latest = published.groupBy("trans_range").agg(F.max_by("load", "load_no").alias("load"))
+    return lines.join(latest, ["trans_range", "load"], "left_semi").drop("load")
+
+
+def merge_delivery(deliveries: DataFrame, table: str, range_size: int = RANGE_SIZE) -> list[int]:
+    """Merge ``deliveries`` into the stored lines, rewriting only the ranges of transactions they touch;
+    returns those ranges.
+
+    A range's new lines go to a folder of their own and count from the moment they are published, so a
+    stop before leaves the table as it was, and a rerun gives the same lines. One load runs at a time.
+    """
+    spark = deliveries.sparkSession
+    keyed = deliveries.withColumn("trans_range", F.coalesce(F.expr(f"trans_no div {range_size}"), F.lit(-1)))
+    # One number per million transactions.
+    touched = sorted(r.trans_range for r in keyed.select("trans_range").distinct().collect())
+    try:
+        number = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{table}/published").agg(F.max("load_no")).first()[0] + 1
+        stored = read_merged_lines(spark, table, touched).select(*keyed.columns)
+    except AnalysisException:  # the first delivery
+        number, stored = 0, None
+    load = f"load-{uuid.uuid4().hex}"
+    append_rows(merge_revenue_lines(stored, keyed).withColumn("load", F.lit(load)), f"{table}/lines", partition_by=["trans_range", "load"])
+    append_rows(spark.createDataFrame([(r, load, number) for r in touched], PUBLISHED_SCHEMA), f"{table}/published")
+    return touched
+
+
+def run_revenue_line_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the delivered lines into the stored ones at ``table``, by default a new table, and return them all."""
+    table = table or f"{fresh_run_dir(spark, 'revenue_line_merge')}/revenue_line_merged"
+    merge_delivery(table_scan(spark, data_dir, "revenue_line"), table)
+    return read_merged_lines(spark, table).select(*MERGED_COLUMNS)
 
 
 # Columns of a revenue line in stored order: after the update time and the run, the
