@@ -7,6 +7,8 @@ from decimal import Decimal as D
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_same_rows
 from wellbooks.operators.hierarchy import ancestors
 from wellbooks.plans import hierarchy
@@ -75,6 +77,18 @@ def test_second_run_on_the_written_hierarchy_moves_nothing(spark, sf_small):
     assert again.filter("battery_moved OR pad_moved").count() == 0
 
 
+def test_second_sync_creates_no_pad_and_moves_no_well(spark, sf_small):
+    nodes, change = spark.read.parquet(f"{sf_small}/org_node.parquet"), spark.read.parquet(f"{sf_small}/well_change.parquet")
+    once = hierarchy.run_well_hierarchy_sync(spark, sf_small)
+    actions = {r.action: r["count"] for r in once.groupBy("action").count().collect()}
+    assert actions["CREATE"] > 0 and actions["MOVE"] > 0 and actions["KEEP"] > 0
+    assert once.select("org_id").distinct().count() == once.count() == nodes.count() + actions["CREATE"]
+    assert once.filter("action = 'CREATE' AND org_type_cd = 'PAD'").filter(~F.col("org_cd").rlike("^[0-9]+PAD$")).count() == 0
+    at = dt.datetime(2026, 1, 1)
+    twice = hierarchy.well_hierarchy_sync(once.drop("action"), change, at, fresh_run_dir(spark, "test"))
+    assert twice.filter("action <> 'KEEP'").count() == 0 and twice.drop("action").exceptAll(once.drop("action")).count() == 0
+
+
 def test_settings_by_their_own_rules(spark):
     def day(text):
         return dt.date.fromisoformat(text)

@@ -50,7 +50,7 @@ def test_a_second_run_on_the_result_changes_nothing(spark, sf_small):
     out = fresh_run_dir(spark, "test")
     once = wv.run_well_status_versions(spark, sf_small, out)
     change, master = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("well_change", "property_master"))
-    twice = wv.well_status_versions(once.withColumn("updt_dt", F.lit(None).cast("timestamp_ntz")), wv._messages(change, master))
+    twice = wv.well_status_versions(once.withColumn("updt_dt", F.lit(None).cast("timestamp_ntz")), wv.history_messages(change, master))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
@@ -71,6 +71,19 @@ def test_lease_versions_open_only_when_lease_and_class_change(spark):
                    ("W4", "000004", "2023-01-01", "2024-04-30"), ("W4", "000004", "2024-05-01", "9999-12-31"), ("W5", "000010", "2024-04-01", "9999-12-31")]
 
 
+def test_next_run_goes_on_from_the_last_and_changes_nothing(spark, sf_small):
+    out = fresh_run_dir(spark, "test")
+    once = wv.run_well_history_sync(spark, sf_small, out_dir=out)
+    twice = wv.run_well_history_sync(spark, sf_small, previous=out)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert {r[0] for r in once.select("attr_type_cd").distinct().collect()} == {"STA", "CLS", "LSE"}
+    told = once.filter("attr_type_cd IN ('STA', 'CLS')").alias("a")
+    other = told.select([F.col(c).alias(f"b_{c}") for c in told.columns])
+    meet = ((F.col("prop_no") == F.col("b_prop_no")) & (F.col("attr_type_cd") == F.col("b_attr_type_cd")) & (F.col("eff_dt_from") < F.col("b_eff_dt_from"))
+            & (F.col("eff_dt_to") >= F.col("b_eff_dt_from")))
+    assert told.join(other, meet).count() == 0
+
+
 def test_lease_histories_of_the_small_data_set(spark, sf_small):
     out = wv.run_well_lease_versions(spark, sf_small)
     stored = spark.read.parquet(f"{sf_small}/property_attribute.parquet").filter("attr_type_cd = 'LSE'")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
-from wellbooks.plans import wells
+from wellbooks.plans import wells, writeback
 
 CASES = [
     (wells.run_well_change_resolve, wells.WELL_CHANGE_RESOLVE_SQL),
@@ -84,20 +84,9 @@ def test_property_held_by_other_uwi_is_refused(spark):
         (2, wells.REFUSED_HELD), (3, wells.REFUSED_NO_PROPERTY)]
 
 
-def test_history_versions_do_not_overlap(spark, sf_small):
-    changes, master = _tables(spark, sf_small)
-    hist = wells.well_history_sync(changes, master)
-    assert hist.filter(F.col("eff_dt_from") > F.col("eff_dt_to")).count() == 0
-    w = hist.alias("a").join(hist.alias("b"), ["record_type", "prop_no"])
-    overlaps = w.filter((F.col("a.msg_seq") < F.col("b.msg_seq")) & (F.col("a.eff_dt_to") >= F.col("b.eff_dt_from")))
-    assert overlaps.count() == 0
-    open_rows = hist.filter(F.col("eff_dt_to") == F.lit(dt.datetime(9999, 12, 31)))
-    assert open_rows.groupBy("record_type", "prop_no").count().filter("count > 1").count() == 0
-
-
 def test_writeback_writes_every_table(spark, sf_small):
     out = tempfile.mkdtemp(prefix="writeback-")
-    counts = {r.table_name: r.rows for r in wells.run_well_writeback(spark, sf_small, out_dir=out).collect()}
+    counts = {r.table_name: r.rows for r in writeback.run_well_writeback(spark, sf_small, out_dir=out).collect()}
     changes, master = _tables(spark, sf_small)
     assert counts["property_master"] == wells.well_master_upsert(changes, master, CLOCK)[0].count()
     assert counts["resolved_messages"] == wells.acting_messages(changes).count()
@@ -119,29 +108,8 @@ def test_writeback_writes_every_table(spark, sf_small):
     assert cost_steps.filter(F.col("level_code") != 1).count() == 0
 
 
-def test_history_keeps_wells_apart_when_sequence_numbers_repeat(spark):
-    # Made-up messages: two different wells arrive under one sequence number.
-    schema = ("msg_seq long, received_ts timestamp_ntz, uwi string, property_number string, well_name string, "
-              "basin string, well_class_name string, well_status string, well_status_effective_date timestamp_ntz, "
-              "state_shl string, county_shl string, well_orientation string, well_government_id string, "
-              "rrc_lease_id string, drilling_permit_number string, acq_flag string")
-    t = dt.datetime(2024, 3, 5)
-    changes = spark.createDataFrame([
-        (7, t, "U1", "P1", "ONE", "B", "OIL", "PRODUCING", t, "TX", "1", "HORIZONTAL", "4200000001", "11", None, "Y"),
-        (7, t, "U2", "P2", "TWO", "B", "GAS", "SHUT IN", t, "TX", "1", "HORIZONTAL", "4200000002", "22", None, "Y")],
-        schema)
-    master = spark.createDataFrame([("P1", "B")], "prop_no string, basin string")
-    hist = {(r.record_type, r.prop_no): r for r in wells.well_history_sync(changes, master).collect()}
-    assert len(hist) == 4
-    assert hist[("LEASE", "P1")].lease_no == "000011" and hist[("LEASE", "P2")].lease_no == "000022"
-    assert hist[("STATUS", "P1")].well_status == "PRODUCING" and hist[("STATUS", "P2")].well_status == "SHUT IN"
-
-
 def test_refused_message_changes_no_table(spark, sf_tiny, tmp_path):
     """Two made-up wells claim one property; the second is refused and leaves no trace."""
-    from pyspark.sql import functions as F
-
-    from wellbooks.plans import wells
     model = spark.read.parquet(f"{sf_tiny}/well_change.parquet").limit(1)
     def message(seq, uwi, basin, former):
         return model.withColumns({"msg_seq": F.lit(seq).cast("long"), "uwi": F.lit(uwi), "property_number": F.lit("X1J"), "acq_flag": F.lit("Y"),
@@ -153,7 +121,9 @@ def test_refused_message_changes_no_table(spark, sf_tiny, tmp_path):
         folder = str(tmp_path / name)
         rows.write.parquet(f"{folder}/well_change.parquet")
         master.write.parquet(f"{folder}/property_master.parquet")
-        wells.run_well_writeback(spark, folder, out_dir=f"{folder}/out").collect()
+        for table in ("org_node", "property_attribute"):
+            spark.read.parquet(f"{sf_tiny}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+        writeback.run_well_writeback(spark, folder, out_dir=f"{folder}/out").collect()
         results[name] = {t: sorted(map(str, spark.read.parquet(f"{folder}/out/{t}").collect()))
                          for t in ("property_master", "well_attributes", "well_comments", "well_hierarchy", "well_history")}
         refused = spark.read.parquet(f"{folder}/out/refused_messages").count()

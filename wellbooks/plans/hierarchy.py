@@ -6,11 +6,15 @@ Wells are rows of type CC that carry a property number.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.functions import norm, zero_if_null
+from wellbooks.functions import instant, norm, numeric_prefix, zero_if_null
 from wellbooks.operators.hierarchy import ancestors
+from wellbooks.operators.tables import assign_keys
+from wellbooks.plans import defaults
 from wellbooks.plans.wells import acting_messages, one_per_message
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
@@ -112,3 +116,50 @@ def run_well_parent_moves(spark: SparkSession, data_dir: str, out_dir: str | Non
     moves = overwrite_table(well_parent_moves(org_node, parents), f"{out}/moves")
     overwrite_table(moved_hierarchy(org_node, moves), f"{out}/org_node")
     return moves
+
+
+# ---------------------------------------------------------------- whole hierarchy
+
+def new_nodes(org_node: DataFrame, well_change: DataFrame, clock: dt.datetime) -> DataFrame:
+    """Rows for the pads and wells that acting messages name and the hierarchy lacks, in the order of
+    their first message, with ids and pad numbers that go on from the largest stored ones.
+
+    A pad is a root of its own. Batteries are not created: a message that names an unknown one waits for it.
+    """
+    messages = one_per_message(acting_messages(well_change))
+    first, none = F.min("msg_seq").alias("first_seq"), F.lit(None)
+    pads = (messages.groupBy(norm("pad_name").alias("org_nm")).agg(first).filter(F.col("org_nm").isNotNull())
+            .join(org_node.filter(norm("org_type_cd") == PAD_NODE).select(norm("org_nm").alias("org_nm")), "org_nm", "left_anti")
+            .select(F.lit(PAD_NODE).alias("org_type_cd"), none.cast("string").alias("org_cd"), "org_nm", "first_seq"))
+    wells = (messages.filter(F.col("prop_no").isNotNull()).groupBy(F.col("prop_no").alias("org_cd"))
+             .agg(F.max(F.struct("msg_seq", "well_name"))["well_name"].alias("org_nm"), first)
+             .join(org_node.filter(norm("org_type_cd") == WELL_NODE).select(norm("org_cd").alias("org_cd")), "org_cd", "left_anti")
+             .select(F.lit(WELL_NODE).alias("org_type_cd"), "org_cd", "org_nm", "first_seq"))
+    last = org_node.agg(F.coalesce(F.max("org_id"), F.lit(0)).alias("id"), F.coalesce(F.max(numeric_prefix("org_cd")), F.lit(0)).alias("number")).first()
+    numbered, _ = assign_keys(pads.unionByName(wells), last["id"], [F.col("first_seq"), F.col("org_type_cd"), F.col("org_cd"), F.col("org_nm")], "org_id")
+    pad_number = F.concat((F.col("org_id") - F.lit(last["id"]) + F.lit(last["number"])).cast("string"), F.lit("PAD"))
+    return numbered.select("org_id", F.coalesce("org_cd", pad_number).alias("org_cd"), "org_nm", "org_type_cd", none.cast("long").alias("parent_org_id"),
+                           none.cast("long").alias("pad_org_id"), instant(clock).alias("updt_dt"))
+
+
+def well_hierarchy_sync(org_node: DataFrame, well_change: DataFrame, clock: dt.datetime, folder: str) -> DataFrame:
+    """The stored hierarchy brought up to the messages: every row with its parents and what happened to it
+    (CREATE, MOVE or KEEP). A second run on the result creates and moves nothing.
+
+    The new rows are stored below ``folder`` first, so their numbers are issued once.
+    """
+    new = overwrite_table(new_nodes(org_node, well_change, clock), f"{folder}/new_nodes")
+    grown = org_node.unionByName(new)
+    moves = well_parent_moves(grown, named_parents(grown, well_change))
+    moved = moves.filter(F.col("battery_moved") | F.col("pad_moved")).select("org_id", F.lit(True).alias("_moved"))
+    made = new.select("org_id", F.lit(True).alias("_new"))
+    action = F.when(F.col("_new"), "CREATE").when(F.col("_moved"), "MOVE").otherwise("KEEP")
+    return (moved_hierarchy(grown, moves).join(made, "org_id", "left").join(moved, "org_id", "left").withColumn("action", action)
+            .withColumn("updt_dt", F.when(F.col("action") == "MOVE", instant(clock)).otherwise(F.col("updt_dt"))).drop("_new", "_moved"))
+
+
+def run_well_hierarchy_sync(spark: SparkSession, data_dir: str, clock: dt.datetime = defaults.RUN_CLOCK, out_dir: str | None = None) -> DataFrame:
+    """Write and return the new hierarchy."""
+    out = out_dir or fresh_run_dir(spark, "well_hierarchy_sync")
+    return overwrite_table(well_hierarchy_sync(table_scan(spark, data_dir, "org_node"), table_scan(spark, data_dir, "well_change"), clock, out),
+                           f"{out}/well_hierarchy")

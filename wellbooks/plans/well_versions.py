@@ -29,7 +29,7 @@ def _history(property_attribute: DataFrame, *kinds: str) -> DataFrame:
                     "eff_dt_from", "eff_dt_to", "updt_dt"))
 
 
-def _messages(well_change: DataFrame, property_master: DataFrame) -> DataFrame:
+def history_messages(well_change: DataFrame, property_master: DataFrame) -> DataFrame:
     """Acting messages with a property number, normalised, with their status and identifiers."""
     chosen = one_per_message(acting_messages(well_change))
     extra = chosen.select("msg_seq", "received_ts", norm("well_status").alias("well_status"), *identifier_columns())
@@ -65,7 +65,7 @@ def well_status_versions(property_attribute: DataFrame, messages: DataFrame) ->
 
 def run_well_status_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the new histories."""
-    messages = _messages(table_scan(spark, data_dir, "well_change"), table_scan(spark, data_dir, "property_master"))
+    messages = history_messages(table_scan(spark, data_dir, "well_change"), table_scan(spark, data_dir, "property_master"))
     versions = well_status_versions(table_scan(spark, data_dir, "property_attribute"), messages)
     return overwrite_table(versions, f"{out_dir or fresh_run_dir(spark, 'well_status_versions')}/histories")
 
@@ -149,6 +149,38 @@ def well_lease_versions(property_attribute: DataFrame, messages: DataFrame) -> D
 
 def run_well_lease_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the new history."""
-    messages = _messages(table_scan(spark, data_dir, "well_change"), table_scan(spark, data_dir, "property_master"))
+    messages = history_messages(table_scan(spark, data_dir, "well_change"), table_scan(spark, data_dir, "property_master"))
     versions = well_lease_versions(table_scan(spark, data_dir, "property_attribute"), messages)
     return overwrite_table(versions, f"{out_dir or fresh_run_dir(spark, 'well_lease_versions')}/leases")
+
+
+# ---------------------------------------------------------------- all histories
+
+HISTORY_COLUMNS = ["prop_no", "attr_type_cd", "attr_value", "eff_dt_from", "eff_dt_to", "updt_dt"]
+
+
+def well_history_sync(property_attribute: DataFrame, messages: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Status, class and lease histories of all properties, continued by ``messages``, in the columns of the
+    attribute table, so that the next run can go on from them.
+
+    Statuses and classes depend on dates alone and take every message. Leases depend on the messages'
+    order, so messages listed in ``applied`` (msg_seq) are left out there. A second run with the same
+    messages changes nothing.
+    """
+    fresh = messages if applied is None else messages.join(applied.select("msg_seq"), "msg_seq", "left_anti")
+    leases = well_lease_versions(property_attribute, fresh).select(
+        "prop_no", F.lit(LEASE).alias("attr_type_cd"), F.col("lease_no").alias("attr_value"), "eff_dt_from", "eff_dt_to")
+    return (well_status_versions(property_attribute, messages).unionByName(leases)
+            .withColumn("updt_dt", F.lit(None).cast("timestamp_ntz")).select(*HISTORY_COLUMNS))
+
+
+def run_well_history_sync(spark: SparkSession, data_dir: str, previous: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write and return the new histories, and note the applied messages beside them. ``previous`` is the
+    folder of an earlier run to go on from; the first run goes on from the attribute table."""
+    out = out_dir or fresh_run_dir(spark, "well_history_sync")
+    messages = history_messages(table_scan(spark, data_dir, "well_change"), table_scan(spark, data_dir, "property_master"))
+    stored = spark.read.parquet(f"{previous}/well_history") if previous else table_scan(spark, data_dir, "property_attribute")
+    applied = spark.read.parquet(f"{previous}/applied_messages") if previous else None
+    history = overwrite_table(well_history_sync(stored, messages, applied), f"{out}/well_history", partition_by=["attr_type_cd"])
+    overwrite_table(messages.select("msg_seq"), f"{out}/applied_messages")
+    return history.select(*HISTORY_COLUMNS)
