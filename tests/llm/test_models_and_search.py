@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wellbooks.llm import bit_sliced, compression_toxicity, cross_entropy, jaccard_regions, labelled, line_crf
+from wellbooks.llm.words import word_hashes
 
 
 def grouped(rows: list[tuple], width: int, percent: int) -> list[tuple]:
@@ -51,6 +52,24 @@ def test_similar_groups(spark, width, percent):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == grouped(rows, width, percent)
 
 
+def test_one_of_each_group_stays_even_if_ids_repeat(spark):
+    rng = random.Random(9)
+    a, b, c = (" ".join(f"w{rng.randrange(300)}" for _ in range(60)) for _ in range(3))
+    # Id 5 stands for a copy of document 1 and for a text of its own, which must stay.
+    rows = [(1, a), (5, a + " more"), (5, b), (6, b + " end"), (7, c), (7, c), (None, c + " x"), (8, None), (9, ""), (None, "alone in the world")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, root string")
+    kept = jaccard_regions.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, a), (5, b), (7, c), (8, None), (9, ""), (None, "alone in the world")], key=str)
+
+
+def test_long_words_that_swap_blocks_differ():
+    x, y = b"x" * 64, b"y" * 64
+    assert len({int(word_hashes(w)[0]) for w in (x + y + y + x, y + x + x + y, x + x + y + y, y + y + x + x)}) == 4
+    assert word_hashes(b"short " + x * 3)[0] == word_hashes(b"short")[0]
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(300)]

@@ -42,13 +42,13 @@ def word_hashes(data: bytes) -> np.ndarray:
     starts = np.flatnonzero(first)
     if not starts.size:
         return np.zeros(0, np.uint64)
-    # Each byte is weighed by its place in the word; places repeat after 64 bytes, where
-    # the running count of whole 64-byte blocks keeps longer words apart.
+    # Each byte is weighed by its place in the word. Places repeat after 64 bytes, where a
+    # pseudo-random factor of each further 64-byte block keeps longer words apart.
     place = np.arange(a.size) - np.repeat(starts, np.diff(np.append(starts, a.size))) if starts[0] == 0 else \
         np.arange(a.size) - np.repeat(np.append(0, starts), np.diff(np.concatenate(([0], starts, [a.size]))))
     value = _BYTE[a] * _PLACE[place & 63]
     if int(place.max()) > 63:
-        value = value * ((place >> 6).astype(np.uint64) * np.uint64(2) + np.uint64(1))
+        value = value * (mix64((place >> 6).astype(np.uint64)) | np.uint64(1))
     return mix64(np.add.reduceat(value, starts))
 
 
