@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from wellbooks.llm.components import connected_components
 from wellbooks.llm.sieve import sieve, sift, sift_out
 from wellbooks.llm.words import shingles
-from wellbooks.llm.workers import share_library
+from wellbooks.llm.workers import in_pieces, share_library
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
 
@@ -68,7 +68,7 @@ def _recurring(docs: DataFrame, width: int) -> np.ndarray:
     It only decides in which order shingles are looked at, so what it misses costs time."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, twice = set(), np.zeros(1 << ORDER_BITS - 3, np.uint8)
-        for batch in batches:
+        for batch in in_pieces(batches, "text", chars=1 << 23):
             sets = []
             for text in _texts(batch):
                 found = shingles(text, width)
@@ -114,7 +114,7 @@ def shingle_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = np.unpackbits(last.value).view(bool)
-        for batch in batches:
+        for batch in in_pieces(batches, "text"):
             sets = [shingles(t, width) for t in _texts(batch)]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "row_id": batch["row_id"], "key": [_set_key(s) for s in sets], "n": [s.size for s in sets],
@@ -136,7 +136,7 @@ def _similarity(pairs: DataFrame, width: int) -> DataFrame:
 
     Texts travel, not their shingles: they compress, and hashes do not."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_pieces(batches, "a_text", "b_text", chars=1 << 22):
             texts = dict(zip(batch["a_row"], batch["a_text"])) | dict(zip(batch["b_row"], batch["b_text"]))
             sets = {row: shingles(text.encode(), width) for row, text in texts.items()}
             x, y = [sets[row] for row in batch["a_row"]], [sets[row] for row in batch["b_row"]]
@@ -273,15 +273,17 @@ class _Join:
 
     def groups(self) -> DataFrame:
         roots = connected_components(self.links(), f"{self.folder}/all").withColumnRenamed("node", "key")
-        rows = self.store(self.nodes.select("doc_id", "n", "key").join(roots, "key", "left")
+        rows = self.store(self.nodes.select("doc_id", "row_id", "n", "key").join(roots, "key", "left")
                           .withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "key"))))
         least = rows.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
         return rows.join(least, "root", "left").select(
-            "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+            "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
+            "row_id", "root")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
+    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id; row_id, which
+    equal rows share, and root, which tells components apart even if ids repeat (null without words).
 
     Two documents are linked when their sets of ``width``-word shingles share ``percent`` or
     more of their union. component_id is the smallest doc_id that links reach. A text of
@@ -292,12 +294,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each group of similar ones; columns as in ``docs``."""
-    groups = similar_groups(docs, width, percent).filter("component_id <> doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    kept = docs.join(groups, docs["doc_id"] == F.col("_id"), "left_anti")
-    return kept.withColumn("_row", F.xxhash64("text")).dropDuplicates(["doc_id", "_row"]).drop("_row")
+    """One document of each group of similar ones, the one with the smallest id; columns as in ``docs``.
+
+    Documents are told apart by id and text, so a text whose id also stands for another one is judged on
+    its own. Rows without an id come last in their group. Of equal rows one stays; texts without words
+    are similar to none. Most rows are known to stay from a small bitmap and are not shuffled.
+    """
+    groups = similar_groups(docs, width, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    folder = fresh_run_dir(docs.sparkSession, "keep_one")
+    groups.select("doc_id", "row_id", "root").write.parquet(f"{folder}/groups")
+    rows = docs.sparkSession.read.parquet(f"{folder}/groups")
+    first = rows.filter("root IS NOT NULL").groupBy("root").agg(F.min(order)["row_id"].alias("first"))
+    gone = rows.join(first, "root").filter("row_id <> first").select("row_id")
+    twice = rows.groupBy("row_id").agg(F.count("*").alias("n")).filter("n > 1").select("row_id")
+    gone.distinct().write.parquet(f"{folder}/gone")
+    gone = docs.sparkSession.read.parquet(f"{folder}/gone")
+    keyed = docs.withColumn("_row_id", _row_id())
+    bitmap = sieve(F.col("row_id"), gone.union(twice))
+    judged = sift(keyed, F.col("_row_id"), bitmap).join(gone, F.col("_row_id") == F.col("row_id"), "left_anti").dropDuplicates(["_row_id"])
+    return sift_out(keyed, F.col("_row_id"), bitmap).union(judged).select(*docs.columns)
 
 
 def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are alike to 85 % or more."""
-    return similar_groups(table_scan(spark, data_dir, "documents", ["doc_id", "text"]), width=4, percent=85)
+    return similar_groups(table_scan(spark, data_dir, "documents", ["doc_id", "text"]), width=4, percent=85).select("doc_id", "n_shingles", "component_id")
