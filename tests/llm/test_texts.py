@@ -143,8 +143,22 @@ def test_pages_of_mostly_shared_lines_are_distinct(spark):
     assert kept[200] == copied and not any(notice in t for t in kept.values())
 
 
+def test_near_copies_count_once(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(2000)]
+    base = [[rng.choice(words) for _ in range(12)] for _ in range(20)]
+    rows = []
+    for i in range(60):
+        lines = [line[:] for line in base]
+        for _ in range(rng.randint(0, 4)):
+            lines[rng.randrange(20)][rng.randrange(12)] = rng.choice(words)
+        rows.append((i, "\n".join(map(" ".join, lines)), "a"))
+    kept = line_frequency.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(i, t) for i, t, _ in rows]
+
+
 def test_lines_that_differ_in_numbers_are_one_line():
-    *_, hashes, words = line_frequency.measure("Page 1 of 3\nPage 2 of 3\nPage 2 of 3\nan own line\nPage 3 of 3")
+    *_, hashes, words, _, _ = line_frequency.measure("Page 1 of 3\nPage 2 of 3\nPage 2 of 3\nan own line\nPage 3 of 3")
     assert len(hashes) == len(set(hashes.tolist())) == 2 and words == [16, 3]
 
 

@@ -6,16 +6,17 @@ little without such lines is rejected.
 
 Copies of one document are one document here, also when they differ in some words:
 otherwise a text that is often copied would look like boilerplate and vanish in all its
-copies. Documents count as the same when their whole texts are as alike as near duplicates
-are, so pages of one host that share most of their lines and differ in the rest stay apart.
-Only documents with a line that many rows hold are compared.
+copies. Documents count as the same when about four fifths of their word sequences are the
+same, so pages of one host that share most of their lines and differ in the rest stay apart.
+That is judged by sketches of 128 bytes, taken while a text is measured; texts are not moved.
+Pages that differ in less than a fifth cannot be told from copies, and keep their lines.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbooks.llm.jaccard_regions import similar_groups
-from wellbooks.llm.sieve import sieve, sift
-from wellbooks.llm.words import window_hashes, word_hashes
-from wellbooks.llm.workers import share_library
+from wellbooks.llm.components import connected_components
+from wellbooks.llm.sieve import sieve, sift, sift_out
+from wellbooks.llm.words import mix64, window_hashes, word_hashes
+from wellbooks.llm.workers import in_pieces, share_library
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
 
@@ -36,6 +37,13 @@ LINE_LIMIT = 20
 # A document is depleted when less than this share of its words is left.
 LEAST_LEFT = 0.3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Documents are copies of one another when they share this part of their sequences of five words.
+ALIKE = 0.8
+SEQUENCE = 5
+# A sketch has this many words of 64 bits, and as many more that say which bits are set at all.
+SKETCH = 8
+# Orders of the sequences; copies have the same first one under some of them.
+ORDERS = mix64(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
 _DIGITS = re.compile(r"[0-9]+")
 
 
@@ -58,9 +66,24 @@ def repeated_words(words: np.ndarray, width: int = 8) -> int:
     return int(np.count_nonzero(np.cumsum(edge)[:-1]))
 
 
+def sketch(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word sequence under each of ``ORDERS``, and a sketch of all of them.
+
+    Sequences are dealt to 512 classes by their hash. The sketch holds the last bit of the smallest
+    hash of each class, followed by which classes have one."""
+    if not words.size:
+        return np.zeros(0, np.int64), np.zeros(2 * SKETCH, np.int64)
+    found = np.unique(window_hashes(words, min(SEQUENCE, words.size)))
+    kind = (found >> np.uint64(55)).astype(np.int64)
+    first = np.flatnonzero(np.diff(kind, prepend=-1))
+    bits = np.zeros((2, 64 * SKETCH), np.uint8)
+    bits[0, kind[first]], bits[1, kind[first]] = found[first] & np.uint64(1), 1
+    return np.unique([(found * f).min() for f in ORDERS]).view(np.int64), np.packbits(bits).view(np.int64)
+
+
 def measure(text: str) -> tuple:
-    """The five measures of a text, and hash and words of its normalised lines, each once
-    with the words of all lines that it stands for."""
+    """The five measures of a text, hash and words of its normalised lines, each once with
+    the words of all lines that it stands for, and its sketch."""
     words = word_hashes(text.encode())
     blanks = sum(map(text.count, " \t\n\v\f\r"))
     lines = Counter(line for line in text.split("\n") if line.strip(" \t\v\f\r"))
@@ -69,13 +92,13 @@ def measure(text: str) -> tuple:
         sizes[xxhash.xxh3_64_intdigest(normal_line(line))] += len(line.encode().split()) * n
     hashes = np.fromiter(sizes, np.uint64, len(sizes)).view(np.int64)
     return (words.size, len(text) - blanks, sum(map(text.count, SYMBOLS)), lines.total() - len(lines), repeated_words(words),
-            hashes, list(sizes.values()))
+            hashes, list(sizes.values()), *sketch(words))
 
 
 def _measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in in_pieces(batches, "text"):
         rows = [measure(t if isinstance(t, str) else "") for t in batch["text"]]
-        out = pd.DataFrame(rows, columns=[*MEASURES, "lines", "line_words"])
+        out = pd.DataFrame(rows, columns=[*MEASURES, "lines", "line_words", "firsts", "sketch"])
         yield pd.concat([batch[["doc_id", "row_key", "host"]], out], axis=1)
 
 
@@ -92,16 +115,16 @@ def measure_documents(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     folder = fresh_run_dir(spark, "line_frequency")
     (docs.select("doc_id", _row_key().alias("row_key"), F.xxhash64("source").alias("host"), "text")
      .mapInPandas(_measure_batches, "doc_id long, row_key long, host long, " + ", ".join(f"{m} long" for m in MEASURES)
-                  + ", lines array<long>, line_words array<int>").write.parquet(f"{folder}/measures"))
+                  + ", lines array<long>, line_words array<int>, firsts array<long>, sketch array<long>").write.parquet(f"{folder}/measures"))
     measured = spark.read.parquet(f"{folder}/measures")
     often_held(measured, limit).write.parquet(f"{folder}/held")
     held = spark.read.parquet(f"{folder}/held")
-    holders(docs, held).write.parquet(f"{folder}/holders")
-    common = common_lines(held, similar_groups(spark.read.parquet(f"{folder}/holders")), limit)
+    copies = connected_components(alike(measured, held), f"{folder}/copies")
+    common = common_lines(held, copies, limit)
     # Rows that are equal throughout have one key and the same lines.
     hit = (held.join(common, ["host", "line"]).groupBy("row_key", "line").agg(F.max("words").alias("words"))
            .groupBy("row_key").agg(F.collect_list("line").alias("common"), F.sum("words").alias("n_common_words")))
-    return (measured.drop("lines", "line_words", "host").join(hit, "row_key", "left")
+    return (measured.drop("lines", "line_words", "host", "firsts", "sketch").join(hit, "row_key", "left")
             .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0))))
 
 
@@ -115,19 +138,33 @@ def often_held(measured: DataFrame, limit: int) -> DataFrame:
     return sift(lines, place, sieve(place, often)).join(often, ["host", "line"])
 
 
-def holders(docs: DataFrame, held: DataFrame) -> DataFrame:
-    """Row key, as doc_id, and text of the documents in ``held``, equal rows once."""
-    keys = held.select(F.col("row_key").alias("doc_id")).distinct()
-    texts = docs.select(_row_key().alias("doc_id"), "text")
-    return sift(texts, F.col("doc_id"), sieve(F.col("doc_id"), keys)).join(keys, "doc_id").dropDuplicates(["doc_id"])
+def alike(measured: DataFrame, held: DataFrame) -> DataFrame:
+    """Pairs (a, b) of row keys that connect the copies among the documents in ``held``.
+
+    Documents with the same first sequence are compared with one of them, not with each other."""
+    keys = held.select("row_key").distinct()
+    rows = (sift(measured.select("row_key", "firsts", "sketch"), F.col("row_key"), sieve(F.col("row_key"), keys)).join(keys, "row_key")
+            .select("row_key", "sketch", F.explode("firsts").alias("first")))
+    pivots = rows.groupBy("first").agg(F.min(F.struct("row_key", "sketch")).alias("p"), F.count("*").alias("n")).filter("n > 1")
+    pairs = rows.join(pivots.select("first", F.col("p.row_key").alias("b"), F.col("p.sketch").alias("other")), "first").filter("row_key <> b")
+
+    def count(bits: Callable[[int], Column]) -> Column:
+        return sum((F.bit_count(bits(i)) for i in range(1, SKETCH)), F.bit_count(bits(0)))
+
+    x, y = F.col("sketch"), F.col("other")
+    both = count(lambda i: x[SKETCH + i].bitwiseAND(y[SKETCH + i]))
+    either = count(lambda i: x[SKETCH + i].bitwiseOR(y[SKETCH + i]))
+    unlike = count(lambda i: x[i].bitwiseXOR(y[i]).bitwiseAND(x[SKETCH + i]).bitwiseAND(y[SKETCH + i]))
+    # Classes whose smallest sequences differ have the same last bit half of the time.
+    return pairs.filter(both - 2 * unlike >= ALIKE * either).select(F.col("row_key").alias("a"), "b").distinct()
 
 
-def common_lines(held: DataFrame, groups: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """host and line hash of every line in more than ``limit`` distinct documents of its
-    host. ``groups`` names the component of each row key; a component is one document."""
-    return (held.join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
-            .select("host", "line", "component_id").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-            .filter(F.col("n") > limit).select("host", "line"))
+def common_lines(held: DataFrame, copies: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+    """host and line hash of every line in more than ``limit`` distinct documents of its host.
+    ``copies`` names the root of each row key (node) that has copies; they are one document."""
+    return (held.join(copies.withColumnRenamed("node", "row_key"), "row_key", "left")
+            .select("host", "line", F.coalesce("root", "row_key").alias("document")).distinct()
+            .groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > limit).select("host", "line"))
 
 
 def judge(measured: DataFrame, least_left: float = LEAST_LEFT) -> DataFrame:
@@ -150,12 +187,19 @@ def _without(text: pd.Series, common: pd.Series) -> pd.Series:
 
 
 def apply_rules(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
-    """The documents that are kept, without their common lines; columns as in ``docs``."""
-    verdicts = (judge(measure_documents(docs, limit), least_left).filter("kept")
-                .groupBy(F.col("row_key").alias("_key")).agg(F.first("common").alias("_common")))
+    """The documents that are kept, without their common lines; columns as in ``docs``.
+
+    Documents that stay as they are pass a small bitmap and are not shuffled."""
+    changed = (judge(measure_documents(docs, limit), least_left).filter("NOT kept OR common IS NOT NULL")
+               .groupBy(F.col("row_key").alias("_key")).agg(F.first("kept").alias("_kept"), F.first("common").alias("_common")))
+    folder = fresh_run_dir(docs.sparkSession, "quality_rules")
+    changed.write.parquet(f"{folder}/changed")
+    changed = docs.sparkSession.read.parquet(f"{folder}/changed")
+    keyed, bitmap = docs.withColumn("_row_key", _row_key()), sieve(F.col("_key"), changed)
     strip = F.pandas_udf(_without, "string")
-    return (docs.join(verdicts, F.xxhash64(docs["doc_id"], docs["source"], docs["text"]) == F.col("_key"))
-            .withColumn("text", strip("text", "_common")).select(*docs.columns))
+    judged = (sift(keyed, F.col("_row_key"), bitmap).join(changed, F.col("_row_key") == F.col("_key"), "left")
+              .filter(F.coalesce("_kept", F.lit(True))).withColumn("text", strip("text", "_common")))
+    return sift_out(keyed, F.col("_row_key"), bitmap).select(*docs.columns).union(judged.select(*docs.columns))
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
