@@ -31,6 +31,22 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return df.sparkSession.read.parquet(path)
 
 
+def store_step(df: DataFrame, path: str) -> DataFrame:
+    """Store an intermediate result in the new folder ``path`` and go on from the stored rows.
+
+    The shuffle files behind it are removed when the write ends, not when the driver happens to
+    forget the plan, so a job of many steps needs the disk of its largest one. Nothing runs ``df``
+    itself again afterwards."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, "false")
+    conf.set(name, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(name, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to the table at ``path``."""
     _writer(df, "append", partition_by).parquet(path)
