@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellbooks.sources.sinks import store_step
+
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """node and root (its component's smallest node) for every node of ``links`` (a, b).
@@ -13,12 +15,6 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     smaller ones, below the smallest node it knows, until all hang below their root. No
     neighbourhood is gathered in one place. Each step is stored below ``folder``.
     """
-    spark = links.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     def star(edges: DataFrame, large: bool) -> DataFrame:
         both = edges.union(edges.select("b", "a")).toDF("u", "v") if large else edges.select(
             F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
@@ -29,10 +25,10 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
             hung = hung.union(least.select("u", "m"))
         return hung.filter("a <> b").distinct()
 
-    edges = stored(links.select("a", "b").filter("a <> b").distinct(), "links")
+    edges = store_step(links.select("a", "b").filter("a <> b").distinct(), f"{folder}/links")
     state, step = None, 0
     while True:
-        edges = stored(star(star(edges, True), False), f"step-{step}")
+        edges = store_step(star(star(edges, True), False), f"{folder}/step-{step}")
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == state:
             break

@@ -25,6 +25,7 @@ from wellbooks.llm.words import window_hashes, word_hashes
 from wellbooks.llm.workers import share_library
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
+from wellbooks.sources.sinks import store_step
 
 # Added to every count.
 SMOOTHING = 0.5
@@ -91,8 +92,7 @@ def score_difference(docs: DataFrame, target: DataFrame, frequent: int = FREQUEN
     spark = docs.sparkSession
     share_library(spark)
     folder = fresh_run_dir(spark, "cross_entropy")
-    vocabulary(docs, target).write.parquet(f"{folder}/vocabulary")
-    table = spark.read.parquet(f"{folder}/vocabulary")
+    table = store_step(vocabulary(docs, target), f"{folder}/vocabulary")
     # Entries, background size and target size of words and of pairs.
     sizes = np.zeros((2, 3))
     for r in table.groupBy(F.col("gram").bitwiseAND(F.lit(1)).alias("pair")).agg(F.count("*"), F.sum("far"), F.sum("near")).collect():

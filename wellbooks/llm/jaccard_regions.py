@@ -45,6 +45,7 @@ from wellbooks.llm.words import shingles
 from wellbooks.llm.workers import in_pieces, share_library
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
+from wellbooks.sources.sinks import store_step
 
 # Regions with more left-over documents than this take another pivot.
 LEAF = 64
@@ -159,7 +160,7 @@ class _Join:
     def __init__(self, docs: DataFrame, width: int, percent: int):
         share_library(docs.sparkSession)
         self.docs, self.width, self.percent = docs, width, percent
-        self.spark, self.folder, self.count = docs.sparkSession, fresh_run_dir(docs.sparkSession, "jaccard_regions"), 0
+        self.folder, self.count = fresh_run_dir(docs.sparkSession, "jaccard_regions"), 0
         self.nodes = self.store(shingle_nodes(docs, width, percent))
         self.sets = self.store(self.distinct_sets())
 
@@ -172,8 +173,7 @@ class _Join:
 
     def store(self, df: DataFrame) -> DataFrame:
         self.count += 1
-        df.write.parquet(f"{self.folder}/{self.count}")
-        return self.spark.read.parquet(f"{self.folder}/{self.count}")
+        return store_step(df, f"{self.folder}/{self.count}")
 
     def close_copies(self) -> DataFrame:
         """Pairs (a, b) of a set and the most typical of those that share a smallest shingle with it."""
@@ -303,13 +303,10 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     groups = similar_groups(docs, width, percent)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
     folder = fresh_run_dir(docs.sparkSession, "keep_one")
-    groups.select("doc_id", "row_id", "root").write.parquet(f"{folder}/groups")
-    rows = docs.sparkSession.read.parquet(f"{folder}/groups")
+    rows = store_step(groups.select("doc_id", "row_id", "root"), f"{folder}/groups")
     first = rows.filter("root IS NOT NULL").groupBy("root").agg(F.min(order)["row_id"].alias("first"))
-    gone = rows.join(first, "root").filter("row_id <> first").select("row_id")
+    gone = store_step(rows.join(first, "root").filter("row_id <> first").select("row_id").distinct(), f"{folder}/gone")
     twice = rows.groupBy("row_id").agg(F.count("*").alias("n")).filter("n > 1").select("row_id")
-    gone.distinct().write.parquet(f"{folder}/gone")
-    gone = docs.sparkSession.read.parquet(f"{folder}/gone")
     keyed = docs.withColumn("_row_id", _row_id())
     bitmap = sieve(F.col("row_id"), gone.union(twice))
     judged = sift(keyed, F.col("_row_id"), bitmap).join(gone, F.col("_row_id") == F.col("row_id"), "left_anti").dropDuplicates(["_row_id"])

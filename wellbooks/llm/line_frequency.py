@@ -30,6 +30,7 @@ from wellbooks.llm.words import mix64, window_hashes, word_hashes
 from wellbooks.llm.workers import in_pieces, share_library
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
+from wellbooks.sources.sinks import store_step
 
 SYMBOLS = "#*$%&|<>"
 # A line is boilerplate when it stands in more distinct documents of its host than this.
@@ -113,13 +114,12 @@ def measure_documents(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     spark = docs.sparkSession
     share_library(spark)
     folder = fresh_run_dir(spark, "line_frequency")
-    (docs.select("doc_id", _row_key().alias("row_key"), F.xxhash64("source").alias("host"), "text")
-     .mapInPandas(_measure_batches, "doc_id long, row_key long, host long, " + ", ".join(f"{m} long" for m in MEASURES)
-                  + ", lines array<long>, line_words array<int>, firsts array<long>, sketch array<long>").write.parquet(f"{folder}/measures"))
-    measured = spark.read.parquet(f"{folder}/measures")
-    often_held(measured, limit).write.parquet(f"{folder}/held")
-    held = spark.read.parquet(f"{folder}/held")
-    copies = connected_components(alike(measured, held), f"{folder}/copies")
+    measured = store_step(
+        docs.select("doc_id", _row_key().alias("row_key"), F.xxhash64("source").alias("host"), "text")
+        .mapInPandas(_measure_batches, "doc_id long, row_key long, host long, " + ", ".join(f"{m} long" for m in MEASURES)
+                  + ", lines array<long>, line_words array<int>, firsts array<long>, sketch array<long>"), f"{folder}/measures")
+    held = store_step(often_held(measured, limit), f"{folder}/held")
+    copies = connected_components(alike(measured, held, folder), f"{folder}/copies")
     common = common_lines(held, copies, limit)
     # Rows that are equal throughout have one key and the same lines.
     hit = (held.join(common, ["host", "line"]).groupBy("row_key", "line").agg(F.max("words").alias("words"))
@@ -138,15 +138,19 @@ def often_held(measured: DataFrame, limit: int) -> DataFrame:
     return sift(lines, place, sieve(place, often)).join(often, ["host", "line"])
 
 
-def alike(measured: DataFrame, held: DataFrame) -> DataFrame:
+def alike(measured: DataFrame, held: DataFrame, folder: str) -> DataFrame:
     """Pairs (a, b) of row keys that connect the copies among the documents in ``held``.
 
     Documents with the same first sequence are compared with one of them, not with each other."""
     keys = held.select("row_key").distinct()
-    rows = (sift(measured.select("row_key", "firsts", "sketch"), F.col("row_key"), sieve(F.col("row_key"), keys)).join(keys, "row_key")
-            .select("row_key", "sketch", F.explode("firsts").alias("first")))
-    pivots = rows.groupBy("first").agg(F.min(F.struct("row_key", "sketch")).alias("p"), F.count("*").alias("n")).filter("n > 1")
-    pairs = rows.join(pivots.select("first", F.col("p.row_key").alias("b"), F.col("p.sketch").alias("other")), "first").filter("row_key <> b")
+    rows = store_step(sift(measured.select("row_key", "firsts", "sketch"), F.col("row_key"), sieve(F.col("row_key"), keys))
+                      .join(keys, "row_key").dropDuplicates(["row_key"]), f"{folder}/sketches")
+    firsts = rows.select("row_key", F.explode("firsts").alias("first"))
+    pivots = firsts.groupBy("first").agg(F.min("row_key").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Sketches join the pairs last: most documents meet the same one under several orders.
+    met = firsts.join(pivots, "first").filter("row_key <> b").select("row_key", "b").distinct()
+    pairs = (met.join(rows.select("row_key", "sketch"), "row_key")
+             .join(rows.select(F.col("row_key").alias("b"), F.col("sketch").alias("other")), "b"))
 
     def count(bits: Callable[[int], Column]) -> Column:
         return sum((F.bit_count(bits(i)) for i in range(1, SKETCH)), F.bit_count(bits(0)))
@@ -193,8 +197,7 @@ def apply_rules(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LE
     changed = (judge(measure_documents(docs, limit), least_left).filter("NOT kept OR common IS NOT NULL")
                .groupBy(F.col("row_key").alias("_key")).agg(F.first("kept").alias("_kept"), F.first("common").alias("_common")))
     folder = fresh_run_dir(docs.sparkSession, "quality_rules")
-    changed.write.parquet(f"{folder}/changed")
-    changed = docs.sparkSession.read.parquet(f"{folder}/changed")
+    changed = store_step(changed, f"{folder}/changed")
     keyed, bitmap = docs.withColumn("_row_key", _row_key()), sieve(F.col("_key"), changed)
     strip = F.pandas_udf(_without, "string")
     judged = (sift(keyed, F.col("_row_key"), bitmap).join(changed, F.col("_row_key") == F.col("_key"), "left")

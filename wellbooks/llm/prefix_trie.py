@@ -26,6 +26,7 @@ from wellbooks.llm.words import WORD
 from wellbooks.llm.workers import share_library
 from wellbooks.operators.sequence import sequence_context
 from wellbooks.session import fresh_run_dir
+from wellbooks.sources.sinks import store_step
 
 # Four primes below 2^31, so that products fit a long; together about 2^124 fingerprints.
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579)
@@ -139,11 +140,10 @@ def prefix_trie(turns: DataFrame, branches: DataFrame | None = None) -> DataFram
     n_children, n_leaves (childless nodes at or below it), saved_tokens (words of texts at or below it that
     members share, counted for all but one), ends_sha256 (digest of the ids that end here).
     """
-    spark, folder = turns.sparkSession, fresh_run_dir(turns.sparkSession, "prefix_trie")
+    folder = fresh_run_dir(turns.sparkSession, "prefix_trie")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store_step(df, f"{folder}/{name}")
 
     if branches is None:
         branches = turns.select("conv_id", F.col("conv_id").alias("base_id"), F.lit(0).alias("head")).distinct()

@@ -31,6 +31,7 @@ from wellbooks.llm.components import connected_components
 from wellbooks.llm.workers import share_library
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
+from wellbooks.sources.sinks import store_step
 
 SHINGLE = 3
 BITS = 2
@@ -136,9 +137,8 @@ def near_duplicates(docs: DataFrame, bits: int = BITS) -> DataFrame:
     Repeated rows stay repeated. A null doc_id is never a component_id, unless its group has no other.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    spark, folder = docs.sparkSession, fresh_run_dir(docs.sparkSession, "simhash")
-    fingerprints(docs).write.parquet(f"{folder}/fingerprints")
-    marked = spark.read.parquet(f"{folder}/fingerprints")
+    folder = fresh_run_dir(docs.sparkSession, "simhash")
+    marked = store_step(fingerprints(docs), f"{folder}/fingerprints")
     groups = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
     roots = connected_components(linked_fingerprints(groups.select("fp"), bits), f"{folder}/components")
     rooted = (groups.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
