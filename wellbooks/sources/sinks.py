@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +32,24 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return df.sparkSession.read.parquet(path)
 
 
-def store_step(df: DataFrame, path: str) -> DataFrame:
-    """Store an intermediate result in the new folder ``path`` and go on from the stored rows.
-
-    The shuffle files behind it are removed when the write ends, not when the driver happens to
-    forget the plan, so a job of many steps needs the disk of its largest one. Nothing runs ``df``
-    itself again afterwards."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name, "false")
-    conf.set(name, "true")
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Writes inside remove the shuffle files behind them when they end, not when the driver happens
+    to forget the plan, so a job of many steps needs the disk of its largest one. What was written
+    must not be run itself again afterwards, but read."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
-        conf.set(name, before)
+        spark.conf.set(name, before)
+
+
+def store_step(df: DataFrame, path: str) -> DataFrame:
+    """Store an intermediate result in the new folder ``path`` and go on from the stored rows."""
+    with short_lived_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
