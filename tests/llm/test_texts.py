@@ -62,6 +62,23 @@ def test_redacted_texts_hold_no_secret(docs):
     assert clean.filter("doc_id = 3").first().text == "[secret]"
 
 
+def test_very_many_secrets_in_one_text(spark):
+    # Hexadecimal runs made up for the test, between characters of several bytes.
+    runs = [f"{i:030x}" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "é " + " ü ".join(runs) + " ö")], "doc_id long, text string")
+    ledger = secret_ledger.scan_unseen(docs, None)
+    spans = secret_ledger.secret_spans(docs, ledger).first().spans
+    assert [(s.start, s.end) for s in spans] == [(2 + 33 * i, 32 + 33 * i) for i in range(100_000)]
+    assert secret_ledger.redact(docs, ledger).first().text == "é " + " ü ".join(["[secret]"] * 100_000) + " ö"
+
+
+def test_columns_named_like_the_results(spark):
+    docs = spark.createDataFrame([(1, "AKIA" + "Q" * 16, "x", 5)], "doc_id long, text string, blob string, spans int")
+    ledger = secret_ledger.scan_unseen(docs, None)
+    assert [s.kind for s in secret_ledger.secret_spans(docs, ledger.union(ledger)).first().spans] == ["access"]
+    assert tuple(secret_ledger.redact(docs, ledger).first()) == (1, "[secret]", "x", 5)
+
+
 def test_private_keys_go_with_their_bodies(spark):
     # The keys are random characters made up for the test.
     rng = random.Random(6)
