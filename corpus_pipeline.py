@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wellbooks.llm.byte_bpe import RANK_FILE, encode_documents
 from wellbooks.llm.jaccard_regions import keep_one
 from wellbooks.llm.line_frequency import apply_rules
-from wellbooks.llm.secret_ledger import redact, update_ledger
+from wellbooks.llm.secret_ledger import lasting_ledger, redact, update_ledger
 from wellbooks.llm.source_mix import take_mix
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
+from wellbooks.sources.sinks import store_step
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in the place of every secret."""
-    return redact(docs, update_ledger(docs, fresh_run_dir(spark, "secret_ledger")))
+    """Put a mark in the place of every secret. Texts scanned by an earlier run are not scanned again."""
+    return redact(docs, update_ledger(docs, lasting_ledger(spark)))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of ``sf_dir``; returns the last one's result."""
     docs, folder = table_scan(spark, sf_dir, "documents"), fresh_run_dir(spark, "corpus_pipeline")
     for place, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{place}")
-        docs = spark.read.parquet(f"{folder}/{place}")
+        docs = store_step(stage(spark, docs, sf_dir), f"{folder}/{place}")
     return docs
