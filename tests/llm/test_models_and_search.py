@@ -86,6 +86,14 @@ def test_top_k(spark):
     assert bit_sliced.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_top_k_of_repeated_queries_and_large_values(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1e7, 0.0]), (4, [-3.0, 1.0]), (9, [1.0, 0.0]), (9, [1.0, 0.0]), (8, [1.0, 0.0]), (8, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").select("vec_id", bit_sliced.quantised("embedding").alias("vector"))
+    got = sorted(map(tuple, bit_sliced.top_k(table, table.filter("vec_id > 7"), 2).collect()))
+    best = [(1, 3, 65536 * 10**7), (2, 2, 65536 * 2)]
+    assert got == sorted([(9, *b) for b in best] + [(8, *b) for b in best] + [(8, 1, 4, 65536 * 3), (8, 2, 1, -65536)])
+
+
 def prose(rng: random.Random, n: int) -> list[str]:
     return ["".join(rng.choice(["ta", "ri", "mo", "len", "su", "ka"]) for _ in range(rng.randint(1, 4))) for _ in range(n)]
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from wellbooks.llm.workers import share_library
 from wellbooks.sources import table_scan
 
 SCALE = 256
+# Larger components count as this much, far beyond any embedding; larger scores as the ends of a 64-bit number.
+LARGEST = 1 << 53
 # Vectors in an index block, and queries that meet a block in one task.
 BLOCK, QUERIES = 32_768, 256
 
@@ -28,7 +31,8 @@ BLOCK, QUERIES = 32_768, 256
 def quantised(vector: Column) -> Column:
     """floor(256 x) of each component; null if the vector or a component is null or not finite."""
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(~odd, F.transform(vector, lambda x: F.floor(SCALE * x.cast("double")).cast("int")))
+    return F.when(~odd, F.transform(vector, lambda x: F.floor(
+        F.greatest(F.least(SCALE * x.cast("double"), F.lit(float(LARGEST))), F.lit(-float(LARGEST)))).cast("long")))
 
 
 def slice_block(values: np.ndarray) -> tuple[np.ndarray, int]:
@@ -68,7 +72,7 @@ def score_slices(slices: np.ndarray, low: int, query: np.ndarray) -> tuple[list[
     """Slices of the inner products with ``query``, less a constant that is also returned.
 
     For a negative weight the inverted slices count, which keeps all sums positive."""
-    digits, constant = slices.shape[1], low * int(query.sum())
+    digits, constant = slices.shape[1], low * sum(query.tolist())
     places: list[list[np.ndarray]] = [[] for _ in range(digits + int(np.abs(query).max()).bit_length())]
     inverted = ~slices if (query < 0).any() else slices
     for attribute, weight in enumerate(query.tolist()):
@@ -103,18 +107,19 @@ def best_rows(total: list[np.ndarray], among: np.ndarray, ids: np.ndarray, k: in
     return np.concatenate([chosen, tied[np.argsort(ids[tied], kind="stable")][:k - chosen.size]])
 
 
-def search_block(slices: np.ndarray, low: int, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list[tuple]:
-    """(query_id, vec_id, score) of the ``k`` best rows of the block for each query, its own id left out."""
+def search_block(slices: np.ndarray, low: int, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list[list[tuple]]:
+    """For each query (query_id, vec_id, score) of the ``k`` best rows of the block, its own id left out."""
     every = np.packbits(np.arange(slices.shape[2] * 64) < ids.size, bitorder="little").view(np.uint64)
     found = []
     for query, own in zip(queries, query_ids.tolist()):
         total, constant = score_slices(slices, low, query)
         among = every.copy()
+        found.append([])
         for row in np.flatnonzero(ids == own).tolist():
             among[row >> 6] &= ~np.uint64(1 << (row & 63))
         for row in best_rows(total, among, ids, k).tolist():
             score = sum((int(p[row >> 6]) >> (row & 63) & 1) << i for i, p in enumerate(total) if p is not None)
-            found.append((own, int(ids[row]), score + constant))
+            found[-1].append((own, int(ids[row]), min(max(score + constant, -1 << 63), (1 << 63) - 1)))
     return found
 
 
@@ -149,12 +154,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have vec_id and vector (integers, as ``quantised`` gives them). Rows with a
     null id or vector take no part; shorter vectors count as filled up with zeros. Repeated
-    rows are candidates of their own, but a query's own id is none. Queries with fewer
-    candidates get all of them.
+    rows are candidates of their own, but a query's own id is none. Equal queries are answered
+    once, different vectors of one id each by themselves. Queries with fewer candidates get all
+    of them.
     """
     share_library(vectors.sparkSession)
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    vectors, queries = vectors.filter(usable).select("vec_id", "vector"), queries.filter(usable).select("vec_id", "vector")
+    vectors, queries = vectors.filter(usable).select("vec_id", "vector"), queries.filter(usable).select("vec_id", "vector").distinct()
     count, asked = vectors.count(), queries.count()
     index = _blocks(vectors.repartition(-(-count // BLOCK) or 1), BLOCK, True)
     asked_blocks = _blocks(queries.repartition(-(-asked // QUERIES) or 1), QUERIES, False)
@@ -165,14 +171,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 ids, wanted = np.frombuffer(row.ids, np.int64), np.frombuffer(row.q_ids, np.int64)
                 width = min(row.width, row.q_width)
                 body = np.frombuffer(row.body, np.uint64).reshape(row.width, row.digits, -1)[:width] if row.width else None
-                asked = np.frombuffer(row.q_body, np.int64).reshape(wanted.size, -1)[:, :width]
-                found = search_block(body, row.low, ids, asked, wanted, k) if width else []
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                asked = np.frombuffer(row.q_body, np.int64).reshape(wanted.size, -1)
+                keys = [xxhash.xxh3_64_intdigest(np.trim_zeros(q, "b").tobytes()) >> 1 for q in asked]
+                found = search_block(body, row.low, ids, asked[:, :width], wanted, k) if width else []
+                yield pd.DataFrame([(key, *best) for key, rows in zip(keys, found) for best in rows], columns=["query", "query_id", "vec_id", "score"])
 
     # Every block of the index meets every block of queries: the stated query set against all rows.
     pairs = index.crossJoin(asked_blocks.select(F.col("ids").alias("q_ids"), F.col("body").alias("q_body"), F.col("width").alias("q_width")))
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = pairs.mapInPandas(search, "query long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
