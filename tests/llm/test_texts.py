@@ -211,6 +211,16 @@ def test_chats_read_back(spark):
     assert got[1].loss == nasty and [tuple(t) for t in got[2].turns] == [("", "a"), ("user", "b")] and got[None].loss == ""
 
 
+def test_fields_that_no_layout_needs_are_ignored(spark):
+    # Records made up for the test.
+    records = ['{"id":7,"conversations":[{"from":"human","value":"q","score":1},{"from":"gpt","value":"a"}]}', '{"response":"a","prompt":"q","meta":{"x":[1]}}',
+               '{"system":"s","instruction":"q","input":"","output":"a","tags":["x"]}']
+    turns = chat_format.canonical_turns(spark.createDataFrame(list(enumerate(records)), "conv_id long, record string")).orderBy("conv_id", "turn").collect()
+    assert [(r.role, r.text) for r in turns] == [("user", "q"), ("assistant", "a")] * 2 + [("system", "s"), ("user", "q"), ("assistant", "a")]
+    rows = spark.createDataFrame([(1, 0, "user", "q", "en", "x")], "conv_id long, turn long, role string, text string, lang string, body string")
+    assert chat_format.format_chats(chat_format.canonical_turns(rows)).first().formatted == "<|turn|>user<|text|>q<|end|>"
+
+
 def test_layouts_by_fingerprint(spark):
     records = ['{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}', '{"response":"a","prompt":"q"}',
                '{"instruction":"q","input":"","output":"a"}', '{"conversations":[{"from":"human","value":"q"},{"from":"gpt","value":"a"}]}']

@@ -1,7 +1,9 @@
 """Chat records of many layouts as one marked text per conversation, with a loss mask.
 
 The paths of a record's fields, hashed, are its fingerprint. It selects a declarative
-mapping (``LAYOUTS``) that says where the turns, their roles and their texts lie. Tables
+mapping (``LAYOUTS``) that says where the turns, their roles and their texts lie. Only the
+fields that a layout needs count, so ids, scores and other extras do not matter; of several
+layouts that fit, the one with the most fields is taken. Tables
 with one row per turn and JSON records of several layouts in one column both become the
 same canonical turns, which one template marks.
 
@@ -66,8 +68,14 @@ def field_paths(kind: DataType, prefix: str = "") -> list[str]:
     return [p for f in kind.fields for p in (prefix + f.name, *field_paths(f.dataType, prefix + f.name + "."))]
 
 
-def _json_fingerprint(record: Column) -> Column:
-    """The same hash for a JSON object in a text column: its keys and those of the objects
+def _fits(paths: Column, layout: Layout) -> Column:
+    """Whether a record with ``paths`` has the fingerprint of ``layout``, its other fields left out."""
+    needed = F.array_intersect(F.array(*[F.lit(p) for p in sorted(layout.paths)]), paths)
+    return F.sha2(F.array_join(needed, "\n"), 256) == fingerprint(layout.paths)
+
+
+def _json_paths(record: Column) -> Column:
+    """The same paths for a JSON object in a text column: its keys and those of the objects
     in its arrays."""
     keys = F.json_object_keys(record)
 
@@ -77,7 +85,7 @@ def _json_fingerprint(record: Column) -> Column:
             inner, lambda x: F.coalesce(F.json_object_keys(x), F.array().cast("array<string>"))))), lambda k: F.concat_ws(".", key, k))
 
     nested = F.flatten(F.transform(keys, lambda k: F.coalesce(below(k), F.array().cast("array<string>"))))
-    return F.sha2(F.array_join(F.array_sort(F.concat(keys, nested)), "\n"), 256)
+    return F.concat(keys, nested)
 
 
 def turns_of_records(records: DataFrame, layouts=LAYOUTS) -> DataFrame:
@@ -90,7 +98,7 @@ def turns_of_records(records: DataFrame, layouts=LAYOUTS) -> DataFrame:
     turn = "array<struct<role:string,text:string>>"
     known = F.create_map(*[F.lit(x) for a, b in ROLE_NAMES.items() for x in (a, b)])
     made = F.array(F.struct(F.lit(None).cast("string").alias("role"), record.alias("text"))).cast(turn)
-    for layout in layouts:
+    for layout in sorted(layouts, key=lambda x: len(x.paths)):
         if layout.turns:
             rows = F.from_json(F.get_json_object(record, f"$.{layout.turns}"), f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>")
             turns = _named(rows, layout, known)
@@ -101,8 +109,8 @@ def turns_of_records(records: DataFrame, layouts=LAYOUTS) -> DataFrame:
                 for role in roles])
         else:
             continue
-        made = F.when(F.col("_print") == fingerprint(layout.paths), turns.cast(turn)).otherwise(made)
-    return (records.withColumn("_print", _json_fingerprint(record))
+        made = F.when(_fits(F.col("_paths"), layout), turns.cast(turn)).otherwise(made)
+    return (records.withColumn("_paths", _json_paths(record))
             .select("conv_id", F.posexplode(made).alias("turn", "t")).select("conv_id", F.col("turn").cast("long"), "t.role", "t.text"))
 
 
@@ -114,14 +122,14 @@ def _named(rows: Column, layout: Layout, known: Column) -> Column:
 def canonical_turns(table: DataFrame, layouts=LAYOUTS) -> DataFrame:
     """Canonical turns of any table a layout describes.
 
-    A table whose own columns match a layout of one row per turn is used as it is. A table
+    A table whose columns include those of a layout of one row per turn is used as it is. A table
     with ``conv_id`` and a JSON column ``record`` is mapped record by record.
     """
     if "record" in table.columns:
         return turns_of_records(table.select("conv_id", "record"), layouts)
-    own = fingerprint(field_paths(table.schema))
+    own = set(field_paths(table.schema))
     for layout in layouts:
-        if fingerprint(layout.paths) == own and not layout.turns and not layout.fields:
+        if fingerprint(own & set(layout.paths)) == fingerprint(layout.paths) and not layout.turns and not layout.fields:
             return table.select("conv_id", "turn", "role", "text")
     raise ValueError(f"no layout for the fields {sorted(field_paths(table.schema))}")
 
