@@ -5,9 +5,10 @@ few words is compressed with both. Text that the toxic dictionary shortens more
 material typical of toxic documents; how often and how much it does so in a document gives
 the score, after a calibration on labelled documents the dictionaries were not trained on.
 
-The two dictionaries share a core of common words, so ordinary text compresses alike with
-either. They differ in what one class has and the other lacks: words whose beginnings
-occur in many more documents of one class.
+The two dictionaries share a core of common words, at the same place, so ordinary text
+compresses alike with either. They differ in what one class has and the other lacks: words
+whose beginnings, of whatever length the data show, occur in many more documents of one
+class. The other dictionary holds bytes there that match no text.
 """
 
 from __future__ import annotations
@@ -31,32 +32,40 @@ from wellbooks.sources import table_scan
 SAMPLE = 4000
 # Words in a window.
 WINDOW = 6
-# Bytes of a word, its blanks included, that count as its beginning.
-BEGINNING = 6
+LEVEL = 9
 CORE, OWN = 12_000, 6_000
-# A beginning is typical of a class when this many times the share of its documents have it.
-RATIO = 6
-# And this share of its documents at least.
-SPREAD = 0.03
+# Bytes of the beginnings that are looked at, blanks around the word included.
+SHORTEST, LONGEST = 4, 12
+# A beginning is typical of a class if at least so many of its documents have it, and the share of
+# them is so many times that in the other class, each share moved by so many standard errors
+# towards the other.
+LEAST, RATIO, ERRORS = 5, 3, 1.5
 
 
 def _words(text: str) -> list[bytes]:
     return text.lower().encode().split()
 
 
-def _typical(own: list[list[bytes]], other: list[list[bytes]]) -> bytes:
-    """Words that set ``own`` documents apart, the most frequent last.
+def _beginnings(word: bytes) -> list[bytes]:
+    """All beginnings of a word, the shortest first."""
+    whole = b" " + word + b" "
+    return [whole[:n] for n in range(SHORTEST, min(len(whole), LONGEST) + 1)]
+
 
-    A word's beginning must occur in ``RATIO`` times the share of documents, and in more of them
-    than chance explains."""
+def _typical(own: list[list[bytes]], other: list[list[bytes]]) -> bytes:
+    """Words that set ``own`` documents apart from ``other`` ones, the most frequent last."""
     def spread(docs: list[list[bytes]]) -> Counter:
-        return Counter(b for d in docs for b in {(b" " + w + b" ")[:BEGINNING] for w in d})
+        return Counter(b for d in docs for b in {b for w in set(d) for b in _beginnings(w)})
 
     here, there = spread(own), spread(other)
-    least = max(4.0, SPREAD * len(own))
-    chosen = {b for b, n in here.items() if n >= least and n / len(own) >= RATIO * (there[b] + 0.5) / len(other)}
-    found = Counter(w for d in own for w in d if (b" " + w + b" ")[:BEGINNING] in chosen)
-    return _pack(found, OWN)
+    chosen = {b for b, n in here.items() if n >= LEAST and (n - ERRORS * n ** 0.5) / len(own) > RATIO * (
+        there[b] + 1 + ERRORS * (there[b] + 1) ** 0.5) / len(other)}
+    return _pack(Counter(w for d in own for w in d if not chosen.isdisjoint(_beginnings(w))), OWN)
+
+
+def _no_text(size: int) -> bytes:
+    """Control characters in no order, which match nothing."""
+    return np.random.default_rng(1).integers(1, 9, size).astype(np.uint8).tobytes()
 
 
 def _pack(words: Counter, size: int) -> bytes:
@@ -96,8 +105,8 @@ class Model:
 @functools.cache
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     trained = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    trained.precompute_compress(level=3)
-    return zstandard.ZstdCompressor(level=3, dict_data=trained, write_content_size=False, write_dict_id=False)
+    trained.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=trained, write_content_size=False, write_dict_id=False)
 
 
 def train(texts: list[str], toxic: np.ndarray, share: float | None = None) -> Model:
@@ -110,12 +119,9 @@ def train(texts: list[str], toxic: np.ndarray, share: float | None = None) -> Mo
     fits = np.random.default_rng(0).random(len(texts)) < 0.6
     docs = [(_words(t), y) for t, y, f in zip(texts, toxic, fits) if f]
     bad, fine = [d for d, y in docs if y], [d for d, y in docs if not y]
-    common = _pack(Counter(w for d in fine for w in d), CORE + OWN)
-    own = _typical(bad, fine) if bad and fine else b" "
-    against = _typical(fine, bad) if bad and fine else b" "
-    core = common[-CORE:]
-    filler = common[:-CORE][-max(0, len(own) - len(against)):] if len(own) > len(against) else b""
-    model = Model(own + core, against + filler + core)
+    core = _pack(Counter(w for d in fine for w in d), CORE)
+    own, against = (_typical(x, y) if bad and fine else b" " for x, y in ((bad, fine), (fine, bad)))
+    model = Model(own + _no_text(len(against)) + core, _no_text(len(own)) + against + core)
     rest = [i for i in range(len(texts)) if not fits[i]]
     weights = fit_logistic(model.measures([texts[i] for i in rest]), toxic[rest])
     weights = at_share(weights, toxic[rest], toxic.mean() if share is None else share)
@@ -124,7 +130,8 @@ def train(texts: list[str], toxic: np.ndarray, share: float | None = None) -> Mo
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id and score (0 to 1, higher: likelier toxic) of every row of ``docs``. Null text
-    counts as empty and gets the score of a text without any toxic window."""
+    counts as empty and gets the score of a text without any toxic window. Repeated rows have equal
+    scores, other columns are ignored, and an empty table gives an empty result."""
     share_library(docs.sparkSession)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
