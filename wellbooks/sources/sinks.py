@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wellbooks.session import fresh_run_dir
+
 
 def _writer(df: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFrameWriter:
     """Rows of a partitioned table are brought together by partition first, large partitions
@@ -46,6 +48,34 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+class Steps:
+    """Intermediate tables of one run, in a new folder that the run makes and clears itself.
+
+    ``keep`` stores a table and returns it for reading. ``drop_since`` removes what was stored since a
+    ``mark`` except given tables, so a long job holds on disk only what it still reads.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.names = spark, fresh_run_dir(spark, job), []
+        self.kept: dict[str, DataFrame] = {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        name = f"step-{len(self.names)}"
+        self.names.append(name)
+        self.kept[name] = store_step(df, f"{self.folder}/{name}")
+        return self.kept[name]
+
+    def mark(self) -> int:
+        return len(self.names)
+
+    def drop_since(self, mark: int, *but: DataFrame) -> None:
+        for name in self.names[mark:]:
+            if name in self.kept and not any(self.kept[name] is df for df in but):
+                del self.kept[name]
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def store_step(df: DataFrame, path: str) -> DataFrame:
     """Store an intermediate result in the new folder ``path`` and go on from the stored rows."""
     with short_lived_shuffles(df.sparkSession):
