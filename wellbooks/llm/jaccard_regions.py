@@ -45,7 +45,7 @@ from wellbooks.llm.words import shingles
 from wellbooks.llm.workers import in_pieces, share_library
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
-from wellbooks.sources.sinks import store_step
+from wellbooks.sources.sinks import Steps, store_step
 
 # Regions with more left-over documents than this take another pivot.
 LEAF = 64
@@ -160,7 +160,8 @@ class _Join:
     def __init__(self, docs: DataFrame, width: int, percent: int):
         share_library(docs.sparkSession)
         self.docs, self.width, self.percent = docs, width, percent
-        self.folder, self.count = fresh_run_dir(docs.sparkSession, "jaccard_regions"), 0
+        self.steps = Steps(docs.sparkSession, "jaccard_regions")
+        self.store, self.folder = self.steps.keep, self.steps.folder
         self.nodes = self.store(shingle_nodes(docs, width, percent))
         self.sets = self.store(self.distinct_sets())
 
@@ -171,10 +172,6 @@ class _Join:
         one = F.min(F.struct(*full.columns[1:])).alias("one")
         return sift(full, F.col("key"), again).groupBy("key").agg(one).select("key", "one.*").union(sift_out(full, F.col("key"), again))
 
-    def store(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        return store_step(df, f"{self.folder}/{self.count}")
-
     def close_copies(self) -> DataFrame:
         """Pairs (a, b) of a set and the most typical of those that share a smallest shingle with it."""
         rows = self.sets.select("key", "row_id", "n", "typical", F.explode("least").alias("least"))
@@ -218,6 +215,7 @@ class _Join:
     def measured(self, pairs: DataFrame) -> DataFrame:
         """Whether each pair (a, b, with row ids a_row and b_row) is linked, and the bounds
         ``distance`` and ``most`` of its distance, which are equal where texts were compared."""
+        mark = self.steps.mark()
         bounds = self.store(self.sketched(pairs))
         far = bounds.filter("not open").select("a", "b", F.lit(False).alias("linked"), F.col("least").alias("distance"), F.lit(1.0).alias("most"))
         pairs = bounds.filter("open").drop("least", "open")
@@ -228,7 +226,9 @@ class _Join:
         distance = 1 - F.col("i") / (F.col("t") - F.col("i"))
         near = both.select("a", "b", (100 * F.col("i") >= self.percent * (F.col("t") - F.col("i"))).alias("linked"),
                            distance.alias("distance"), distance.alias("most"))
-        return self.store(near.union(far))
+        found = self.store(near.union(far))
+        self.steps.drop_since(mark, found)
+        return found
 
     def _pairs(self, x: DataFrame, y: DataFrame, within: bool = False) -> DataFrame:
         """Pairs of two sides of the same regions that may be linked; ``within`` one side, each once."""
@@ -275,6 +275,7 @@ class _Join:
         roots = connected_components(self.links(), f"{self.folder}/all").withColumnRenamed("node", "key")
         rows = self.store(self.nodes.select("doc_id", "row_id", "n", "key").join(roots, "key", "left")
                           .withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "key"))))
+        self.steps.drop_since(0, rows)
         least = rows.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
         return rows.join(least, "root", "left").select(
             "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
