@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +35,27 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Writes inside remove the shuffle files behind them when they end, not when the driver happens
-    to forget the plan, so a job of many steps needs the disk of its largest one. What was written
-    must not be run itself again afterwards, but read."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside alone."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Writes inside remove the shuffle files behind them when they end, not when the driver happens
+    to forget the plan, so a job of many steps needs the disk of its largest one. What was written
+    must not be run itself again afterwards, but read. Python workers get 16 MB of rows at a time."""
+    return _settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                             "spark.sql.execution.arrow.maxBytesPerBatch": "16m"})
 
 
 class Steps:
