@@ -186,6 +186,7 @@ class _Join:
     def regions(self, roots: DataFrame) -> DataFrame:
         """region, key, n, root, place and weight for every first shingle that sets of two
         components or more have. ``roots`` holds the sets connected so far; others are their own root."""
+        mark = self.steps.mark()
         sets = self.store(self.sets.select("key", "row_id", "n", "first").join(roots.toDF("key", "root"), "key", "left"))
         rows = sets.select("key", "row_id", "n", "root", F.posexplode("first").alias("place", "region"))
         shared = rows.groupBy("region").agg(F.count_if(F.col("root").isNull()).alias("single"), F.min("root").alias("low"),
@@ -199,7 +200,9 @@ class _Join:
             (F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("most") >= self.percent * (F.col("total") - F.col("most"))))
         held = near.join(sizes.select("region", "size"), "region")
         weight = held.groupBy("key").agg((F.sum("size") / F.first("n")).alias("weight"))
-        return self.store(held.drop("size").join(weight, "key"))
+        found = self.store(held.drop("size").join(weight, "key"))
+        self.steps.drop_since(mark, found)
+        return found
 
     def sketched(self, pairs: DataFrame) -> DataFrame:
         """Add ``least``, a bound that the distance of the pair does not fall below."""
