@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.llm.sieve import sieve, sift, sift_out
-from wellbooks.session import shared_dir
+from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
 from wellbooks.sources.sinks import short_lived_shuffles
 
@@ -182,20 +182,15 @@ def redact(docs: DataFrame, ledger: DataFrame, mark: str = "[secret]", rules=RUL
     return sift_out(keyed, F.col("_address"), bitmap).select(*docs.columns).union(clean.select(*docs.columns))
 
 
-def lasting_ledger(spark: SparkSession) -> str:
-    """Where the ledger of all runs lies in the cluster's shared folder."""
-    return f"{shared_dir(spark)}/secret_ledger/ledger"
-
-
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Secrets of every document: counts by kind, all places, and a digest of the places found by the
-    base rules. Texts in the ``ledger`` folder, by default the lasting one, are not scanned again."""
+    base rules. Texts in the ``ledger`` folder of earlier runs are not scanned again; without one all are."""
     docs = table_scan(spark, data_dir, "documents", ["doc_id", "text"])
-    found = secret_spans(docs, update_ledger(docs, ledger or lasting_ledger(spark)))
+    found = secret_spans(docs, update_ledger(docs, ledger or fresh_run_dir(spark, "secret_ledger")))
     base = F.filter("spans", lambda s: s["rank"] < len(BASE_RULES))
 
     def count(rule: Rule) -> Column:
