@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from wellbooks.llm.simhash_anchors import anchors, fingerprint, linked_fingerprints, near_duplicates
 
@@ -64,6 +65,12 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert found == {(a, b) for a in values for b in values if a < b and ((a ^ b) & mask).bit_count() <= 2}
 
 
+def test_copies_at_anchors_are_never_broadcast(spark):
+    links = linked_fingerprints(spark.range(50).select(F.col("id").alias("fp")), 2)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_documents_with_odd_rows(spark):
     rng = random.Random(8)
     base = [f"w{rng.randrange(500)}" for _ in range(300)]

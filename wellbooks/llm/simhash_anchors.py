@@ -121,11 +121,15 @@ def at_anchors(fps: DataFrame, bits: int) -> DataFrame:
 
 
 def linked_fingerprints(fps: DataFrame, bits: int = BITS) -> DataFrame:
-    """All pairs a < b of the distinct fingerprints ``fps`` (column fp) that differ in at most ``bits`` bits."""
+    """All pairs a < b of the distinct fingerprints ``fps`` (column fp) that differ in at most ``bits`` bits.
+
+    The copies at the anchors are many times the fingerprints, by whose size Spark judges them, so the
+    join is told to shuffle: broadcast, they would all pass through the driver.
+    """
     homes = at_anchors(fps, 0).withColumnRenamed("fp", "a")
     near = at_anchors(fps, bits).withColumnRenamed("fp", "b")
     alike = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits)
-    return homes.join(near, (homes["anchor"] == near["anchor"]) & alike).select("a", "b")
+    return homes.join(near.hint("merge"), (homes["anchor"] == near["anchor"]) & alike).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, bits: int = BITS) -> DataFrame:
