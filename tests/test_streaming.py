@@ -58,6 +58,13 @@ def test_well_stream_equals_batch_upsert(spark, sf_small):
     _same(streamed, batch)
 
 
+def test_small_message_files_share_a_batch(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="small-files-")
+    spark.read.parquet(f"{sf_small}/well_change.parquet").repartition(4).write.parquet(f"{work}/src")
+    well_changes.start_well_change_stream(spark, f"{work}/src", f"{work}/out").awaitTermination()
+    assert [r.batch_id for r in spark.read.parquet(f"{work}/out/messages").select("batch_id").distinct().collect()] == [0]
+
+
 def test_replayed_well_batch_changes_nothing(spark, sf_small):
     out = tempfile.mkdtemp(prefix="replay-")
     changes = spark.read.parquet(f"{sf_small}/well_change.parquet")

@@ -34,6 +34,7 @@ MESSAGE_SCHEMA = ("msg_seq long, received_ts timestamp_ntz, uwi string, property
                   "well_status_effective_date timestamp_ntz, drilling_permit_number string, rrc_lease_id string, regulatory_lease_name string, "
                   "acq_flag string")
 REGISTER_SCHEMA = "battery string, battery_no long"
+BATCH_BYTES = 64 << 20
 
 
 def apply_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -64,12 +65,17 @@ def prepare_state(spark: SparkSession, out_dir: str) -> None:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_dir}/{folder}")
 
 
-def start_well_change_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1,
+def start_well_change_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
-    """Stream the message files under ``source`` into the tables under ``out_dir``."""
+    """Stream the message files under ``source`` into the tables under ``out_dir``.
+
+    A batch takes files up to ``BATCH_BYTES`` together, so many small files cost no more batches than
+    few large ones, or ``files_per_batch`` files if given.
+    """
     prepare_state(spark, out_dir)
     schema = spark.read.parquet(source).schema
-    messages = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    messages = (spark.readStream.schema(schema).option(*limit)
                 .parquet(stream_path(source)))
     writer = (messages.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, out_dir))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
