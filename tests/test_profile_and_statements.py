@@ -25,6 +25,10 @@ def test_matches_sql(spark, sf_small, runner, sql):
     assert assert_same_rows(runner(spark, sf_small), sf_small, sql) > 0
 
 
+def test_billed_costs_are_shared_before_they_are_spread_over_owners(spark, sf_small):
+    assert "Window" not in statements.run_owner_payment_run(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latest_attribute_with_ties_and_nulls(spark):
     old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 1)
     master = spark.createDataFrame([("W1", "wl"), ("w2 ", "WL"), ("B1", "BT")], "prop_no string, prop_type_cd string")
