@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
+from wellbooks.operators.sharing import share_by_deck
 from wellbooks.plans import statements, well_profile
 
 CASES = [
@@ -29,6 +31,22 @@ def test_billed_costs_are_shared_before_they_are_spread_over_owners(spark, sf_sm
     assert "Window" not in statements.run_owner_payment_run(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lines_taxes_costs_and_decks_meet_in_small_parts(spark):
+    month = dt.date(2024, 1, 1)
+    lines = spark.createDataFrame([(1, n, month, D(n)) for n in range(2000)], "rvnu_run_id long, trans_no long, acctg_mth date, amount decimal(13,2)")
+    taxes = lines.select("rvnu_run_id", "trans_no", F.col("amount").alias("act_ownr_tax_amt"), F.col("amount").alias("act_ownr_tax_reimb_amt"))
+    taxed = statements.taxed_lines(lines, taxes, ["amount"])
+    deck = lines.selectExpr("trans_no AS k", "'a' AS owner", "CAST(1 AS decimal(12,10)) AS nri", "acctg_mth AS eff_dt_from", "acctg_mth AS eff_dt_to")
+    shared = share_by_deck(lines.selectExpr("trans_no AS k", "acctg_mth", "amount"), deck, ["k"], "acctg_mth", "amount", "owner", "nri")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        for rows in (taxed, shared):
+            largest, n = rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1]).alias("n")).agg(F.max("n"), F.sum("n")).first()
+            assert n == 2000 and largest < 40
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_latest_attribute_with_ties_and_nulls(spark):
     old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 1)
     master = spark.createDataFrame([("W1", "wl"), ("w2 ", "WL"), ("B1", "BT")], "prop_no string, prop_type_cd string")

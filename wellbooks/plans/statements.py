@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.functions import first_of_month, norm, row_digest, zero_if_null
+from wellbooks.operators.joins import in_small_parts
 from wellbooks.plans import defaults
 from wellbooks.plans.billing import COST_COLUMNS, JOINT_INTEREST_BILLING_SQL, is_cost, joint_interest_billing
 from wellbooks.sources import table_scan
@@ -23,10 +24,11 @@ from wellbooks.sources import table_scan
 def taxed_lines(revenue_line: DataFrame, revenue_tax: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Distinct revenue lines with ``columns`` and ``tax``, the taxes and reimbursements of their run and
     transaction. Every tax row counts once per distinct line it belongs to; lines without any have tax 0."""
-    lines = revenue_line.select("rvnu_run_id", "trans_no", *columns, row_digest(revenue_line).alias("_row")).distinct()
-    taxes = (revenue_tax.groupBy("rvnu_run_id", "trans_no")
+    key = ["rvnu_run_id", "trans_no"]
+    lines = in_small_parts(revenue_line.select(*key, *columns, row_digest(revenue_line).alias("_row")), *key).distinct()
+    taxes = (in_small_parts(revenue_tax, *key).groupBy(*key)
              .agg(F.sum(zero_if_null("act_ownr_tax_amt") + zero_if_null("act_ownr_tax_reimb_amt")).alias("tax")))
-    return lines.join(taxes, ["rvnu_run_id", "trans_no"], "left").drop("_row").fillna(0, ["tax"])
+    return lines.join(taxes, key, "left").drop("_row").fillna(0, ["tax"])
 
 
 # ---------------------------------------------------------------- operating statement
