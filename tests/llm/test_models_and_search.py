@@ -136,6 +136,18 @@ def test_scores_do_not_depend_on_the_size_of_the_sample(spark):
         assert abs(scores.mean() - share) < 0.05
 
 
+def test_vocabulary_counts_travel_packed(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice("abcdefgh") + str(rng.randrange(3000)) for _ in range(400)) for _ in range(50)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    target = docs.filter("doc_id % 3 = 0")
+    far, near = (Counter(g for t in some for g in cross_entropy.grams(t).tolist()) for some in (texts, texts[::3]))
+    rows = cross_entropy.vocabulary(docs, target).collect()
+    assert {r.gram: (r.far, r.near) for r in rows} == {g: (n, near[g]) for g, n in far.items() if n > 1} and len(rows) == len({r.gram for r in rows})
+    packed = cross_entropy.count_grams(docs)
+    assert packed.count() <= 3 << cross_entropy.SHELF_BITS < len(far)
+
+
 def test_cross_entropy_difference(spark):
     rng = random.Random(9)
     # Both kinds have the same words, in another order, and letters that are not Latin.

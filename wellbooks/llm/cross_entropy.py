@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wellbooks.llm.sieve import sieve, sift
 from wellbooks.llm.words import window_hashes, word_hashes
-from wellbooks.llm.workers import share_library
+from wellbooks.llm.workers import in_pieces, share_library
 from wellbooks.session import fresh_run_dir
 from wellbooks.sources import table_scan
 from wellbooks.sources.sinks import store_step
@@ -33,6 +33,8 @@ SMOOTHING = 0.5
 FREQUENT = 1 << 20
 # Texts are counted together until they have so many characters.
 PIECE = 1 << 23
+# Leading bits that grams of one shelf share. Hashes fill all shelves alike.
+SHELF_BITS = 11
 # Leading bits of the other entries, in a bitmap that spares joining what is in no other text.
 PLACE_BITS = 27
 
@@ -44,23 +46,48 @@ def grams(text: str | None) -> np.ndarray:
     return np.concatenate([words & ~np.uint64(1), window_hashes(words, 2) | np.uint64(1)]).view(np.int64)
 
 
+def _packed(gram: np.ndarray) -> bytes:
+    """Sorted grams as bytes that compress: the steps from one to the next, their first bytes together, then their second ones."""
+    return np.diff(gram, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel())
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
-    """gram and n: one row per gram and piece of the corpus."""
+    """shelf, grams and counts: one row per piece of the corpus and shelf, with all of its grams that begin alike."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        starts = np.arange(1, 1 << SHELF_BITS, dtype=np.uint64) << np.uint64(64 - SHELF_BITS)
         for batch in batches:
             piece = batch["text"].str.len().fillna(0).cumsum() // PIECE
             for _, texts in batch["text"].groupby(piece.to_numpy()):
-                gram, n = np.unique(np.concatenate([*map(grams, texts)]), return_counts=True)
-                yield pd.DataFrame({"gram": gram, "n": n})
+                gram, n = np.unique(np.concatenate([*map(grams, texts)]).view(np.uint64), return_counts=True)
+                at = np.searchsorted(gram, starts)
+                shelves = enumerate(zip(np.split(gram, at), np.split(n.astype(np.uint32), at)))
+                if rows := [(k, _packed(g), c.tobytes()) for k, (g, c) in shelves if g.size]:
+                    yield pd.DataFrame(rows, columns=["shelf", "grams", "counts"])
 
-    return docs.select("text").mapInPandas(count, "gram long, n long")
+    return docs.select("text").mapInPandas(count, "shelf int, grams binary, counts binary")
 
 
 def vocabulary(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """gram, its count in ``docs`` (far) and in ``target`` (near), for grams that recur in ``docs``."""
-    both = count_grams(docs).select("gram", F.col("n").alias("far"), F.lit(0).cast("long").alias("near")).union(
-        count_grams(target).select("gram", F.lit(0).cast("long"), "n"))
-    return both.groupBy("gram").agg(F.sum("far").alias("far"), F.sum("near").alias("near")).filter("far > 1")
+    """gram, its count in ``docs`` (far) and in ``target`` (near), for grams that recur in ``docs``.
+
+    Most grams occur once. They travel packed, one row per shelf, and are added up shelf by shelf."""
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        gram = np.concatenate([*map(_unpacked, rows["grams"])])
+        counts = [np.frombuffer(c, np.uint32) for c in rows["counts"]]
+        order = np.argsort(gram)
+        gram, n = gram[order], np.concatenate(counts).astype(np.int64)[order]
+        near = np.repeat(rows["near"].to_numpy(bool), [c.size for c in counts])[order]
+        first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+        far, near = np.add.reduceat(np.where(near, 0, n), first), np.add.reduceat(np.where(near, n, 0), first)
+        again = far > 1
+        return pd.DataFrame({"gram": gram[first][again].view(np.int64), "far": far[again], "near": near[again]})
+
+    both = count_grams(docs).withColumn("near", F.lit(False)).union(count_grams(target).withColumn("near", F.lit(True)))
+    return both.groupBy("shelf").applyInPandas(add, "gram long, far long, near long")
 
 
 def _least_frequent(table: DataFrame, most: int) -> int:
@@ -106,7 +133,7 @@ def score_difference(docs: DataFrame, target: DataFrame, frequent: int = FREQUEN
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, far, near, bitmap = shared.value
-        for batch in batches:
+        for batch in in_pieces(batches, "text"):
             rows = []
             for text in batch["text"]:
                 gram, n = np.unique(grams(text), return_counts=True)
@@ -123,10 +150,9 @@ def score_difference(docs: DataFrame, target: DataFrame, frequent: int = FREQUEN
             out = pd.DataFrame(rows, columns=["n_tokens", "n_grams", "far", "near", "near_own", "gram", "n"])
             yield pd.concat([batch[["row_id", "doc_id"]], out], axis=1)
 
-    (docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text").mapInPandas(
-        look_up, "row_id long, doc_id long, n_tokens long, n_grams long, far double, near double, near_own double, gram array<long>, n array<int>")
-     .write.parquet(f"{folder}/rows"))
-    rows = spark.read.parquet(f"{folder}/rows")
+    rows = store_step(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text").mapInPandas(
+        look_up, "row_id long, doc_id long, n_tokens long, n_grams long, far double, near double, near_own double, gram array<long>, n array<int>"),
+        f"{folder}/rows")
 
     pair = F.col("gram").bitwiseAND(F.lit(1)) == 1
 
