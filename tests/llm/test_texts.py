@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 from collections import Counter
 
 import pytest
@@ -118,6 +119,14 @@ def test_pieces_of_random_characters():
         assert ids == b"".join(i.to_bytes(4, "little") for i in library.encode_ordinary(text)), text
 
 
+def test_known_pieces_take_little_memory():
+    coder = byte_bpe.BytePairs({bytes([b]): b for b in range(256)})
+    for first in range(100_000, 800_000, 50_000):
+        text = " ".join(map(str, range(first, first + 50_000)))
+        assert coder.decode(*coder.encode([text])) == text.encode()
+    assert sys.getsizeof(coder.known) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in coder.known.items()) < 80e6
+
+
 def plain_measures(text: str) -> tuple:
     words = WORDS.findall(text)
     windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))

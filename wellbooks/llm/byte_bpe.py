@@ -20,7 +20,7 @@ import heapq
 import os
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -129,10 +129,11 @@ def piece_starts(points: np.ndarray, width: int = 256) -> np.ndarray:
 class BytePairs:
     """Encoder and decoder for one table of ranks.
 
-    Up to ``keep`` pieces stay known; beyond that the store starts anew.
+    Up to ``keep`` pieces stay known; beyond that the store starts anew. A Python worker holds
+    the store as long as it lives, also while it works for other jobs, so it has to stay small.
     """
 
-    def __init__(self, ranks: dict[bytes, int], keep: int = 2_000_000):
+    def __init__(self, ranks: dict[bytes, int], keep: int = 1 << 18):
         self.ranks, self.keep = ranks, keep
         self.bytes_of = [b""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
@@ -245,7 +246,7 @@ def _coder(name: str) -> BytePairs:
     return BytePairs.from_file(SparkFiles.get(name))
 
 
-def _blocks(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+def _blocks(texts: Iterable[str], chars: int = 500_000) -> Iterator[list[str]]:
     """The texts in blocks of about ``chars`` characters; a longer text is a block alone."""
     block, size = [], 0
     for t in texts:
@@ -269,8 +270,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[pa.
     """Document ids, coder and token ids of each block of texts."""
     coder = _coder(name)
     for batch in batches:
-        at, texts = 0, [t or "" for t in batch.column("text").to_pylist()]
-        for block in _blocks(texts):
+        at = 0
+        for block in _blocks(t.as_py() or "" for t in batch.column("text")):
             yield batch.column("doc_id").slice(at, len(block)), coder, list(coder.encode(block))
             at += len(block)
 
