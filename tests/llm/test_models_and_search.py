@@ -64,6 +64,32 @@ def test_one_of_each_group_stays_even_if_ids_repeat(spark):
         [(1, a), (5, b), (7, c), (8, None), (9, ""), (None, "alone in the world")], key=str)
 
 
+def test_regions_found_in_parts_link_the_same_documents(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_regions, "PART_ROWS", 40)
+    rng = random.Random(3)
+    base = [[f"w{rng.randrange(400)}" for _ in range(60)] for _ in range(12)]
+    rows = [(i, " ".join(base[i % 12][:60 - i % 5] + [f"end{i}"] * (i % 3))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jaccard_regions.similar_groups(docs, 5, 80).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == grouped(rows, 5, 80)
+    join = jaccard_regions._Join(docs, 5, 80)
+    join.regions(join.store(spark.createDataFrame([], "node long, root long")))
+    assert not [name for name, table in join.steps.kept.items() if "first" in table.columns]  # the largest column is gone from the disk
+
+
+def test_sketches_rule_out_long_texts_that_are_unlike(spark):
+    rng = random.Random(4)
+    text = [f"w{rng.randrange(9000)}" for _ in range(4090)]
+    # The second is like the first, and its sketch is twice as large.
+    texts = [text, text + [f"v{i}" for i in range(60)], [f"u{rng.randrange(9000)}" for _ in range(4090)]]
+    join = jaccard_regions._Join(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), 5, 80)
+    key = {r.doc_id: r.key for r in join.rows.collect()}
+    pairs = spark.createDataFrame([(key[0], key[1]), (key[1], key[2]), (key[2], key[0])], "a long, b long")
+    found = {(r.a, r.b): r for r in join.sketched(pairs).collect()}
+    assert [found[key[i], key[j]].open for i, j in ((0, 1), (1, 2), (2, 0))] == [True, False, False]
+    assert 0 < found[key[0], key[1]].least <= 60 / 4146
+
+
 def test_long_words_that_swap_blocks_differ():
     x, y = b"x" * 64, b"y" * 64
     assert len({int(word_hashes(w)[0]) for w in (x + y + y + x, y + x + x + y, x + x + y + y, y + y + x + x)}) == 4
