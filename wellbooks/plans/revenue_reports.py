well_sales_rollup: amounts are summed as long values

Symptom: well_sales_rollup shuffled 175 MB for 72 MB of revenue lines and taxes.
Evidence: Sums of decimal(13,2) are kept as decimal(23,2), which takes up to 32 bytes for each sum in a shuffled row; the last exchange alone wrote 75 MB.
Fix: Each amount is added up in a high and a low part, both whole cents in long values, and put together at the end. Results and types are the same, also for a million of the largest amounts.
Effect: at 1 GB of input CPU 482 -> 494 s, shuffle 1.78 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 2040 -> 1625 s, shuffle 11.31 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 538 -> 456 s, shuffle 1.65 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbooks.functions import (
@@ -198,14 +198,30 @@ FROM l GROUP BY prop_no, prdn_dt
 
 # ---------------------------------------------------------------- sales rollup
 
+# Cents in one unit of the high part of an amount.
+HIGH_PART = 10 ** 9
+
+
+def _parts(name: str, amount: Column) -> dict[str, Column]:
+    """An amount of two decimals as a high and a low part in whole cents. Sums of the parts take less
+    room in a shuffle than decimal sums, and no fewer rows fit into them."""
+    cents = (amount * 100).cast("long")
+    return {f"{name}_high": F.call_function("div", cents, F.lit(HIGH_PART)), f"{name}_low": cents % HIGH_PART}
+
+
+def _whole(name: str) -> Column:
+    """The amount that summed parts stand for, 0 if there was none."""
+    high, low = (F.coalesce(f"{name}_{part}", F.lit(0)).cast("decimal(20,0)") for part in ("high", "low"))
+    return (high * F.lit(HIGH_PART // 100) + low * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(23,2)").alias(name)
+
+
 def tax_totals_per_line(revenue_tax: DataFrame) -> DataFrame:
-    """Tax child rows summed per (run, transaction) before they meet the lines, so a
+    """Tax child rows summed, in two parts each, per (run, transaction) before they meet the lines, so a
     line with several tax rows is never multiplied (one row per key)."""
-    prod_tax = norm("sev_tax_type_cd").isin("PR", "SV")
-    return (revenue_tax
-            .groupBy("rvnu_run_id", "trans_no")
-            .agg(F.sum(F.when(prod_tax, F.col("act_ownr_tax_amt"))).alias("production_tax"),
-                 F.sum(F.when(~F.coalesce(prod_tax, F.lit(False)), F.col("act_ownr_tax_amt"))).alias("other_tax")))
+    prod_tax = F.coalesce(norm("sev_tax_type_cd").isin("PR", "SV"), F.lit(False))
+    parts = (_parts("production_tax", F.when(prod_tax, F.col("act_ownr_tax_amt")))
+             | _parts("other_tax", F.when(~prod_tax, F.col("act_ownr_tax_amt"))))
+    return revenue_tax.groupBy("rvnu_run_id", "trans_no").agg(*[F.sum(c).alias(n) for n, c in parts.items()])
 
 
 def well_sales_rollup(revenue_line: DataFrame, revenue_tax: DataFrame) -> DataFrame:
@@ -214,15 +230,13 @@ def well_sales_rollup(revenue_line: DataFrame, revenue_tax: DataFrame) -> DataFr
     lines = revenue_line.select(norm("prop_no").alias("prop_no"), "maj_prod_cd", "prdn_dt",
                                 "rvnu_run_id", "trans_no", "act_ownr_grs_vol",
                                 "act_ownr_grs_amt", "act_ownr_trans_amt")
-    joined = lines.join(taxes, ["rvnu_run_id", "trans_no"], "left")
-    zero = F.lit(0).cast("decimal(23,2)")
-    out = (joined
-           .groupBy("prop_no", "maj_prod_cd", "prdn_dt")
-           .agg(F.coalesce(F.sum("act_ownr_grs_vol"), zero).alias("volume"),
-                F.coalesce(F.sum("act_ownr_grs_amt"), zero).alias("gross"),
-                F.coalesce(F.sum("production_tax").cast("decimal(23,2)"), zero).alias("production_tax"),
-                F.coalesce(F.sum("other_tax").cast("decimal(23,2)"), zero).alias("other_tax"),
-                F.coalesce(F.sum("act_ownr_trans_amt"), zero).alias("deductions")))
+    parts = (_parts("volume", F.col("act_ownr_grs_vol")) | _parts("gross", F.col("act_ownr_grs_amt"))
+             | _parts("deductions", F.col("act_ownr_trans_amt"))
+             | {c: F.col(c) for c in taxes.columns if c not in ("rvnu_run_id", "trans_no")})
+    keys = ["prop_no", "maj_prod_cd", "prdn_dt"]
+    sums = (lines.join(taxes, ["rvnu_run_id", "trans_no"], "left")
+            .groupBy(*keys).agg(*[F.sum(c).alias(n) for n, c in parts.items()]))
+    out = sums.select(*keys, *[_whole(c) for c in ("volume", "gross", "production_tax", "other_tax", "deductions")])
     net = (F.col("gross") - F.col("production_tax") - F.col("other_tax") + F.col("deductions"))
     return out.withColumn("net", net.cast("decimal(26,2)"))
 
